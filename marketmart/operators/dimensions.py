@@ -3,7 +3,7 @@ the calendar, the rate, closing-price and basket dimensions, and the security fa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.baskets import basket_array, members
@@ -303,3 +303,75 @@ def upsert_latest(existing: DataFrame, batch: DataFrame, keys: list[str], order:
     both = existing.select(*cols, F.lit(0).alias("_src")).unionByName(batch.select(*cols, F.lit(1).alias("_src")))
     best = both.groupBy(*keys).agg(F.max(F.struct(*order, "_src", *rest)).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest]).select(*cols)
+
+
+# ---- replay of daily batches in one pass ---------------------------------------------------------
+
+
+def _batch_now(day: Column, time_of_day: str) -> Column:
+    return F.to_timestamp(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" " + time_of_day)))
+
+
+def replay_merges(dim: DataFrame, staged: DataFrame, time_of_day: str = "18:00:00") -> DataFrame:
+    """The dimension after applying every ``feed_date`` batch of ``staged`` through the default merge,
+    in date order, with as_of = the batch day and now = that day at ``time_of_day``; computed in one
+    pass instead of one merge per day.
+
+    Per id and batch only the first row matters (greatest list, then smallest line_id). A new id is
+    inserted from its first batch, keyed in (batch day, id) order above the dimension's largest key.
+    Afterwards a row's names are those of the last qualifying batch (first row terminating after the
+    start of the batch day), and its last_modified_date is the last batch whose names differed from the
+    names before it: the row's own for the first qualifying batch, the previous qualifying batch's after.
+    Everything is grouped by id, so no task sees more than one instrument's batches.
+    """
+    w_first = Window.partitionBy("instrm_id", "feed_date").orderBy(F.col("undlyng_isins").desc(), F.col("line_id"))
+    first = staged.withColumn("_n", F.row_number().over(w_first)).where(F.col("_n") == 1).drop("_n")
+
+    known = dim.select("instrm_id").distinct()
+    fresh = first.join(known, "instrm_id", "left_anti")
+    w_ins = Window.partitionBy("instrm_id").orderBy("feed_date")
+    inserted = fresh.withColumn("_n", F.row_number().over(w_ins)).where(F.col("_n") == 1).drop("_n")
+    keyed = assign_keys(inserted, ["feed_date", "instrm_id"], "instrm_key", max_key(dim, "instrm_key"))
+    new_rows = keyed.select(
+        "instrm_key",
+        *INSTRUMENT_STAGED_COLUMNS,
+        basket_array("undlyng_isins").alias("basket_array"),
+        _batch_now(F.col("feed_date"), time_of_day).alias("created_date"),
+        _batch_now(F.col("feed_date"), time_of_day).alias("last_modified_date"),
+        F.lit(1).cast("int").alias("current_active"),
+        F.col("feed_date").alias("_origin"),
+    )
+    base = dim.select(*DIM_INSTRUMENT_COLUMNS, F.lit(None).cast("date").alias("_origin")).unionByName(new_rows)
+
+    qualifying = first.where(F.col("trad_termntndt") > F.to_timestamp(F.col("feed_date").cast("string"), "yyyy-MM-dd"))
+    origins = keyed.select("instrm_id", F.col("feed_date").alias("_ins"))
+    relevant = (
+        qualifying.join(origins, "instrm_id", "left")
+        .where(F.col("_ins").isNull() | (F.col("feed_date") > F.col("_ins")))
+        .select("instrm_id", "feed_date", F.struct("instrm_fullnm", "instrm_shrtnm").alias("_names"))
+    )
+    w_seq = Window.partitionBy("instrm_id").orderBy("feed_date")
+    sequenced = relevant.withColumn("_prev", F.lag("_names").over(w_seq))
+    per_id = sequenced.groupBy(F.col("instrm_id").alias("_uid")).agg(
+        F.min(F.struct("feed_date", "_names")).alias("_first"),
+        F.max(F.struct("feed_date", "_names")).alias("_last"),
+        F.max(F.when(F.col("_prev").isNotNull() & _differs(F.col("_names"), F.col("_prev")), F.col("feed_date"))).alias(
+            "_changed"
+        ),
+    )
+    joined = base.join(per_id, base["instrm_id"] == per_id["_uid"], "left")
+    own = F.struct("instrm_fullnm", "instrm_shrtnm")
+    has_update = F.col("_last").isNotNull()
+    first_differs = has_update & _differs(F.col("_first._names"), own)
+    stamp_day = F.coalesce(F.col("_changed"), F.when(first_differs, F.col("_first.feed_date")))
+    out = []
+    for c in DIM_INSTRUMENT_COLUMNS:
+        if c == "instrm_fullnm":
+            out.append(F.when(has_update, F.col("_last._names.instrm_fullnm")).otherwise(F.col(c)).alias(c))
+        elif c == "instrm_shrtnm":
+            out.append(F.when(has_update, F.col("_last._names.instrm_shrtnm")).otherwise(F.col(c)).alias(c))
+        elif c == "last_modified_date":
+            out.append(F.when(stamp_day.isNotNull(), _batch_now(stamp_day, time_of_day)).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)

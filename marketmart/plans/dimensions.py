@@ -105,11 +105,14 @@ def patch_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay_instrument_batches(spark: SparkSession, base_dir: str, table: str = "dim_instrument_replay") -> DataFrame:
-    """Apply each delivery day's instrument batch, in date order, through the default merge.
-
-    The whole feed is validated once and staged with its delivery date; each batch is then a filter of
-    that staged version. Every applied batch writes one dimension version tagged with its date, so a
-    restart resumes after the last applied date. Lines filed late belong to their own feed_date.
+    """Rebuild the instrument dimension by applying each delivery day's batch, in date order, through
+    the default merge (as_of = the day, now = the day at 18:00).
+
+    The feed is validated once and staged with its delivery date. With nothing applied yet, all days are
+    applied in one distributed pass and written as one version tagged with the last day; when earlier
+    days are already applied, each later day is merged on its own and written as one version tagged
+    with its day, so a restart resumes after the last applied day. Lines filed late belong to their
+    own feed_date's batch.
     """
     ensure_utc(spark)
     wh = Warehouse.for_session(spark)
@@ -117,15 +120,34 @@ def replay_instrument_batches(spark: SparkSession, base_dir: str, table: str = "
     staged_all = wh.write(
         staged_instruments(validate_instrument_records(feed), ["line_id", "feed_date"]), "staged_instrument_batches"
     )
-    # One row per delivery day reaches the driver: the loop runs over days, never over rows.
-    days = [r["feed_date"] for r in staged_all.select("feed_date").distinct().orderBy("feed_date").collect()]
-    done = {t.split(":", 1)[1] for t in wh.tags(table) if t.startswith("batch:")}
-    dim = wh.read(table) if done else tables.instrument_dim(spark, base_dir)
-    for day in days:
-        iso = day.isoformat()
-        if iso in done:
-            continue
-        batch = staged_all.where(F.col("feed_date") == F.lit(day)).drop("feed_date")
+    applied = sorted(t.split(":", 1)[1] for t in wh.tags(table) if t.startswith("batch:"))
+    if not applied:
+        days = staged_all.agg(F.max("feed_date")).first()[0]
+        if days is None:
+            return wh.write(tables.instrument_dim(spark, base_dir), table)
+        replayed = dim_ops.replay_merges(tables.instrument_dim(spark, base_dir), staged_all)
+        return wh.write(replayed, table, tag=f"batch:{days.isoformat()}", check=_unique_keys_check("instrm_key"))
+    last = applied[-1]
+    # One row per remaining delivery day reaches the driver: the loop runs over days, never over rows.
+    days = [
+        r["feed_date"].isoformat()
+        for r in staged_all.where(F.col("feed_date") > F.lit(last).cast("date"))
+        .select("feed_date").distinct().orderBy("feed_date").collect()
+    ]
+    dim = wh.read(table)
+    for iso in days:
+        batch = staged_all.where(F.col("feed_date") == F.lit(iso).cast("date")).drop("feed_date")
+        dim = run_merge_dim_instrument(
+            spark, dim, batch, wh, as_of=iso, now=f"{iso} 18:00:00", table=table, tag=f"batch:{iso}"
+        )
+    return dim
+
+
+def replay_instrument_batches_stepwise(spark: SparkSession, dim: DataFrame, staged_all: DataFrame, wh: Warehouse, table: str) -> DataFrame:
+    """The same replay as one merge and one written version per day (used to verify the one-pass form)."""
+    days = [r["feed_date"].isoformat() for r in staged_all.select("feed_date").distinct().orderBy("feed_date").collect()]
+    for iso in days:
+        batch = staged_all.where(F.col("feed_date") == F.lit(iso).cast("date")).drop("feed_date")
         dim = run_merge_dim_instrument(
             spark, dim, batch, wh, as_of=iso, now=f"{iso} 18:00:00", table=table, tag=f"batch:{iso}"
         )
