@@ -203,3 +203,20 @@ def stage_closing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary_frame(spark, run_stage_all_feeds(spark, base_dir))
+
+
+def stage_instrument_files(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stage instruments delivered as JSON array files: each element is validated by the same rules as
+    a JSON line; failing elements are quarantined with their file, position and reasons."""
+    from marketmart.sources.json_files import read_json_array_records
+
+    ensure_utc(spark)
+    wh = wh or Warehouse.for_session(spark)
+    records = read_json_array_records(spark, path)
+    validated = instr_ops.validate_instrument_records(records, "json_text").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wh.write(instr_ops.rejected_instruments(validated, ["file", "position"]), "instrument_array_rejects")
+        staged = wh.write(instr_ops.staged_instruments(validated, []), "staged_instrument_array")
+    finally:
+        validated.unpersist()
+    return staged
