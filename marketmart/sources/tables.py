@@ -46,3 +46,9 @@ def instrument_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instrument_patch(spark: SparkSession, base_dir: str) -> DataFrame:
     return as_utc_timestamps(read_table(spark, base_dir, "instrument_patch"))
+
+
+def table_files(base_dir: str, name: str) -> str:
+    """A glob matching the table's Parquet data whether it is stored as one file or as a folder, for
+    file-stream sources (which take folders or globs, not single files)."""
+    return f"{table_path(base_dir, name)}*"

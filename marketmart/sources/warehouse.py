@@ -146,6 +146,14 @@ class Warehouse:
             self._append_log(table, [(version, "part", p, path, tag, partition_col) for p in parts])
         return parts
 
+    def append(self, df: DataFrame, table: str, tag: str | None = None) -> None:
+        """Add the rows of ``df`` to the table in one commit (nothing is rewritten)."""
+        version = self._new_version()
+        path = f"{self.table_path(table)}/v{version}"
+        df.write.mode("errorifexists").parquet(path)
+        kind = "append" if self.exists(table) else "full"
+        self._append_log(table, [(version, kind, None, path, tag, None)])
+
     def mark(self, table: str, tag: str) -> None:
         """Record a tag without changing data (for example, a batch that held no rows)."""
         self._append_log(table, [(self._new_version(), "mark", None, "", tag, None)])
@@ -163,6 +171,9 @@ class Warehouse:
         for c in commits:
             if c.kind == "part" and c.version > base.version:
                 latest[c.part] = c
+        appended = [c.path for c in commits if c.kind == "append" and c.version > base.version]
+        if appended:
+            return self.spark.read.parquet(base.path, *appended)
         if not latest:
             return self.spark.read.parquet(base.path)
         pcol = next(iter(latest.values())).partition_col
