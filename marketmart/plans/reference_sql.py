@@ -1,0 +1,428 @@
+"""DuckDB SQL stating what the staging jobs and reports return, used to test the Spark jobs.
+
+The feed tables are expected as views under their own names. DuckDB divides decimals in floating
+point, so conversions and means are computed on scaled integers and rounded half up explicitly.
+Timestamps are produced in UTC with ``timezone('UTC', ...)``.
+"""
+
+from __future__ import annotations
+
+_PLAIN_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _converted(measure: str) -> str:
+    """Measure divided by the rate, half up to four decimals, NULL on zero rate or overflow."""
+    a = f"CAST(p.{measure} * 10000 AS HUGEINT)"
+    b = "CAST(r.fx_rate * 1000 AS HUGEINT)"
+    q = f"(sign({a}) * sign({b}) * ((2 * abs({a}) * 1000 + abs({b})) // (2 * abs({b}))))"
+    return (
+        f"CASE WHEN p.ccy = 'GBP' THEN p.{measure} "
+        f"WHEN p.{measure} IS NULL OR r.fx_rate IS NULL OR r.fx_rate = 0 THEN NULL "
+        f"WHEN abs({q}) > 9999999999 THEN NULL "
+        f"ELSE CAST(CAST({q} AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS {measure}_converted"
+    )
+
+
+def _price(expr: str) -> str:
+    t = f"trim({expr})"
+    return f"CASE WHEN regexp_full_match({t}, '{_PLAIN_DECIMAL}') THEN TRY_CAST({t} AS DECIMAL(10,4)) END"
+
+
+STAGED_FX_RATE_CTE = f"""
+staged_fx_rate AS (
+    SELECT CAST(try_strptime(trim(fx_date), '%Y-%m-%d') AS DATE) AS fx_date,
+           split_part(ccy_pair, '/', 1) AS from_ccy,
+           substr(ccy_pair, strpos(ccy_pair, '/') + 1) AS to_ccy,
+           TRY_CAST(trim(fx_rate) AS DECIMAL(10,3)) AS fx_rate
+    FROM fx_rate_feed
+    WHERE regexp_full_match(trim(fx_date), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+      AND try_strptime(trim(fx_date), '%Y-%m-%d') IS NOT NULL
+      AND strpos(ccy_pair, '/') > 0
+      AND length(split_part(ccy_pair, '/', 1)) BETWEEN 1 AND 3
+      AND length(substr(ccy_pair, strpos(ccy_pair, '/') + 1)) BETWEEN 1 AND 3
+      AND regexp_full_match(trim(fx_rate), '{_PLAIN_DECIMAL}')
+      AND TRY_CAST(trim(fx_rate) AS DECIMAL(10,3)) IS NOT NULL
+)"""
+
+CLEAN_PRICE_CTE = f"""
+clean_price AS (
+    SELECT fininstrmgnlattrbts_id,
+           CASE WHEN regexp_full_match(trd_dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN CAST(try_strptime(trd_dt, '%Y-%m-%d') AS DATE) END AS trd_dt,
+           ccy,
+           {_price("replace(eod_price, '£', '')")} AS eod_price,
+           {_price("day_high_price")} AS day_high_price,
+           {_price("day_low_price")} AS day_low_price,
+           received_at
+    FROM price_feed
+)"""
+
+STAGED_CLOSING_PRICE_CTE = f"""
+staged_closing_price AS (
+    SELECT p.fininstrmgnlattrbts_id, p.trd_dt, p.ccy, p.eod_price, p.day_high_price, p.day_low_price,
+           {_converted("eod_price")},
+           {_converted("day_high_price")},
+           {_converted("day_low_price")},
+           r.fx_date IS NOT NULL AS matched
+    FROM clean_price p LEFT JOIN staged_fx_rate r ON p.ccy = r.from_ccy AND p.trd_dt = r.fx_date
+)"""
+
+PRICES_WITH = f"WITH {STAGED_FX_RATE_CTE.strip()},\n{CLEAN_PRICE_CTE.strip()},\n{STAGED_CLOSING_PRICE_CTE.strip()}\n"
+RATES_WITH = f"WITH {STAGED_FX_RATE_CTE.strip()}\n"
+
+STAGED_FX_RATES_SQL = RATES_WITH + "SELECT fx_date, from_ccy, to_ccy, fx_rate FROM staged_fx_rate"
+
+FX_REJECTS_SQL = f"""
+SELECT * FROM (
+SELECT fx_date, ccy_pair, fx_rate,
+       list_filter([
+           CASE WHEN NOT coalesce(regexp_full_match(trim(fx_date), '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                      AND try_strptime(trim(fx_date), '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END,
+           CASE WHEN NOT coalesce(strpos(ccy_pair, '/') > 0
+                      AND length(split_part(ccy_pair, '/', 1)) BETWEEN 1 AND 3
+                      AND length(substr(ccy_pair, strpos(ccy_pair, '/') + 1)) BETWEEN 1 AND 3, false) THEN 'bad_pair' END,
+           CASE WHEN NOT coalesce(regexp_full_match(trim(fx_rate), '{_PLAIN_DECIMAL}')
+                      AND TRY_CAST(trim(fx_rate) AS DECIMAL(10,3)) IS NOT NULL, false) THEN 'bad_rate' END
+       ], lambda x: x IS NOT NULL) AS reasons
+FROM fx_rate_feed
+) WHERE len(reasons) > 0
+"""
+
+FX_DAILY_COUNT_SQL = RATES_WITH + """
+SELECT strftime(fx_date, '%Y-%m-%d') AS day, count(*) AS rate_count FROM staged_fx_rate GROUP BY 1"""
+
+FX_MONTH_CCY_COUNT_SQL = RATES_WITH + """
+SELECT strftime(fx_date, '%Y-%m') AS month, from_ccy, count(*) AS rate_count
+FROM staged_fx_rate GROUP BY 1, 2 ORDER BY from_ccy DESC, rate_count DESC"""
+
+FX_MONTH_SUM_SQL = RATES_WITH + """
+SELECT CAST(month(fx_date) AS INTEGER) AS month, CAST(sum(fx_rate) AS DECIMAL(20,3)) AS sum_rate
+FROM staged_fx_rate GROUP BY 1"""
+
+FX_MAX_RATE_SQL = RATES_WITH + """
+SELECT from_ccy, max(fx_rate) AS max_rate FROM staged_fx_rate GROUP BY 1 ORDER BY max_rate DESC"""
+
+FX_QUOTE_CONFLICTS_SQL = RATES_WITH + """
+SELECT fx_date, from_ccy, count(*) AS quotes, count(DISTINCT fx_rate) AS distinct_rates,
+       min(fx_rate) AS min_rate, max(fx_rate) AS max_rate
+FROM staged_fx_rate GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+STAGED_CLOSING_PRICES_SQL = PRICES_WITH + """
+SELECT fininstrmgnlattrbts_id, trd_dt, ccy, eod_price, day_high_price, day_low_price,
+       eod_price_converted, day_high_price_converted, day_low_price_converted
+FROM staged_closing_price"""
+
+YEARLY_PRICE_STATS_SQL = PRICES_WITH + """,
+grouped AS (
+    SELECT CAST(year(trd_dt) AS INTEGER) AS year, fininstrmgnlattrbts_id,
+           sum(CAST(eod_price * 10000 AS HUGEINT)) AS s, count(eod_price) AS n,
+           CAST(sum(eod_price_converted) AS DECIMAL(20,4)) AS sum_eod_price_converted,
+           min(eod_price) AS min_eod_price, max(eod_price) AS max_eod_price
+    FROM staged_closing_price GROUP BY 1, 2
+),
+averaged AS (
+    SELECT *, CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) * 10000 + n) // (2 * n)) AS DECIMAL(38,0))
+                                        * 0.00000001 AS DECIMAL(14,8)) END AS avg_eod_price
+    FROM grouped
+)
+SELECT year, fininstrmgnlattrbts_id, avg_eod_price, sum_eod_price_converted, min_eod_price, max_eod_price
+FROM averaged WHERE avg_eod_price >= 10 ORDER BY year DESC"""
+
+PRICE_COUNT_BY_CCY_SQL = PRICES_WITH + "SELECT ccy, count(*) AS price_count FROM staged_closing_price GROUP BY 1"
+
+DROP_NULL_PRICES_SQL = STAGED_CLOSING_PRICES_SQL + """
+WHERE fininstrmgnlattrbts_id IS NOT NULL AND trd_dt IS NOT NULL AND ccy IS NOT NULL AND eod_price IS NOT NULL
+  AND day_high_price IS NOT NULL AND day_low_price IS NOT NULL AND eod_price_converted IS NOT NULL
+  AND day_high_price_converted IS NOT NULL AND day_low_price_converted IS NOT NULL"""
+
+FOREIGN_CCY_PRICES_SQL = PRICES_WITH + """
+SELECT fininstrmgnlattrbts_id, trd_dt, ccy, eod_price, eod_price_converted
+FROM staged_closing_price WHERE ccy IS NOT NULL AND ccy <> 'GBP'"""
+
+MISSING_RATE_PRICES_SQL = PRICES_WITH + """
+SELECT ccy, trd_dt, count(*) AS price_rows FROM staged_closing_price
+WHERE ccy IS DISTINCT FROM 'GBP' AND NOT matched GROUP BY 1, 2"""
+
+RATE_JOIN_FANOUT_SQL = PRICES_WITH + """
+SELECT (SELECT count(*) FROM price_feed) AS rows_before, count(*) AS rows_after,
+       count(*) - (SELECT count(*) FROM price_feed) AS extra_rows
+FROM staged_closing_price"""
+
+TOP_INSTRUMENTS_BY_PRICE_ROWS_SQL = PRICES_WITH + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, fininstrmgnlattrbts_id) AS INTEGER) AS rank,
+       fininstrmgnlattrbts_id, count(*) AS price_rows
+FROM staged_closing_price WHERE fininstrmgnlattrbts_id IS NOT NULL
+GROUP BY fininstrmgnlattrbts_id ORDER BY rank LIMIT 10"""
+
+PRICE_CLEANING_AUDIT_SQL = f"""
+WITH pairs AS (
+    SELECT trd_dt AS raw_trd_dt,
+           CASE WHEN regexp_full_match(trd_dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN CAST(try_strptime(trd_dt, '%Y-%m-%d') AS DATE) END AS trd_dt,
+           eod_price AS raw_eod, {_price("replace(eod_price, '£', '')")} AS eod_price,
+           day_high_price AS raw_high, {_price("day_high_price")} AS day_high_price,
+           day_low_price AS raw_low, {_price("day_low_price")} AS day_low_price
+    FROM price_feed
+)
+SELECT 'trd_dt' AS column_name, count(*) FILTER (raw_trd_dt IS NULL) AS raw_null,
+       count(*) FILTER (raw_trd_dt IS NOT NULL AND trd_dt IS NULL) AS lost,
+       count(*) FILTER (contains(raw_trd_dt, '£')) AS stripped FROM pairs
+UNION ALL
+SELECT 'eod_price', count(*) FILTER (raw_eod IS NULL), count(*) FILTER (raw_eod IS NOT NULL AND eod_price IS NULL),
+       count(*) FILTER (contains(raw_eod, '£')) FROM pairs
+UNION ALL
+SELECT 'day_high_price', count(*) FILTER (raw_high IS NULL), count(*) FILTER (raw_high IS NOT NULL AND day_high_price IS NULL),
+       count(*) FILTER (contains(raw_high, '£')) FROM pairs
+UNION ALL
+SELECT 'day_low_price', count(*) FILTER (raw_low IS NULL), count(*) FILTER (raw_low IS NOT NULL AND day_low_price IS NULL),
+       count(*) FILTER (contains(raw_low, '£')) FROM pairs"""
+
+LATEST_CLOSE_PER_INSTRUMENT_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
+SELECT fininstrmgnlattrbts_id, trd_dt, ccy, eod_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY fininstrmgnlattrbts_id
+                                 ORDER BY trd_dt DESC, received_at DESC, eod_price DESC, ccy DESC NULLS LAST) AS n
+    FROM clean_price
+    WHERE fininstrmgnlattrbts_id IS NOT NULL AND trd_dt IS NOT NULL AND eod_price IS NOT NULL
+) WHERE n = 1"""
+
+LATEST_PRICE_PER_KEY_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
+SELECT fininstrmgnlattrbts_id, trd_dt, ccy, eod_price, day_high_price, day_low_price, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY fininstrmgnlattrbts_id, trd_dt
+                                 ORDER BY received_at DESC, eod_price DESC NULLS LAST, ccy DESC NULLS LAST,
+                                          day_high_price DESC NULLS LAST, day_low_price DESC NULLS LAST) AS n
+    FROM clean_price WHERE fininstrmgnlattrbts_id IS NOT NULL AND trd_dt IS NOT NULL
+) WHERE n = 1"""
+
+DIM_CLOSING_PRICE_SQL = f"""
+SELECT row_number() OVER (ORDER BY fininstrmgnlattrbts_id, trd_dt) AS price_key, *
+FROM ({LATEST_PRICE_PER_KEY_SQL})"""
+
+MONTHLY_CLOSE_BY_INSTRUMENT_SQL = PRICES_WITH + """,
+priced AS (
+    SELECT CAST(year(trd_dt) AS INTEGER) AS year, CAST(month(trd_dt) AS INTEGER) AS month_number,
+           fininstrmgnlattrbts_id, count(*) AS price_rows, count(eod_price_converted) AS priced_rows,
+           sum(CAST(eod_price_converted * 10000 AS HUGEINT)) AS s
+    FROM staged_closing_price
+    WHERE trd_dt BETWEEN DATE '2016-01-01' AND DATE '2033-12-31'
+    GROUP BY 1, 2, 3
+)
+SELECT year, month_number, fininstrmgnlattrbts_id, price_rows, priced_rows,
+       CASE WHEN priced_rows > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) * 10000 + priced_rows) // (2 * priced_rows))
+                                               AS DECIMAL(38,0)) * 0.00000001 AS DECIMAL(14,8)) END AS avg_close_gbp
+FROM priced"""
+
+FEED_ROW_COUNTS_SQL = """
+SELECT 'fx_rate_feed' AS table_name, count(*) AS row_count FROM fx_rate_feed
+UNION ALL SELECT 'price_feed', count(*) FROM price_feed
+UNION ALL SELECT 'instrument_feed', count(*) FROM instrument_feed
+UNION ALL SELECT 'instrument_dim', count(*) FROM instrument_dim
+UNION ALL SELECT 'instrument_patch', count(*) FROM instrument_patch"""
+
+UNDERLYING_BASKET_EXPOSURE_SQL = """
+WITH members AS (
+    SELECT instrm_id, trim(m) AS isin
+    FROM instrument_dim, unnest(string_split(undlyng_isins, ',')) AS t(m)
+    WHERE current_active = 1 AND undlyng_type = 'Bskt'
+)
+SELECT isin, count(DISTINCT instrm_id) AS baskets, count(*) AS occurrences
+FROM members WHERE isin <> '' GROUP BY isin"""
+
+PATCH_INSTRUMENTS_SQL = """
+WITH full_nm AS (
+    SELECT instrm_id, arg_max(instrm_fullnm, (applied_at, patch_id)) AS v
+    FROM instrument_patch WHERE instrm_fullnm IS NOT NULL GROUP BY 1),
+shrt_nm AS (
+    SELECT instrm_id, arg_max(instrm_shrtnm, (applied_at, patch_id)) AS v
+    FROM instrument_patch WHERE instrm_shrtnm IS NOT NULL GROUP BY 1),
+active AS (
+    SELECT instrm_id, max_by(current_active, (applied_at, patch_id)) AS v
+    FROM instrument_patch WHERE current_active_set = 1 GROUP BY 1)
+SELECT d.instrm_key, d.instrm_id,
+       CASE WHEN f.instrm_id IS NOT NULL THEN f.v ELSE d.instrm_fullnm END AS instrm_fullnm,
+       CASE WHEN s.instrm_id IS NOT NULL THEN s.v ELSE d.instrm_shrtnm END AS instrm_shrtnm,
+       CASE WHEN a.instrm_id IS NOT NULL THEN a.v ELSE d.current_active END AS current_active
+FROM instrument_dim d
+LEFT JOIN full_nm f ON f.instrm_id = d.instrm_id
+LEFT JOIN shrt_nm s ON s.instrm_id = d.instrm_id
+LEFT JOIN active a ON a.instrm_id = d.instrm_id"""
+
+# ---- instruments ----------------------------------------------------------------------------------
+
+_INSTRUMENT_KEYS = [
+    ("fininstrmgnlattrbts_id", "instrm_id"),
+    ("industry_nm", "industry_nm"),
+    ("type", "type"),
+    ("fininstrm_type", "instrm_type"),
+    ("fininstrmgnlattrbts_fullnm", "instrm_fullnm"),
+    ("fininstrmgnlattrbts_shrtnm", "instrm_shrtnm"),
+    ("fininstrmgnlattrbts_clssfctntp", "instrm_clssfctntp"),
+    ("fininstrmgnlattrbts_ntnlccy", "instrm_ntnlccy"),
+    ("fininstrmgnlattrbts_cmmdtyderivind", "instrm_cmmdtyderivind"),
+    ("issr", "issr"),
+    ("tradgvnrltdattrbts_id", "trad_id"),
+    ("tradgvnrltdattrbts_issrreq", "trad_issrreq"),
+    ("tradgvnrltdattrbts_frsttraddt", "trad_frsttraddt"),
+    ("tradgvnrltdattrbts_termntndt", "trad_termntndt"),
+    ("techattrbts_rlvntcmptntauthrty", "tech_rlvntcmptntauthrty"),
+    ("undlyng_type", "undlyng_type"),
+    ("undlyng_subtype", "undlyng_subtype"),
+    ("undlyng_isins", "undlyng_isins"),
+]
+_TS_KEYS = {"tradgvnrltdattrbts_frsttraddt", "tradgvnrltdattrbts_termntndt"}
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+(Z|[+-][0-9]{4})"
+
+
+def _value(key: str) -> str:
+    return f"json_extract_string(obj_line, '$.\"{key}\"')"
+
+
+def _ts(key: str) -> str:
+    v = _value(key)
+    return f"CASE WHEN regexp_full_match({v}, '{_ISO}') THEN timezone('UTC', TRY_CAST({v} AS TIMESTAMPTZ)) END"
+
+
+_REASONS = ",\n                ".join(
+    [f"CASE WHEN NOT list_contains(json_keys(obj_line), '{k}') THEN 'missing_key:{k}' END" for k, _ in _INSTRUMENT_KEYS]
+    + [
+        f"CASE WHEN list_contains(json_keys(obj_line), '{k}') AND {_value(k)} IS NULL THEN 'null_value:{k}' END"
+        for k, _ in _INSTRUMENT_KEYS
+    ]
+    + [f"CASE WHEN {_value(k)} IS NOT NULL AND ({_ts(k)}) IS NULL THEN 'bad_timestamp:{k}' END" for k in sorted(_TS_KEYS)]
+)
+
+_STAGED_COLUMNS = ",\n           ".join(
+    (
+        f"({_ts(k)}) AS {c}"
+        if k in _TS_KEYS
+        else f"array_to_string(list_sort(string_split({_value(k)}, ',')), ',') AS {c}"
+        if c == "undlyng_isins"
+        else f"{_value(k)} AS {c}"
+    )
+    for k, c in _INSTRUMENT_KEYS
+)
+
+INSTRUMENT_CHECKS_CTE = f"""
+checked AS (
+    SELECT line_id, feed_date, json_line,
+           regexp_full_match(json_line, '\\s*') AS is_blank,
+           coalesce(json_valid(json_line) AND json_type(CASE WHEN json_valid(json_line) THEN json_line END) = 'OBJECT',
+                    false) AS is_object
+    FROM instrument_feed
+),
+objects AS (
+    SELECT *, CASE WHEN is_object THEN json_line END AS obj_line FROM checked
+),
+reasoned AS (
+    SELECT *, CASE WHEN is_blank THEN [] WHEN NOT is_object THEN ['not_json']
+                   ELSE list_sort(list_distinct(list_filter([
+                {_REASONS}
+                   ], lambda x: x IS NOT NULL))) END AS reasons
+    FROM objects
+),
+staged_instrument AS (
+    SELECT line_id,
+           {_STAGED_COLUMNS}
+    FROM reasoned WHERE NOT is_blank AND len(reasons) = 0
+)"""
+
+INSTRUMENTS_WITH = f"WITH {INSTRUMENT_CHECKS_CTE.strip()}\n"
+
+STAGED_INSTRUMENTS_SQL = INSTRUMENTS_WITH + "SELECT * FROM staged_instrument"
+
+INSTRUMENT_REJECTS_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, feed_date, reasons FROM reasoned WHERE NOT is_blank AND len(reasons) > 0"""
+
+BASKET_INSTRUMENTS_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, instrm_type, undlyng_isins FROM staged_instrument WHERE undlyng_type = 'Bskt'"""
+
+MULTI_ISIN_INSTRUMENTS_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, undlyng_type, undlyng_isins FROM staged_instrument WHERE length(undlyng_isins) > 12"""
+
+INSTRUMENT_LOOKUP_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, type, instrm_fullnm, instrm_shrtnm, trad_termntndt, undlyng_isins
+FROM staged_instrument WHERE instrm_id = 'GBP2LJJBIEN4'"""
+
+UNEXPIRED_INSTRUMENTS_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, trad_termntndt FROM staged_instrument WHERE trad_termntndt > TIMESTAMP '2021-06-30 00:00:00'"""
+
+DUPLICATE_INSTRUMENT_IDS_SQL = INSTRUMENTS_WITH + """
+SELECT instrm_id, count(*) AS n FROM staged_instrument GROUP BY 1 HAVING count(*) >= 2"""
+
+DUPLICATE_INSTRUMENT_ROWS_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, type, undlyng_isins, trad_termntndt FROM staged_instrument
+WHERE instrm_id IN (SELECT instrm_id FROM staged_instrument GROUP BY 1 HAVING count(*) >= 2)
+ORDER BY instrm_id, line_id"""
+
+SURPLUS_DUPLICATES_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, undlyng_isins, instrm_id, undlyng_type, n FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY instrm_id ORDER BY undlyng_isins DESC, line_id) AS INTEGER) AS n
+    FROM staged_instrument) WHERE n > 1"""
+
+LATEST_INSTRUMENT_RECORD_SQL = INSTRUMENTS_WITH + """
+SELECT instrm_id, line_id, type, instrm_fullnm, instrm_shrtnm, trad_termntndt, undlyng_isins FROM (
+    SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY line_id DESC) AS n FROM staged_instrument)
+WHERE n = 1"""
+
+UPPER_INSTRUMENT_IDS_SQL = INSTRUMENTS_WITH + """
+SELECT upper(instrm_id) AS upper_id FROM (SELECT DISTINCT instrm_id FROM staged_instrument)"""
+
+LIFESPAN_COUNTS_SQL = INSTRUMENTS_WITH + """
+SELECT date_trunc('year', trad_frsttraddt) AS first_year, date_trunc('year', trad_termntndt) AS end_year,
+       count(*) AS instruments
+FROM staged_instrument GROUP BY 1, 2 ORDER BY end_year DESC, first_year"""
+
+EXPIRY_COUNTS_SQL = INSTRUMENTS_WITH + """
+SELECT date_trunc('year', trad_termntndt) AS end_year, count(*) AS instruments
+FROM staged_instrument GROUP BY 1 ORDER BY end_year"""
+
+CANONICAL_BASKETS_SQL = INSTRUMENTS_WITH + """
+SELECT undlyng_isins, count(DISTINCT instrm_id) AS instruments,
+       CAST(len(string_split(undlyng_isins, ',')) AS INTEGER) AS members
+FROM staged_instrument WHERE undlyng_type = 'Bskt' AND undlyng_isins <> '' GROUP BY undlyng_isins"""
+
+BASKET_EXPLODE_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, CAST(pos AS INTEGER) AS pos, isin FROM (
+    SELECT line_id, instrm_id, unnest(string_split(undlyng_isins, ',')) AS isin,
+           generate_subscripts(string_split(undlyng_isins, ','), 1) AS pos
+    FROM staged_instrument WHERE undlyng_isins <> '')"""
+
+BASKET_MEMBER_PREVIEW_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, undlyng_type, undlyng_isins, CAST(pos AS INTEGER) AS pos, basket FROM (
+    SELECT line_id, instrm_id, undlyng_type, undlyng_isins, unnest(string_split(undlyng_isins, ',')) AS basket,
+           generate_subscripts(string_split(undlyng_isins, ','), 1) AS pos
+    FROM staged_instrument WHERE length(undlyng_isins) > 12)
+ORDER BY instrm_id, line_id, pos
+LIMIT 2000"""
+
+JSON_KEY_PROFILE_SQL = INSTRUMENTS_WITH + """
+SELECT key_name, count(*) AS lines FROM (
+    SELECT DISTINCT line_id, unnest(json_keys(obj_line)) AS key_name FROM objects WHERE is_object)
+GROUP BY 1"""
+
+ORPHAN_PRICES_SQL = f"WITH {CLEAN_PRICE_CTE.strip()},\n{INSTRUMENT_CHECKS_CTE.strip()}" + """
+SELECT fininstrmgnlattrbts_id, count(*) AS price_rows, min(trd_dt) AS first_trd_dt, max(trd_dt) AS last_trd_dt
+FROM clean_price
+WHERE fininstrmgnlattrbts_id IS NOT NULL
+  AND fininstrmgnlattrbts_id NOT IN (SELECT instrm_id FROM staged_instrument WHERE instrm_id IS NOT NULL)
+  AND fininstrmgnlattrbts_id NOT IN (SELECT instrm_id FROM instrument_dim WHERE instrm_id IS NOT NULL)
+GROUP BY 1"""
+
+NEW_INSTRUMENT_KEYS_SQL = INSTRUMENTS_WITH + """
+SELECT instrm_id, (SELECT max(instrm_key) FROM instrument_dim) + row_number() OVER (ORDER BY instrm_id) AS instrm_key
+FROM (SELECT DISTINCT instrm_id FROM staged_instrument
+      WHERE instrm_id NOT IN (SELECT instrm_id FROM instrument_dim))"""
+
+STAGED_PURGE_LITERAL_SQL = INSTRUMENTS_WITH + """
+SELECT line_id, instrm_id, type FROM staged_instrument
+WHERE NOT (instrm_id IN (SELECT instrm_id FROM instrument_dim) AND type = 'NewRcd')"""
+
+CHANGED_INSTRUMENTS_SQL = INSTRUMENTS_WITH + """,
+first_row AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY undlyng_isins DESC, line_id) AS n
+                   FROM staged_instrument) WHERE n = 1
+)
+SELECT d.instrm_key, d.instrm_id, d.instrm_fullnm AS old_fullnm, f.instrm_fullnm AS new_fullnm,
+       d.instrm_shrtnm AS old_shrtnm, f.instrm_shrtnm AS new_shrtnm
+FROM instrument_dim d JOIN first_row f ON d.instrm_id = f.instrm_id
+WHERE f.trad_termntndt > TIMESTAMP '2021-06-30 00:00:00'
+  AND (d.instrm_shrtnm IS DISTINCT FROM f.instrm_shrtnm OR d.instrm_fullnm IS DISTINCT FROM f.instrm_fullnm)"""

@@ -1,0 +1,66 @@
+"""Each report equals its DuckDB statement, as a multiset of rows, on the small and the odd tables."""
+
+import os
+
+import pytest
+
+from marketmart.plans import dimensions, reports, staging
+from marketmart.plans import reference_sql as S
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    ("staged_fx_rates", staging.rates_frame, S.STAGED_FX_RATES_SQL),
+    ("fx_reject_report", reports.fx_reject_report, S.FX_REJECTS_SQL),
+    ("fx_daily_count", reports.fx_daily_count, S.FX_DAILY_COUNT_SQL),
+    ("fx_month_ccy_count", reports.fx_month_ccy_count, S.FX_MONTH_CCY_COUNT_SQL),
+    ("fx_month_sum", reports.fx_month_sum, S.FX_MONTH_SUM_SQL),
+    ("fx_max_rate", reports.fx_max_rate, S.FX_MAX_RATE_SQL),
+    ("fx_quote_conflicts", reports.fx_quote_conflicts, S.FX_QUOTE_CONFLICTS_SQL),
+    ("staged_closing_prices", staging.prices_frame, S.STAGED_CLOSING_PRICES_SQL),
+    ("yearly_price_stats", reports.yearly_price_stats, S.YEARLY_PRICE_STATS_SQL),
+    ("price_count_by_ccy", reports.price_count_by_ccy, S.PRICE_COUNT_BY_CCY_SQL),
+    ("drop_null_prices", reports.drop_null_prices, S.DROP_NULL_PRICES_SQL),
+    ("foreign_ccy_prices", reports.foreign_ccy_prices, S.FOREIGN_CCY_PRICES_SQL),
+    ("missing_rate_prices", reports.missing_rate_prices, S.MISSING_RATE_PRICES_SQL),
+    ("rate_join_fanout", reports.rate_join_fanout, S.RATE_JOIN_FANOUT_SQL),
+    ("top_instruments_by_price_rows", reports.top_instruments_by_price_rows, S.TOP_INSTRUMENTS_BY_PRICE_ROWS_SQL),
+    ("price_cleaning_audit", reports.price_cleaning_audit, S.PRICE_CLEANING_AUDIT_SQL),
+    ("latest_close_per_instrument", reports.latest_close_per_instrument, S.LATEST_CLOSE_PER_INSTRUMENT_SQL),
+    ("monthly_close_by_instrument", dimensions.monthly_close_by_instrument, S.MONTHLY_CLOSE_BY_INSTRUMENT_SQL),
+    ("feed_row_counts", reports.feed_row_counts, S.FEED_ROW_COUNTS_SQL),
+    ("underlying_basket_exposure", reports.underlying_basket_exposure, S.UNDERLYING_BASKET_EXPOSURE_SQL),
+    ("patch_instruments", dimensions.patch_instruments, S.PATCH_INSTRUMENTS_SQL),
+    ("staged_instruments", staging.instruments_frame, S.STAGED_INSTRUMENTS_SQL),
+    ("instrument_reject_report", reports.instrument_reject_report, S.INSTRUMENT_REJECTS_SQL),
+    ("basket_instruments", reports.basket_instruments, S.BASKET_INSTRUMENTS_SQL),
+    ("multi_isin_instruments", reports.multi_isin_instruments, S.MULTI_ISIN_INSTRUMENTS_SQL),
+    ("instrument_lookup", reports.instrument_lookup, S.INSTRUMENT_LOOKUP_SQL),
+    ("unexpired_instruments", reports.unexpired_instruments, S.UNEXPIRED_INSTRUMENTS_SQL),
+    ("duplicate_instrument_ids", reports.duplicate_instrument_ids, S.DUPLICATE_INSTRUMENT_IDS_SQL),
+    ("duplicate_instrument_rows", reports.duplicate_instrument_rows, S.DUPLICATE_INSTRUMENT_ROWS_SQL),
+    ("surplus_duplicates", reports.surplus_duplicates, S.SURPLUS_DUPLICATES_SQL),
+    ("latest_instrument_record", reports.latest_instrument_record, S.LATEST_INSTRUMENT_RECORD_SQL),
+    ("upper_instrument_ids", reports.upper_instrument_ids, S.UPPER_INSTRUMENT_IDS_SQL),
+    ("lifespan_counts", reports.lifespan_counts, S.LIFESPAN_COUNTS_SQL),
+    ("expiry_counts", reports.expiry_counts, S.EXPIRY_COUNTS_SQL),
+    ("canonical_baskets", reports.canonical_baskets, S.CANONICAL_BASKETS_SQL),
+    ("basket_explode", reports.basket_explode, S.BASKET_EXPLODE_SQL),
+    ("basket_member_preview", reports.basket_member_preview, S.BASKET_MEMBER_PREVIEW_SQL),
+    ("json_key_profile", reports.json_key_profile, S.JSON_KEY_PROFILE_SQL),
+    ("orphan_prices", reports.orphan_prices, S.ORPHAN_PRICES_SQL),
+    ("assign_instrument_keys", dimensions.assign_instrument_keys, S.NEW_INSTRUMENT_KEYS_SQL),
+    ("changed_instruments", dimensions.changed_instruments, S.CHANGED_INSTRUMENTS_SQL),
+    ("staged_purge_literal", dimensions.staged_purge_literal, S.STAGED_PURGE_LITERAL_SQL),
+    ("build_dim_closing_price", dimensions.build_dim_closing_price, S.DIM_CLOSING_PRICE_SQL),
+]
+
+DATASETS = ["sf0.001", "odd"]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, dataset, name, job, sql):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    got = rows_of_spark(job(spark, base))
+    want = rows_of_duck(duck(base), sql)
+    assert sorted(got, key=repr) == sorted(want, key=repr), diff(got, want)
