@@ -93,7 +93,8 @@ def test_explode_and_multi_isin_filter(spark):
         ("A", 3, "C"),
         ("C", 1, "XS0000000009"),
     ]
-    assert [r.instrm_id for r in ops.multi_isin_records(staged).collect()] == ["A"]
+    longer = ops.staged_instruments(validate(spark, [record("D", "XS0000000003,XS0000000001"), record("E", "XS0000000003")]))
+    assert [r.instrm_id for r in ops.multi_isin_records(longer).collect()] == ["D"]
 
 
 def test_surplus_duplicates_report_all_but_first(spark):
