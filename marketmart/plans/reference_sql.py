@@ -426,3 +426,8 @@ SELECT d.instrm_key, d.instrm_id, d.instrm_fullnm AS old_fullnm, f.instrm_fullnm
 FROM instrument_dim d JOIN first_row f ON d.instrm_id = f.instrm_id
 WHERE f.trad_termntndt > TIMESTAMP '2021-06-30 00:00:00'
   AND (d.instrm_shrtnm IS DISTINCT FROM f.instrm_shrtnm OR d.instrm_fullnm IS DISTINCT FROM f.instrm_fullnm)"""
+
+TYPED_STAGED_CLOSING_PRICES_SQL = PRICES_WITH + """
+SELECT ccy, day_high_price, day_low_price, eod_price, day_high_price_converted, day_low_price_converted,
+       eod_price_converted, fininstrmgnlattrbts_id, trd_dt
+FROM staged_closing_price"""

@@ -220,3 +220,31 @@ def stage_instrument_files(spark: SparkSession, path: str, wh: Warehouse | None
     finally:
         validated.unpersist()
     return staged
+
+
+# Declared column order of the typed staging table; loads match columns by name, not position.
+STAGED_CLOSING_PRICE_DDL = (
+    "ccy string, day_high_price decimal(10,4), day_low_price decimal(10,4), eod_price decimal(10,4), "
+    "day_high_price_converted decimal(10,4), day_low_price_converted decimal(10,4), "
+    "eod_price_converted decimal(10,4), fininstrmgnlattrbts_id string, trd_dt date"
+)
+
+
+def insert_prices_by_name(spark: SparkSession, staged: DataFrame, table: str, location: str) -> DataFrame:
+    """Declare ``table`` (if missing) with its own column order and overwrite it with ``staged``,
+    matching columns by name."""
+    import uuid
+
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({STAGED_CLOSING_PRICE_DDL}) USING parquet LOCATION '{location}'")
+    view = f"staged_prices_{uuid.uuid4().hex[:12]}"
+    staged.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} BY NAME SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    return spark.table(table)
+
+
+def typed_table_insert_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh = Warehouse.for_session(spark)
+    return insert_prices_by_name(spark, prices_frame(spark, base_dir), "staged_closing_price", f"{wh.root}/catalog/staged_closing_price")

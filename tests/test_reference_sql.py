@@ -52,6 +52,8 @@ CASES = [
     ("changed_instruments", dimensions.changed_instruments, S.CHANGED_INSTRUMENTS_SQL),
     ("staged_purge_literal", dimensions.staged_purge_literal, S.STAGED_PURGE_LITERAL_SQL),
     ("build_dim_closing_price", dimensions.build_dim_closing_price, S.DIM_CLOSING_PRICE_SQL),
+    ("typed_table_insert_by_name", staging.typed_table_insert_by_name, S.TYPED_STAGED_CLOSING_PRICES_SQL),
+    ("merge_fact_security", dimensions.merge_fact_security, S.LATEST_PRICE_PER_KEY_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
