@@ -45,9 +45,14 @@ def _json_kind_udf(lines: pd.Series) -> pd.Series:
     return lines.map(_kind).astype("int32")
 
 
+# Marked non-deterministic only so the optimizer evaluates it once per row instead of copying the call
+# into every expression that uses its result.
+_json_kind_once = _json_kind_udf.asNondeterministic()
+
+
 def json_kind(c: Column | str) -> Column:
     """0 when the text is not exactly one JSON value, 1 for a scalar or array, 2 for an object."""
-    return _json_kind_udf(F.col(c) if isinstance(c, str) else c)
+    return _json_kind_once(F.col(c) if isinstance(c, str) else c)
 
 
 def is_json(c: Column | str) -> Column:

@@ -27,17 +27,19 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
     instants with a fraction and an offset. Unknown keys are ignored.
     """
     text = F.col(text_col)
-    with_shape = records.select(
+    # The key list and the parsed record are referenced by some forty reason and column expressions.
+    # A filter on those expressions would be pushed below this projection and parse the text once per
+    # reference; the always-true partition-id guard marks the parse non-deterministic, which keeps it here,
+    # evaluated once per row.
+    once = F.spark_partition_id() >= 0
+    parsed = records.select(
         "*",
         F.coalesce(text.rlike(r"^\s*$"), F.lit(True)).alias("is_blank"),
         json_kind(text).alias("_kind"),
+        F.when(once, F.json_object_keys(text)).alias("_keys"),
+        F.when(once, F.from_json(text, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
     )
     is_object = F.col("_kind") == JSON_OBJECT
-    parsed = with_shape.select(
-        "*",
-        F.when(is_object, F.json_object_keys(text)).alias("_keys"),
-        F.when(is_object, F.from_json(text, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
-    )
 
     def present(k: str) -> Column:
         return F.array_contains(F.col("_keys"), k)

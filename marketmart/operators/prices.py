@@ -178,3 +178,21 @@ def latest_per_key(feed_clean: DataFrame) -> DataFrame:
         "_r.day_low_price",
         "_r.received_at",
     )
+
+
+def range_anomalies(feed_clean: DataFrame) -> DataFrame:
+    """Per instrument and trade year: priced rows, rows whose day high is below the day low, and rows
+    whose close lies outside the day's [low, high] range (both bounds present)."""
+    high, low, close = F.col("day_high_price"), F.col("day_low_price"), F.col("eod_price")
+    both = high.isNotNull() & low.isNotNull()
+    swapped = both & (high < low)
+    outside = both & close.isNotNull() & ((close < F.least(high, low)) | (close > F.greatest(high, low)))
+    return (
+        feed_clean.groupBy("fininstrmgnlattrbts_id", F.year("trd_dt").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("price_rows"),
+            F.count_if(swapped).alias("swapped_high_low"),
+            F.count_if(outside).alias("close_outside_range"),
+        )
+        .where((F.col("swapped_high_low") > 0) | (F.col("close_outside_range") > 0))
+    )

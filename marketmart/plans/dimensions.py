@@ -15,7 +15,7 @@ from marketmart.operators.instruments import staged_instruments, validate_instru
 from marketmart.plans.staging import clean_price_feed, instruments_frame, prices_frame, rates_frame
 from marketmart.session import ensure_utc
 from marketmart.sources import tables
-from marketmart.sources.warehouse import CheckFailed, Warehouse, require
+from marketmart.sources.warehouse import CheckFailed, Warehouse, require, scoped_name
 
 MERGE_AS_OF = "2021-06-30"
 MERGE_NOW = "2021-06-30 18:00:00"
@@ -72,21 +72,31 @@ def run_merge_dim_instrument(
     return wh.write(merged, table, tag=tag, check=_unique_keys_check("instrm_key", dim_rows + new_ids))
 
 
+def _staged_batch(spark: SparkSession, base_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The dimension and the staged batch, staged once and read back from the warehouse, so the
+    several passes of a merge do not validate the feed again."""
+    from marketmart.plans.staging import run_stage_instruments
+
+    ensure_utc(spark)
+    return tables.instrument_dim(spark, base_dir), run_stage_instruments(spark, base_dir, wh).staged
+
+
 def merge_dim_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
-    dim, staged = _dim_and_staged(spark, base_dir)
-    return run_merge_dim_instrument(spark, dim, staged, Warehouse.for_session(spark))
+    wh = Warehouse.for_session(spark)
+    dim, staged = _staged_batch(spark, base_dir, wh)
+    return run_merge_dim_instrument(spark, dim, staged, wh)
 
 
 def merge_dim_instrument_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    dim, staged = _dim_and_staged(spark, base_dir)
     wh = Warehouse.for_session(spark)
+    dim, staged = _staged_batch(spark, base_dir, wh)
     merged = dim_ops.merge_instruments_literal(dim, staged, MERGE_AS_OF, MERGE_NOW)
     return wh.write(merged, "dim_instrument_literal", check=_unique_keys_check("instrm_key"))
 
 
 def merge_dim_instrument_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    dim, staged = _dim_and_staged(spark, base_dir)
     wh = Warehouse.for_session(spark)
+    dim, staged = _staged_batch(spark, base_dir, wh)
     merged = dim_ops.merge_instruments_history(dim, staged, MERGE_NOW)
     return wh.write(merged, "dim_instrument_history", check=_unique_keys_check("instrm_key"))
 
@@ -116,6 +126,7 @@ def replay_instrument_batches(spark: SparkSession, base_dir: str, table: str = "
     """
     ensure_utc(spark)
     wh = Warehouse.for_session(spark)
+    table = scoped_name(table, base_dir)
     feed = tables.instrument_feed(spark, base_dir)
     staged_all = wh.write(
         staged_instruments(validate_instrument_records(feed), ["line_id", "feed_date"]), "staged_instrument_batches"

@@ -431,3 +431,13 @@ TYPED_STAGED_CLOSING_PRICES_SQL = PRICES_WITH + """
 SELECT ccy, day_high_price, day_low_price, eod_price, day_high_price_converted, day_low_price_converted,
        eod_price_converted, fininstrmgnlattrbts_id, trd_dt
 FROM staged_closing_price"""
+
+PRICE_RANGE_ANOMALIES_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
+SELECT fininstrmgnlattrbts_id, CAST(year(trd_dt) AS INTEGER) AS year, count(*) AS price_rows,
+       count(*) FILTER (day_high_price < day_low_price) AS swapped_high_low,
+       count(*) FILTER (eod_price < least(day_high_price, day_low_price)
+                        OR eod_price > greatest(day_high_price, day_low_price)) AS close_outside_range
+FROM clean_price GROUP BY 1, 2
+HAVING count(*) FILTER (day_high_price < day_low_price) > 0
+    OR count(*) FILTER (eod_price < least(day_high_price, day_low_price)
+                        OR eod_price > greatest(day_high_price, day_low_price)) > 0"""

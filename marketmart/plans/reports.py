@@ -290,3 +290,9 @@ def distinct_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, frames)
+
+
+def price_range_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instruments and years whose cleaned prices have a day high below the low, or a close outside
+    the day's range: a data-quality report on the price feed."""
+    return price_ops.range_anomalies(clean_price_feed(spark, base_dir))

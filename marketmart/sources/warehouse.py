@@ -101,7 +101,11 @@ class Warehouse:
         return any(r.kind == "full" for r in self.commits(table))
 
     def tags(self, table: str) -> set[str]:
-        return {r.tag for r in self.commits(table) if r.tag is not None}
+        """Tags of the table's current contents: its latest full write and every commit after it."""
+        commits = self.commits(table)
+        fulls = [c.version for c in commits if c.kind == "full"]
+        since = fulls[-1] if fulls else ""
+        return {r.tag for r in commits if r.tag is not None and r.version >= since}
 
     # ---- writes --------------------------------------------------------------------------------
 
@@ -195,6 +199,13 @@ class Warehouse:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def scoped_name(table: str, source: str) -> str:
+    """A table name private to one input location, so runs over different inputs never mix."""
+    import hashlib
+
+    return f"{table}_{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
 def require(name: str, expected: int, actual: int) -> None:
     """Raise CheckFailed unless the two figures agree."""
     if expected != actual:

@@ -27,7 +27,7 @@ from marketmart.operators import prices as price_ops
 from marketmart.operators.dimensions import upsert_latest
 from marketmart.schemas import PRICE_FEED_SCHEMA, STAGED_PRICE_COLUMNS
 from marketmart.session import broadcast_if_small, ensure_utc
-from marketmart.sources.warehouse import Warehouse
+from marketmart.sources.warehouse import Warehouse, scoped_name
 
 INSTRUMENT_FEED_SCHEMA = T.StructType(
     [
@@ -116,6 +116,7 @@ def latest_prices_stream(
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
     folder = stream_folder(wh, table, source)
+    table = scoped_name(table, source)
     prices = price_ops.clean_prices(read_stream(spark, source, PRICE_FEED_SCHEMA, max_files_per_trigger))
     prices = prices.withColumn("received_at", F.col("received_at").cast("timestamp"))
 
@@ -147,7 +148,8 @@ def stage_instruments_stream(
     wh = wh or Warehouse.for_session(spark)
     folder = stream_folder(wh, "staged_instrument_stream", source)
     lines = read_stream(spark, source, INSTRUMENT_FEED_SCHEMA, max_files_per_trigger)
-    staged_table, reject_table = "staged_instrument_stream", "instrument_stream_rejects"
+    staged_table = scoped_name("staged_instrument_stream", source)
+    reject_table = scoped_name("instrument_stream_rejects", source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tag = f"{folder}:batch:{batch_id}"
@@ -181,6 +183,7 @@ def daily_arrivals_stream(
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
     folder = stream_folder(wh, table, source)
+    table = scoped_name(table, source)
     prices = price_ops.clean_prices(read_stream(spark, source, PRICE_FEED_SCHEMA, max_files_per_trigger))
     arrival = F.to_date("received_at")
     counts = prices.groupBy(arrival.alias("arrival_date")).agg(

@@ -54,6 +54,7 @@ CASES = [
     ("build_dim_closing_price", dimensions.build_dim_closing_price, S.DIM_CLOSING_PRICE_SQL),
     ("typed_table_insert_by_name", staging.typed_table_insert_by_name, S.TYPED_STAGED_CLOSING_PRICES_SQL),
     ("merge_fact_security", dimensions.merge_fact_security, S.LATEST_PRICE_PER_KEY_SQL),
+    ("price_range_anomalies", reports.price_range_anomalies, S.PRICE_RANGE_ANOMALIES_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]

@@ -6,7 +6,7 @@ import datetime as dt
 from marketmart.operators import fx as fx_ops
 from marketmart.operators import prices as price_ops
 from marketmart.schemas import FX_FEED_SCHEMA, PRICE_FEED_SCHEMA
-from marketmart.sources.warehouse import Warehouse
+from marketmart.sources.warehouse import Warehouse, scoped_name
 from marketmart.streaming import jobs
 
 # Made-up price arrivals in three files (three micro-batches), the last one holding a late correction
@@ -76,4 +76,4 @@ def test_streamed_instruments_restart_without_repeats(spark, scratch):
     assert sorted(r.line_id for r in staged.collect()) == [0, 1, 10, 11, 20, 21]
     again = jobs.stage_instruments_stream(spark, f"{folder}/part*", wh, max_files_per_trigger=1)
     assert again.count() == 6
-    assert wh.read("instrument_stream_rejects").count() == 3
+    assert wh.read(scoped_name("instrument_stream_rejects", f"{folder}/part*")).count() == 3

@@ -37,3 +37,12 @@ def test_append_adds_rows(spark, scratch):
     wh.append(spark.range(3), "a", tag="y")
     assert wh.read("a").count() == 5
     assert wh.tags("a") == {"x", "y"}
+
+
+def test_tags_belong_to_the_current_contents(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    wh.write(spark.range(1), "t", tag="first")
+    wh.append(spark.range(1), "t", tag="batch-1")
+    assert wh.tags("t") == {"first", "batch-1"}
+    wh.write(spark.range(2), "t")
+    assert wh.tags("t") == set()
