@@ -324,8 +324,7 @@ def replay_merges(dim: DataFrame, staged: DataFrame, time_of_day: str = "18:00:0
     names before it: the row's own for the first qualifying batch, the previous qualifying batch's after.
     Everything is grouped by id, so no task sees more than one instrument's batches.
     """
-    w_first = Window.partitionBy("instrm_id", "feed_date").orderBy(F.col("undlyng_isins").desc(), F.col("line_id"))
-    first = staged.withColumn("_n", F.row_number().over(w_first)).where(F.col("_n") == 1).drop("_n")
+    first = first_per_id(staged, ["instrm_id", "feed_date"])
 
     known = dim.select("instrm_id").distinct()
     fresh = first.join(known, "instrm_id", "left_anti")

@@ -174,9 +174,25 @@ def surplus_duplicates(staged: DataFrame) -> DataFrame:
     return numbered_by_basket(staged).where(F.col("n") > 1)
 
 
-def first_per_id(staged: DataFrame) -> DataFrame:
-    """The row each merge uses: greatest underlying list, then smallest line_id."""
-    return numbered_by_basket(staged).where(F.col("n") == 1).drop("n")
+def first_per_id(staged: DataFrame, key: str | list[str] = "instrm_id") -> DataFrame:
+    """The row each merge uses: greatest underlying list, then smallest line_id.
+
+    A grouped maximum over (list, -line_id, other columns) keeps partial aggregation, so an id with
+    very many records is reduced on the map side instead of landing in one task.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in staged.columns if c not in keys and c not in ("undlyng_isins", "line_id")]
+    best = staged.groupBy(*keys).agg(
+        F.max(F.struct("undlyng_isins", (-F.col("line_id")).alias("_neg_line"), *rest)).alias("_r")
+    )
+    return best.select(
+        *[F.col(c) for c in staged.columns if c in keys],
+        *[
+            (-F.col("_r._neg_line")).alias("line_id") if c == "line_id" else F.col(f"_r.{c}").alias(c)
+            for c in staged.columns
+            if c not in keys
+        ],
+    ).select(*staged.columns)
 
 
 def latest_record(staged: DataFrame) -> DataFrame:
