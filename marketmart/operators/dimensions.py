@@ -202,6 +202,14 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
     )
 
 
+def calendar_view(spark: SparkSession, name: str = "closingprice_date", calendar: DataFrame | None = None) -> DataFrame:
+    """Expose the calendar's seven columns under a role name (a temporary view), so a fact can join
+    one calendar in several roles."""
+    calendar = calendar if calendar is not None else dim_date(spark)
+    calendar.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def calendar_size(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
     from datetime import date
 

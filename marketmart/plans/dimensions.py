@@ -218,7 +218,7 @@ def monthly_close_by_instrument(spark: SparkSession, base_dir: str) -> DataFrame
     """Average GBP close per instrument and month, through the calendar (broadcast: its size is fixed
     by its bounds, 6,575 days)."""
     staged = prices_frame(spark, base_dir).where(F.col("trd_dt").isNotNull())
-    calendar = F.broadcast(dim_ops.dim_date(spark))
+    calendar = F.broadcast(dim_ops.calendar_view(spark, "closingprice_date"))
     joined = staged.join(calendar, staged["trd_dt"] == calendar["full_date"])
     return joined.groupBy("year", "month_number", "fininstrmgnlattrbts_id").agg(
         F.count(F.lit(1)).alias("price_rows"),

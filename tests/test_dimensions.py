@@ -123,7 +123,10 @@ def test_calendar(spark):
     assert cal.count() == 6575
     first = cal.where("date_key = 1").first()
     assert (first.date_desc, first.sql_date, first.month_name, first.year) == ("January 01, 2016", "2016-01-01", "January", 2016)
-    keys = [r.date_key for r in cal.where((F.col("full_date") >= "2021-01-01") & (F.col("full_date") < "2021-01-14")).collect()]
+    from marketmart.operators.generic import half_open_range
+
+    view = ops.calendar_view(spark, "closingprice_date", cal)
+    keys = [r.date_key for r in half_open_range(view, "full_date", dt.date(2021, 1, 1), dt.date(2021, 1, 14)).collect()]
     assert sorted(keys) == list(range(1828, 1841))
 
 
