@@ -80,3 +80,14 @@ def strip_symbols(c: Column | str, symbols: str = "£") -> Column:
 def reasons(*flagged: tuple[Column, str]) -> Column:
     """Sorted array of the names whose condition holds; empty when none does."""
     return F.array_sort(F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in flagged])))
+
+
+def evaluate_once(expr: Column) -> Column:
+    """``expr`` behind an always-true, non-deterministic guard.
+
+    Filters on columns derived from an expensive value (a parsed JSON or XML record referenced by many
+    expressions) would otherwise be pushed below the projection that computes it, copying the parse into
+    the filter once per reference. A non-deterministic projection is not crossed, so the value is
+    computed once per row.
+    """
+    return F.when(F.spark_partition_id() >= 0, expr)

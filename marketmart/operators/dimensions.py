@@ -101,8 +101,9 @@ def purge_known(staged: DataFrame, dim: DataFrame, purge_types: list[str] | None
     known = dim.select("instrm_id").distinct()
     if purge_types is None:
         return staged.join(known, "instrm_id", "left_anti")
-    hit = staged.join(known, "instrm_id", "left_semi").where(F.col("type").isin(purge_types))
-    return staged.join(hit.select("line_id"), "line_id", "left_anti")
+    flagged = staged.join(known.select(F.col("instrm_id").alias("_known")), F.col("instrm_id") == F.col("_known"), "left")
+    purge = F.col("_known").isNotNull() & F.col("type").isin(purge_types)
+    return flagged.where(~F.coalesce(purge, F.lit(False))).drop("_known")
 
 
 def merge_instruments(dim: DataFrame, staged: DataFrame, as_of: str, now: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.baskets import canonical_basket, members
 from marketmart.functions.json_text import JSON_OBJECT, json_kind
-from marketmart.functions.parsing import parse_iso_instant
+from marketmart.functions.parsing import evaluate_once, parse_iso_instant
 from marketmart.schemas import (
     INSTRUMENT_KEY_MAP,
     INSTRUMENT_RAW_SCHEMA,
@@ -27,17 +27,14 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
     instants with a fraction and an offset. Unknown keys are ignored.
     """
     text = F.col(text_col)
-    # The key list and the parsed record are referenced by some forty reason and column expressions.
-    # A filter on those expressions would be pushed below this projection and parse the text once per
-    # reference; the always-true partition-id guard marks the parse non-deterministic, which keeps it here,
-    # evaluated once per row.
-    once = F.spark_partition_id() >= 0
+    # The key list and the parsed record are referenced by some forty reason and column expressions;
+    # they are computed once per row (see evaluate_once).
     parsed = records.select(
         "*",
         F.coalesce(text.rlike(r"^\s*$"), F.lit(True)).alias("is_blank"),
         json_kind(text).alias("_kind"),
-        F.when(once, F.json_object_keys(text)).alias("_keys"),
-        F.when(once, F.from_json(text, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
+        evaluate_once(F.json_object_keys(text)).alias("_keys"),
+        evaluate_once(F.from_json(text, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
     )
     is_object = F.col("_kind") == JSON_OBJECT
 
@@ -70,7 +67,8 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
         staged_cols.append(value.alias(dst))
 
     keep = [c for c in records.columns]
-    return parsed.select(*keep, "is_blank", reasons.alias("reasons"), *staged_cols)
+    # Filters on ``reasons`` then stay above this projection instead of copying its forty branches.
+    return parsed.select(*keep, "is_blank", evaluate_once(reasons).alias("reasons"), *staged_cols)
 
 
 def staged_instruments(validated: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -432,12 +432,16 @@ SELECT ccy, day_high_price, day_low_price, eod_price, day_high_price_converted,
        eod_price_converted, fininstrmgnlattrbts_id, trd_dt
 FROM staged_closing_price"""
 
-PRICE_RANGE_ANOMALIES_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
-SELECT fininstrmgnlattrbts_id, CAST(year(trd_dt) AS INTEGER) AS year, count(*) AS price_rows,
-       count(*) FILTER (day_high_price < day_low_price) AS swapped_high_low,
-       count(*) FILTER (eod_price < least(day_high_price, day_low_price)
-                        OR eod_price > greatest(day_high_price, day_low_price)) AS close_outside_range
-FROM clean_price GROUP BY 1, 2
-HAVING count(*) FILTER (day_high_price < day_low_price) > 0
-    OR count(*) FILTER (eod_price < least(day_high_price, day_low_price)
-                        OR eod_price > greatest(day_high_price, day_low_price)) > 0"""
+PRICE_RANGE_ANOMALIES_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}," + """
+flagged AS (
+    SELECT fininstrmgnlattrbts_id, CAST(year(trd_dt) AS INTEGER) AS year,
+           coalesce(day_high_price < day_low_price, false) AS swapped,
+           coalesce(day_high_price IS NOT NULL AND day_low_price IS NOT NULL AND eod_price IS NOT NULL
+                    AND (eod_price < least(day_high_price, day_low_price)
+                         OR eod_price > greatest(day_high_price, day_low_price)), false) AS outside
+    FROM clean_price
+)
+SELECT fininstrmgnlattrbts_id, year, count(*) AS price_rows,
+       count(*) FILTER (swapped) AS swapped_high_low, count(*) FILTER (outside) AS close_outside_range
+FROM flagged GROUP BY 1, 2
+HAVING count(*) FILTER (swapped) > 0 OR count(*) FILTER (outside) > 0"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmart.functions.parsing import STRICT_YMD_PATTERN
+from marketmart.functions.parsing import STRICT_YMD_PATTERN, evaluate_once
 from marketmart.schemas import PRICE_DECIMAL, PRICE_MEASURES, PRICE_RAW_COLUMNS
 
 PRICE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_RAW_COLUMNS])
@@ -37,7 +37,7 @@ def parse_records(records: DataFrame, schema: T.StructType, mode: str = "FAILFAS
     """
     options = {"mode": mode, "ignoreSurroundingSpaces": "false"}
     full = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = records.select("record", F.from_xml("record", full, options).alias("_x"))
+    parsed = records.select("record", evaluate_once(F.from_xml("record", full, options)).alias("_x"))
     cols = [F.when(F.col(f"_x.{f.name}") != "", F.col(f"_x.{f.name}")).alias(f.name) for f in schema.fields]
     return parsed.select(*cols, F.col("_x._corrupt_record").isNotNull().alias("is_malformed"), "record")
 
