@@ -3,6 +3,8 @@ the calendar, the rate, closing-price and basket dimensions, and the security fa
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -190,7 +192,7 @@ def apply_patches(dim: DataFrame, patches: DataFrame) -> DataFrame:
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per day between the inclusive bounds; date_key 1 is ``start``."""
-    days = spark.sql(f"SELECT datediff(DATE'{end}', DATE'{start}') + 1 AS n").first()["n"]
+    days = calendar_size(start, end)
     d = F.date_add(F.lit(start).cast("date"), F.col("id").cast("int"))
     return spark.range(0, days, 1, max(1, min(8, days // 1000 + 1))).select(
         (F.col("id") + 1).cast("bigint").alias("date_key"),
@@ -212,8 +214,7 @@ def calendar_view(spark: SparkSession, name: str = "closingprice_date", calendar
 
 
 def calendar_size(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
-    from datetime import date
-
+    """Days between the inclusive bounds."""
     return (date.fromisoformat(end) - date.fromisoformat(start)).days + 1
 
 
