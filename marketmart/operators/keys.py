@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmart.sources.warehouse import ensure_checkpoint_dir
+
 
 def max_key(df: DataFrame, key_col: str) -> int:
     """The largest existing key, 0 for an empty table (one aggregated value reaches the driver)."""
@@ -35,6 +37,7 @@ def assign_keys(
     if df.count() <= single_task_max_rows:
         w = Window.orderBy(*order_by)
         return df.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("bigint"))
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *order_by)

@@ -8,7 +8,7 @@ so that a retried batch can see that it was already applied.
 
 The root folder must be shared by all executors (HDFS, object store or a shared mount). It comes from
 the argument, else the session setting ``spark.marketmart.warehouse.dir``, else a ``marketmart``
-folder inside the session's checkpoint directory.
+folder inside the session's checkpoint directory (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -46,6 +46,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint directory; a local-mode session without one gets a fresh folder of its own (all
+    its executors share the machine). On a cluster it must be configured to a shared folder."""
+    d = checkpoint_dir(spark)
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketmart-"))
+    return checkpoint_dir(spark)
+
+
 class CheckFailed(RuntimeError):
     """A data-quality check failed; nothing was published."""
 
@@ -59,12 +73,7 @@ class Warehouse:
     def for_session(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         root = root or spark.conf.get(WAREHOUSE_CONF, None)
         if not root:
-            base = checkpoint_dir(spark)
-            if not base:
-                raise RuntimeError(
-                    f"no warehouse folder: set {WAREHOUSE_CONF} or spark.checkpoint.dir to a shared folder"
-                )
-            root = base.rstrip("/") + "/marketmart"
+            root = ensure_checkpoint_dir(spark).rstrip("/") + "/marketmart"
         return cls(spark, root)
 
     # ---- paths and log -------------------------------------------------------------------------
