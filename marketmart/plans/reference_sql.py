@@ -445,3 +445,94 @@ SELECT fininstrmgnlattrbts_id, year, count(*) AS price_rows,
        count(*) FILTER (swapped) AS swapped_high_low, count(*) FILTER (outside) AS close_outside_range
 FROM flagged GROUP BY 1, 2
 HAVING count(*) FILTER (swapped) > 0 OR count(*) FILTER (outside) > 0"""
+
+_DIM_COLUMNS = (
+    "instrm_key, instrm_id, industry_nm, type, instrm_type, instrm_fullnm, instrm_shrtnm, instrm_clssfctntp, "
+    "instrm_ntnlccy, instrm_cmmdtyderivind, issr, trad_id, trad_issrreq, trad_frsttraddt, trad_termntndt, "
+    "tech_rlvntcmptntauthrty, undlyng_type, undlyng_subtype, undlyng_isins, basket_array, created_date, "
+    "last_modified_date, current_active"
+)
+_STAGED_COLUMNS_LIST = (
+    "instrm_id, industry_nm, type, instrm_type, instrm_fullnm, instrm_shrtnm, instrm_clssfctntp, instrm_ntnlccy, "
+    "instrm_cmmdtyderivind, issr, trad_id, trad_issrreq, trad_frsttraddt, trad_termntndt, tech_rlvntcmptntauthrty, "
+    "undlyng_type, undlyng_subtype, undlyng_isins"
+)
+_MERGE_NOW = "TIMESTAMP '2021-06-30 18:00:00'"
+_FIRST_ROW_CTE = """
+first_row AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY undlyng_isins DESC, line_id) AS n
+                   FROM staged_instrument) WHERE n = 1
+)"""
+_UPDATED_CTE = f"""
+updated AS (
+    SELECT d.* REPLACE (
+               CASE WHEN ch THEN f_full ELSE d.instrm_fullnm END AS instrm_fullnm,
+               CASE WHEN ch THEN f_shrt ELSE d.instrm_shrtnm END AS instrm_shrtnm,
+               CASE WHEN ch THEN {_MERGE_NOW} ELSE d.last_modified_date END AS last_modified_date)
+    FROM (
+        SELECT d.*, f.instrm_fullnm AS f_full, f.instrm_shrtnm AS f_shrt,
+               coalesce(f.instrm_id IS NOT NULL AND f.trad_termntndt > TIMESTAMP '2021-06-30 00:00:00'
+                        AND (d.instrm_shrtnm IS DISTINCT FROM f.instrm_shrtnm
+                             OR d.instrm_fullnm IS DISTINCT FROM f.instrm_fullnm), false) AS ch
+        FROM instrument_dim d LEFT JOIN first_row f ON d.instrm_id = f.instrm_id
+    ) d
+)"""
+
+
+def _inserted(source: str, order: str) -> str:
+    return f"""
+SELECT (SELECT max(instrm_key) FROM instrument_dim) + row_number() OVER (ORDER BY {order}) AS instrm_key,
+       {_STAGED_COLUMNS_LIST},
+       CASE WHEN undlyng_isins = '' THEN []::VARCHAR[] ELSE string_split(undlyng_isins, ',') END AS basket_array,
+       {_MERGE_NOW} AS created_date, {_MERGE_NOW} AS last_modified_date, 1 AS current_active
+FROM {source}"""
+
+
+MERGE_DIM_INSTRUMENT_SQL = INSTRUMENTS_WITH + f""",{_FIRST_ROW_CTE.strip()},
+{_UPDATED_CTE.strip()}
+SELECT {_DIM_COLUMNS} FROM updated
+UNION ALL
+{_inserted("(SELECT * FROM first_row WHERE instrm_id NOT IN (SELECT instrm_id FROM instrument_dim))", "instrm_id")}"""
+
+MERGE_DIM_INSTRUMENT_LITERAL_SQL = INSTRUMENTS_WITH + f""",{_FIRST_ROW_CTE.strip()},
+{_UPDATED_CTE.strip()}
+SELECT {_DIM_COLUMNS} FROM updated
+UNION ALL
+{_inserted("(SELECT * FROM staged_instrument WHERE NOT (instrm_id IN (SELECT instrm_id FROM instrument_dim) AND type = 'NewRcd'))", "instrm_id, line_id")}"""
+
+_HISTORY_COMPARED = [
+    "industry_nm", "instrm_type", "instrm_fullnm", "instrm_shrtnm", "instrm_clssfctntp", "instrm_ntnlccy",
+    "instrm_cmmdtyderivind", "issr", "trad_id", "trad_issrreq", "trad_frsttraddt", "trad_termntndt",
+    "tech_rlvntcmptntauthrty", "undlyng_type", "undlyng_subtype", "undlyng_isins",
+]
+
+MERGE_DIM_INSTRUMENT_HISTORY_SQL = INSTRUMENTS_WITH + f""",{_FIRST_ROW_CTE.strip()},
+current_row AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY instrm_key DESC) AS k
+                   FROM instrument_dim WHERE current_active = 1) WHERE k = 1
+),
+versions AS (
+    SELECT f.* FROM first_row f LEFT JOIN current_row c ON f.instrm_id = c.instrm_id
+    WHERE c.instrm_id IS NULL OR {" OR ".join(f"f.{c} IS DISTINCT FROM c.{c}" for c in _HISTORY_COMPARED)}
+)
+SELECT d.* REPLACE (
+           CASE WHEN d.current_active = 1 AND d.instrm_id IN (SELECT instrm_id FROM versions) THEN 0
+                ELSE d.current_active END AS current_active,
+           CASE WHEN d.current_active = 1 AND d.instrm_id IN (SELECT instrm_id FROM versions) THEN {_MERGE_NOW}
+                ELSE d.last_modified_date END AS last_modified_date)
+FROM instrument_dim d
+UNION ALL
+{_inserted("versions", "instrm_id")}"""
+
+DISTINCT_ROW_COUNTS_SQL = f"WITH {STAGED_FX_RATE_CTE.strip()},\n{CLEAN_PRICE_CTE.strip()},\n{STAGED_CLOSING_PRICE_CTE.strip()},\n{INSTRUMENT_CHECKS_CTE.strip()}" + """
+SELECT 'fx_rate_feed' AS table_name, (SELECT count(*) FROM fx_rate_feed) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM fx_rate_feed)) AS distinct_rows
+UNION ALL SELECT 'price_feed', (SELECT count(*) FROM price_feed), (SELECT count(*) FROM (SELECT DISTINCT * FROM price_feed))
+UNION ALL SELECT 'instrument_feed', (SELECT count(*) FROM instrument_feed),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM instrument_feed))
+UNION ALL SELECT 'staged_fx_rate', (SELECT count(*) FROM staged_fx_rate),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM staged_fx_rate))
+UNION ALL SELECT 'staged_instrument', (SELECT count(*) FROM staged_instrument),
+                 (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM staged_instrument))
+UNION ALL SELECT 'staged_closing_price', (SELECT count(*) FROM staged_closing_price),
+                 (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (matched) FROM staged_closing_price))"""

@@ -55,6 +55,10 @@ CASES = [
     ("typed_table_insert_by_name", staging.typed_table_insert_by_name, S.TYPED_STAGED_CLOSING_PRICES_SQL),
     ("merge_fact_security", dimensions.merge_fact_security, S.LATEST_PRICE_PER_KEY_SQL),
     ("price_range_anomalies", reports.price_range_anomalies, S.PRICE_RANGE_ANOMALIES_SQL),
+    ("merge_dim_instrument", dimensions.merge_dim_instrument, S.MERGE_DIM_INSTRUMENT_SQL),
+    ("merge_dim_instrument_literal", dimensions.merge_dim_instrument_literal, S.MERGE_DIM_INSTRUMENT_LITERAL_SQL),
+    ("merge_dim_instrument_history", dimensions.merge_dim_instrument_history, S.MERGE_DIM_INSTRUMENT_HISTORY_SQL),
+    ("distinct_row_counts", reports.distinct_row_counts, S.DISTINCT_ROW_COUNTS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
