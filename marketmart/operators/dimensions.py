@@ -12,6 +12,7 @@ from marketmart.functions.baskets import basket_array, members
 from marketmart.operators.instruments import first_per_id
 from marketmart.operators.keys import assign_keys, max_key
 from marketmart.schemas import DIM_INSTRUMENT_COLUMNS, INSTRUMENT_STAGED_COLUMNS
+from marketmart.session import broadcast_if_small
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2033-12-31"
@@ -270,6 +271,7 @@ def fact_security(
     keys: DataFrame,
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Each staged price with its measures and keys to the date, instrument and basket dimensions.
 
@@ -286,6 +288,9 @@ def fact_security(
         F.when((F.col("_r.undlyng_type") == "Bskt") & (F.col("_r.undlyng_isins") != ""), F.col("_r.undlyng_isins")).alias("_bskt"),
     )
     lookup = lookup.join(keys.withColumnRenamed("undlyng_isins", "_bskt"), "_bskt", "left")
+    if dim_rows is not None:
+        # The lookup has at most one row per dimension row: broadcast it while that bound is small.
+        lookup = broadcast_if_small(lookup, dim_rows)
     joined = staged_prices.join(lookup, staged_prices["fininstrmgnlattrbts_id"] == lookup["_iid"], "left")
     in_calendar = (F.col("trd_dt") >= F.lit(calendar_start).cast("date")) & (
         F.col("trd_dt") <= F.lit(calendar_end).cast("date")
@@ -338,8 +343,9 @@ def replay_merges(dim: DataFrame, staged: DataFrame, time_of_day: str = "18:00:0
 
     known = dim.select("instrm_id").distinct()
     fresh = first.join(known, "instrm_id", "left_anti")
-    w_ins = Window.partitionBy("instrm_id").orderBy("feed_date")
-    inserted = fresh.withColumn("_n", F.row_number().over(w_ins)).where(F.col("_n") == 1).drop("_n")
+    rest = [c for c in fresh.columns if c not in ("instrm_id", "feed_date")]
+    earliest = fresh.groupBy("instrm_id").agg(F.min(F.struct("feed_date", *rest)).alias("_r"))
+    inserted = earliest.select("instrm_id", "_r.*").select(*fresh.columns)
     keyed = assign_keys(inserted, ["feed_date", "instrm_id"], "instrm_key", max_key(dim, "instrm_key"))
     new_rows = keyed.select(
         "instrm_key",

@@ -64,3 +64,43 @@ def assign_keys(
     keyed = placed.join(F.broadcast(offsets_df), "_kpid")
     key = (F.col("_koffset") + (F.col("_kmid") - F.col("_kfirst")) + F.lit(1)).cast("bigint")
     return keyed.withColumn(key_col, key).drop("_kpid", "_kmid", "_koffset", "_kfirst")
+
+
+def row_number_within(
+    df: DataFrame,
+    group: list[str],
+    order_by: list,
+    out_col: str = "n",
+    partitions: int | None = None,
+    single_task_max_rows: int = 200_000,
+) -> DataFrame:
+    """``row_number()`` within each group following ``order_by`` (a total order inside the group).
+
+    A window would send each group to one task, so a group holding a third of the rows would make one
+    task do a third of the work. Here the rows are range-partitioned on (group, order) so a large
+    group spreads over several partitions; each row's number is its position inside its partition
+    plus the rows of its group in earlier partitions, from per-(partition, group) counts. Inputs of at
+    most ``single_task_max_rows`` rows (counted first) use the plain window.
+    """
+    spark = df.sparkSession
+    if df.count() <= single_task_max_rows:
+        w = Window.partitionBy(*group).orderBy(*order_by)
+        return df.withColumn(out_col, F.row_number().over(w).cast("int"))
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(g) for g in group] + list(order_by)
+    placed = (
+        df.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
+        .withColumn("_rpid", F.spark_partition_id())
+        .withColumn("_rmid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pieces = placed.groupBy("_rpid", *group).agg(F.count(F.lit(1)).alias("_rn"), F.min("_rmid").alias("_rfirst"))
+    # One row per (partition, group): a group spans few rows here however many rows it holds.
+    w = Window.partitionBy(*group).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.withColumn("_rbefore", F.coalesce(F.sum("_rn").over(w), F.lit(0)))
+    numbered = placed.join(offsets.drop("_rn"), ["_rpid", *group])
+    return numbered.withColumn(
+        out_col, (F.col("_rbefore") + (F.col("_rmid") - F.col("_rfirst")) + 1).cast("int")
+    ).drop("_rpid", "_rmid", "_rfirst", "_rbefore")

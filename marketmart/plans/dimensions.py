@@ -199,7 +199,7 @@ def run_build_fact_security(
     calendar = build_dim_date(spark, wh)
     keys = dim_ops.basket_keys(dim)
     bridge = wh.write(dim_ops.basket_bridge(dim, keys), "dim_instrument_attr")
-    fact = dim_ops.fact_security(staged_prices, dim, keys)
+    fact = dim_ops.fact_security(staged_prices, dim, keys, dim_rows=dim.count())
     written = wh.write(fact, "fact_security", partition_by="year")
     return calendar, bridge, written
 

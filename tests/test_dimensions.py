@@ -168,3 +168,17 @@ def test_replay_matches_day_by_day_merges(spark, scratch):
     stepwise = replay_instrument_batches_stepwise(spark, dim, staged_all, wh, "replayed").collect()
     assert sorted(map(tuple, one_pass)) == sorted(map(tuple, stepwise))
     assert len(one_pass) == 6
+
+
+def test_row_numbers_within_groups_spread_over_tasks(spark):
+    from marketmart.operators.keys import row_number_within
+
+    # One hot group holding most rows, plus small groups.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.concat(F.lit("small"), (F.col("id") % 7).cast("string"))).otherwise(F.lit("hot")).alias("g"),
+        ((F.col("id") * 7919) % 3000).alias("v"),
+    )
+    order = [F.col("v").desc()]
+    spread = row_number_within(df, ["g"], order, "n", partitions=5, single_task_max_rows=0)
+    plain = row_number_within(df, ["g"], order, "n")
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
