@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from marketmart.operators import dimensions as dim_ops
 from marketmart.operators import prices as price_ops
 from marketmart.operators.instruments import staged_instruments, validate_instrument_records
-from marketmart.plans.staging import clean_price_feed, instruments_frame, prices_frame, rates_frame
+from marketmart.plans.staging import (
+    clean_price_feed,
+    instruments_frame,
+    prices_frame,
+    rates_frame,
+    run_stage_all_feeds,
+    run_stage_instruments,
+)
 from marketmart.session import ensure_utc
 from marketmart.sources import tables
 from marketmart.sources.warehouse import CheckFailed, Warehouse, require, scoped_name
@@ -75,8 +82,6 @@ def run_merge_dim_instrument(
 def _staged_batch(spark: SparkSession, base_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The dimension and the staged batch, staged once and read back from the warehouse, so the
     several passes of a merge do not validate the feed again."""
-    from marketmart.plans.staging import run_stage_instruments
-
     ensure_utc(spark)
     return tables.instrument_dim(spark, base_dir), run_stage_instruments(spark, base_dir, wh).staged
 
@@ -284,8 +289,6 @@ def audit_rows(spark: SparkSession, run_id: str, results) -> DataFrame:
 
 def load_audit(spark: SparkSession, base_dir: str, run_id: str = "run-0001") -> DataFrame:
     """Stage the feeds and append this run's reconciliation figures to the audit table."""
-    from marketmart.plans.staging import run_stage_all_feeds
-
     wh = Warehouse.for_session(spark)
     rows = audit_rows(spark, run_id, run_stage_all_feeds(spark, base_dir, wh))
     earlier = wh.read("load_audit") if wh.exists("load_audit") else None
@@ -299,8 +302,6 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     A failed staging check raises before any warehouse table is written.
     """
-    from marketmart.plans.staging import run_stage_all_feeds
-
     ensure_utc(spark)
     wh = Warehouse.for_session(spark)
     fx, instruments, prices = run_stage_all_feeds(spark, base_dir, wh)

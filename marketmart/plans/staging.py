@@ -7,6 +7,7 @@ build the same rows lazily, for reports that do not need the tables written.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -18,6 +19,7 @@ from marketmart.operators import instruments as instr_ops
 from marketmart.operators import prices as price_ops
 from marketmart.session import broadcast_if_small, ensure_utc
 from marketmart.sources import tables
+from marketmart.sources.json_files import read_json_array_records
 from marketmart.sources.warehouse import CheckFailed, Warehouse, require
 
 
@@ -208,8 +210,6 @@ def stage_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_instrument_files(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
     """Stage instruments delivered as JSON array files: each element is validated by the same rules as
     a JSON line; failing elements are quarantined with their file, position and reasons."""
-    from marketmart.sources.json_files import read_json_array_records
-
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
     records = read_json_array_records(spark, path)
@@ -233,8 +233,6 @@ STAGED_CLOSING_PRICE_DDL = (
 def insert_prices_by_name(spark: SparkSession, staged: DataFrame, table: str, location: str) -> DataFrame:
     """Declare ``table`` (if missing) with its own column order and overwrite it with ``staged``,
     matching columns by name."""
-    import uuid
-
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({STAGED_CLOSING_PRICE_DDL}) USING parquet LOCATION '{location}'")
     view = f"staged_prices_{uuid.uuid4().hex[:12]}"
     staged.createOrReplaceTempView(view)

@@ -13,6 +13,8 @@ folder inside the session's checkpoint directory (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
 import time
 import uuid
 from collections.abc import Callable
@@ -54,8 +56,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return d
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    import tempfile
-
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketmart-"))
     return checkpoint_dir(spark)
 
@@ -210,8 +210,6 @@ class Warehouse:
 
 def scoped_name(table: str, source: str) -> str:
     """A table name private to one input location, so runs over different inputs never mix."""
-    import hashlib
-
     return f"{table}_{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 

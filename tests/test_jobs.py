@@ -10,9 +10,9 @@ from marketmart.plans import dimensions, reports, staging
 from marketmart.sources import tables
 
 
-@pytest.fixture(scope="module")
-def base():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def base(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
 def first_rows(staged_rows):
