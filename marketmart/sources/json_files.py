@@ -22,7 +22,8 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One raw record per line, numbered within the delivery by (file, offset order)."""
+    """One raw record per line. ``line_id`` is unique and increases with the position in each file
+    (not consecutive); deliveries that need consecutive numbers carry them in the data."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("json_line")
     )

@@ -24,9 +24,8 @@ def norm(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, (Decimal, int)) and not isinstance(v, bool):
-        d = Decimal(v)
-        return format(d.normalize(), "f") if d == d.to_integral() or True else str(d)
+    if isinstance(v, (Decimal, int)):
+        return format(Decimal(v).normalize(), "f")
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, dt.datetime):
