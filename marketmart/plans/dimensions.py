@@ -50,11 +50,13 @@ def _dim_and_staged(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
 
 
 def assign_instrument_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys for staged ids absent from the dimension: above its largest key, in id order."""
     dim, staged = _dim_and_staged(spark, base_dir)
     return dim_ops.new_instrument_keys(dim, staged)
 
 
 def changed_instruments(spark: SparkSession, base_dir: str, as_of: str = MERGE_AS_OF) -> DataFrame:
+    """Dimension rows the merge's update step would rename, with old and new names."""
     dim, staged = _dim_and_staged(spark, base_dir)
     return dim_ops.changed_names(dim, staged, as_of)
 
@@ -87,12 +89,14 @@ def _staged_batch(spark: SparkSession, base_dir: str, wh: Warehouse) -> tuple[Da
 
 
 def merge_dim_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default merge: update changed names of unexpired instruments, skip known ids, insert new ids."""
     wh = Warehouse.for_session(spark)
     dim, staged = _staged_batch(spark, base_dir, wh)
     return run_merge_dim_instrument(spark, dim, staged, wh)
 
 
 def merge_dim_instrument_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge with the literal purge: only known 'NewRcd' rows are removed; every other staged row is inserted."""
     wh = Warehouse.for_session(spark)
     dim, staged = _staged_batch(spark, base_dir, wh)
     merged = dim_ops.merge_instruments_literal(dim, staged, MERGE_AS_OF, MERGE_NOW)
@@ -100,6 +104,7 @@ def merge_dim_instrument_literal(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def merge_dim_instrument_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History-keeping merge: close the current version of a changed instrument and add a new one."""
     wh = Warehouse.for_session(spark)
     dim, staged = _staged_batch(spark, base_dir, wh)
     merged = dim_ops.merge_instruments_history(dim, staged, MERGE_NOW)
@@ -115,6 +120,7 @@ def staged_purge_literal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patch_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply partial corrections in order: NULL names leave values, the flag controls current_active."""
     ensure_utc(spark)
     return dim_ops.apply_patches(tables.instrument_dim(spark, base_dir), tables.instrument_patch(spark, base_dir))
 
@@ -180,17 +186,20 @@ def build_dim_date(spark: SparkSession, wh: Warehouse | None = None) -> DataFram
 
 
 def build_dim_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate dimension: one row per (date, pair) with its quote count, keyed in date and pair order."""
     wh = Warehouse.for_session(spark)
     return wh.write(dim_ops.dim_rate(rates_frame(spark, base_dir)), "dim_rate", check=_unique_keys_check("rate_key"))
 
 
 def build_dim_closing_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closing-price dimension: the latest received price per (instrument, trade date), keyed in that order."""
     wh = Warehouse.for_session(spark)
     latest = price_ops.latest_per_key(clean_price_feed(spark, base_dir))
     return wh.write(dim_ops.dim_closing_price(latest), "dim_closing_price", check=_unique_keys_check("price_key"))
 
 
 def build_basket_bridge(spark: SparkSession, base_dir: str, wh: Warehouse | None = None, dim: DataFrame | None = None) -> DataFrame:
+    """Basket bridge: each distinct current basket keyed in list order, linked to its instruments and members."""
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
     dim = dim if dim is not None else tables.instrument_dim(spark, base_dir)
@@ -210,6 +219,7 @@ def run_build_fact_security(
 
 
 def build_fact_security(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Security fact: each staged price with its measures and keys to calendar, instrument and basket."""
     ensure_utc(spark)
     wh = Warehouse.for_session(spark)
     _, _, fact = run_build_fact_security(spark, prices_frame(spark, base_dir), tables.instrument_dim(spark, base_dir), wh)

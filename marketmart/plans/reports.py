@@ -26,27 +26,33 @@ UNEXPIRED_AS_OF = "2021-06-30"
 
 
 def fx_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rate line that fails validation, with its raw fields and the sorted reasons (bad_date, bad_pair, bad_rate)."""
     ensure_utc(spark)
     return fx_ops.rejected_rates(fx_ops.validate_rate_lines(tables.fx_rate_feed(spark, base_dir)))
 
 
 def fx_daily_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rates per rate date (yyyy-MM-dd), repeated lines counted each time."""
     return fx_ops.daily_count(rates_frame(spark, base_dir))
 
 
 def fx_month_ccy_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged rates per month (yyyy-MM) and source currency, currency then count descending."""
     return fx_ops.month_ccy_count(rates_frame(spark, base_dir))
 
 
 def fx_month_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact sum of staged rates per month number, pooling years and currency pairs."""
     return fx_ops.month_sum(rates_frame(spark, base_dir))
 
 
 def fx_max_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest staged rate per source currency, highest first."""
     return fx_ops.max_rate(rates_frame(spark, base_dir))
 
 
 def fx_quote_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rate dates and source currencies with two or more staged quotes, which multiply joined prices."""
     return fx_ops.quote_conflicts(rates_frame(spark, base_dir))
 
 
@@ -54,22 +60,27 @@ def fx_quote_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def yearly_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per trade year and instrument: mean, lowest and highest close, and the total of GBP closes; means of at least 10 only, newest year first."""
     return price_ops.yearly_stats(prices_frame(spark, base_dir))
 
 
 def price_count_by_ccy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged price rows per currency text (case-sensitive; NULL is its own group)."""
     return price_ops.count_by_ccy(prices_frame(spark, base_dir))
 
 
 def drop_null_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged price rows with no NULL in any of the nine columns."""
     return price_ops.drop_null_rows(prices_frame(spark, base_dir))
 
 
 def foreign_ccy_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged price rows quoted in a currency other than exactly 'GBP'."""
     return price_ops.foreign_ccy(prices_frame(spark, base_dir))
 
 
 def missing_rate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(currency, trade date) pairs of non-GBP prices that matched no staged rate, with their row counts."""
     ensure_utc(spark)
     matched = price_ops.prices_with_match(tables.price_feed(spark, base_dir), rates_frame(spark, base_dir))
     return price_ops.missing_rates(matched)
@@ -88,15 +99,18 @@ def rate_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_instruments_by_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten instruments with the most staged price rows, ranked, ties by id."""
     return price_ops.top_by_rows(prices_frame(spark, base_dir), 10)
 
 
 def price_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per price column: raw NULLs, values lost by cleaning, and values carrying a pound sign."""
     ensure_utc(spark)
     return price_ops.cleaning_audit(tables.price_feed(spark, base_dir))
 
 
 def latest_close_per_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each instrument's latest usable close: greatest trade date, then latest arrival, then greatest close."""
     return price_ops.latest_close(clean_price_feed(spark, base_dir))
 
 
@@ -154,52 +168,61 @@ def orphan_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def instrument_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every non-blank instrument line that fails validation, with all its reasons."""
     ensure_utc(spark)
     validated = instr_ops.validate_instrument_records(tables.instrument_feed(spark, base_dir))
     return instr_ops.rejected_instruments(validated)
 
 
 def basket_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged instrument records whose underlying is a basket ('Bskt')."""
     return instr_ops.basket_records(instruments_frame(spark, base_dir)).select(
         "line_id", "instrm_id", "instrm_type", "undlyng_isins"
     )
 
 
 def multi_isin_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged instruments whose underlying list is longer than one 12-character ISIN."""
     return instr_ops.multi_isin_records(instruments_frame(spark, base_dir)).select(
         "line_id", "instrm_id", "undlyng_type", "undlyng_isins"
     )
 
 
 def instrument_lookup(spark: SparkSession, base_dir: str, instrm_id: str = INSTRUMENT_LOOKUP_ID) -> DataFrame:
+    """Every staged record of one instrument id."""
     return instr_ops.lookup(instruments_frame(spark, base_dir), instrm_id).select(
         "line_id", "type", "instrm_fullnm", "instrm_shrtnm", "trad_termntndt", "undlyng_isins"
     )
 
 
 def unexpired_instruments(spark: SparkSession, base_dir: str, as_of: str = UNEXPIRED_AS_OF) -> DataFrame:
+    """Staged instruments terminating after the start (UTC) of the given day."""
     return instr_ops.unexpired(instruments_frame(spark, base_dir), as_of).select(
         "line_id", "instrm_id", "trad_termntndt"
     )
 
 
 def duplicate_instrument_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Instrument ids staged more than once, with their counts."""
     return instr_ops.duplicate_ids(instruments_frame(spark, base_dir))
 
 
 def duplicate_instrument_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All staged rows of repeated ids, ordered by id then line."""
     return instr_ops.duplicate_rows(instruments_frame(spark, base_dir)).select(
         "line_id", "instrm_id", "type", "undlyng_isins", "trad_termntndt"
     )
 
 
 def surplus_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each id's staged rows numbered by underlying list descending (ties by line); all but the first."""
     return instr_ops.surplus_duplicates(instruments_frame(spark, base_dir)).select(
         "line_id", "undlyng_isins", "instrm_id", "undlyng_type", "n"
     )
 
 
 def latest_instrument_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One staged record per id: the last delivered line."""
     staged = instruments_frame(spark, base_dir).select(
         "instrm_id", "line_id", "type", "instrm_fullnm", "instrm_shrtnm", "trad_termntndt", "undlyng_isins"
     )
@@ -207,36 +230,44 @@ def latest_instrument_record(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upper_instrument_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct staged ids, upper-cased after the distinct (ids differing only in case stay two rows)."""
     return instr_ops.upper_ids(instruments_frame(spark, base_dir))
 
 
 def lifespan_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged instruments per (first-trade year, termination year), termination descending."""
     return instr_ops.lifespan_counts(instruments_frame(spark, base_dir))
 
 
 def expiry_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged instruments per termination year, ascending."""
     return instr_ops.expiry_counts(instruments_frame(spark, base_dir))
 
 
 def canonical_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct canonical baskets with their distinct instruments and member counts."""
     return instr_ops.canonical_basket_summary(instruments_frame(spark, base_dir))
 
 
 def basket_explode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per member of each staged underlying list, with its 1-based position."""
     return instr_ops.explode_members(instruments_frame(spark, base_dir).select("line_id", "instrm_id", "undlyng_isins")).select(
         "line_id", "instrm_id", "pos", "isin"
     )
 
 
 def basket_member_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Multi-ISIN instruments exploded to members: the first 2,000 rows by (id, line, position)."""
     return instr_ops.member_preview(instruments_frame(spark, base_dir), 2000)
 
 
 def json_validity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each delivered instrument line is exactly one JSON value, and whether it is an object."""
     return instr_ops.json_validity(tables.instrument_feed(spark, base_dir))
 
 
 def json_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines containing each top-level key, over the lines that are JSON objects."""
     return instr_ops.json_key_profile(tables.instrument_feed(spark, base_dir))
 
 
@@ -255,6 +286,7 @@ def underlying_basket_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of every market-data table: the control figures a load is checked against."""
     frames = [
         tables.read_table(spark, base_dir, t).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"

@@ -192,18 +192,22 @@ def summary_frame(spark: SparkSession, results: list[StageResult]) -> DataFrame:
 
 
 def stage_fx_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the rate feed: validate, quarantine, write, read back and reconcile; the staged rates."""
     return run_stage_fx_rates(spark, base_dir).staged
 
 
 def stage_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the instrument feed: validate, quarantine with reasons, write and reconcile; the staged rows."""
     return run_stage_instruments(spark, base_dir).staged
 
 
 def stage_closing_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage prices against the staged rates: clean, join, convert to GBP, write and reconcile."""
     return run_stage_closing_prices(spark, base_dir).staged
 
 
 def stage_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage rates, instruments and prices as one run; one summary row per feed."""
     return summary_frame(spark, run_stage_all_feeds(spark, base_dir))
 
 
@@ -244,5 +248,6 @@ def insert_prices_by_name(spark: SparkSession, staged: DataFrame, table: str, lo
 
 
 def typed_table_insert_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overwrite a declared price table whose column order differs, matching columns by name."""
     wh = Warehouse.for_session(spark)
     return insert_prices_by_name(spark, prices_frame(spark, base_dir), "staged_closing_price", f"{wh.root}/catalog/staged_closing_price")
