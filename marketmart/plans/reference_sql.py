@@ -536,3 +536,9 @@ UNION ALL SELECT 'staged_instrument', (SELECT count(*) FROM staged_instrument),
                  (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM staged_instrument))
 UNION ALL SELECT 'staged_closing_price', (SELECT count(*) FROM staged_closing_price),
                  (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (matched) FROM staged_closing_price))"""
+
+DAILY_ARRIVALS_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
+SELECT CAST(received_at AS DATE) AS arrival_date, count(*) AS rows,
+       count(*) FILTER (trd_dt < CAST(received_at AS DATE) - INTERVAL 1 DAY) AS late,
+       count(*) FILTER (trd_dt IS NULL) AS undated
+FROM clean_price GROUP BY 1"""

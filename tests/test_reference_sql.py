@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketmart.plans import dimensions, reports, staging
+from marketmart.plans import dimensions, reports, staging, streams
 from marketmart.plans import reference_sql as S
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
@@ -59,6 +59,7 @@ CASES = [
     ("merge_dim_instrument_literal", dimensions.merge_dim_instrument_literal, S.MERGE_DIM_INSTRUMENT_LITERAL_SQL),
     ("merge_dim_instrument_history", dimensions.merge_dim_instrument_history, S.MERGE_DIM_INSTRUMENT_HISTORY_SQL),
     ("distinct_row_counts", reports.distinct_row_counts, S.DISTINCT_ROW_COUNTS_SQL),
+    ("stream_daily_arrivals", streams.stream_daily_arrivals, S.DAILY_ARRIVALS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
