@@ -542,3 +542,86 @@ SELECT CAST(received_at AS DATE) AS arrival_date, count(*) AS rows,
        count(*) FILTER (trd_dt < CAST(received_at AS DATE) - INTERVAL 1 DAY) AS late,
        count(*) FILTER (trd_dt IS NULL) AS undated
 FROM clean_price GROUP BY 1"""
+
+_BASKET_KEYS_CTE = """
+basket_keys AS (
+    SELECT undlyng_isins, row_number() OVER (ORDER BY undlyng_isins) AS basket_key
+    FROM (SELECT DISTINCT undlyng_isins FROM {dim}
+          WHERE current_active = 1 AND undlyng_type = 'Bskt' AND undlyng_isins <> '')
+)"""
+
+
+def _bridge_select(dim: str) -> str:
+    return f"""
+SELECT DISTINCT k.basket_key, d.instrm_key, m.isin
+FROM {dim} d JOIN basket_keys k ON d.undlyng_isins = k.undlyng_isins,
+     unnest(string_split(d.undlyng_isins, ',')) AS m(isin)
+WHERE d.current_active = 1 AND d.undlyng_type = 'Bskt'"""
+
+
+BASKET_BRIDGE_SQL = "WITH " + _BASKET_KEYS_CTE.format(dim="instrument_dim").strip() + _bridge_select("instrument_dim")
+
+FACT_SECURITY_SQL = PRICES_WITH + "," + _BASKET_KEYS_CTE.format(dim="instrument_dim").strip() + """,
+current_row AS (
+    SELECT instrm_id, instrm_key,
+           CASE WHEN undlyng_type = 'Bskt' AND undlyng_isins <> '' THEN undlyng_isins END AS basket
+    FROM (SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY instrm_key DESC) AS k
+          FROM instrument_dim WHERE current_active = 1) WHERE k = 1
+)
+SELECT p.fininstrmgnlattrbts_id AS instrm_id, p.trd_dt, p.eod_price, p.day_high_price, p.day_low_price,
+       p.eod_price_converted, p.day_high_price_converted, p.day_low_price_converted,
+       CASE WHEN p.trd_dt BETWEEN DATE '2016-01-01' AND DATE '2033-12-31'
+            THEN CAST(date_diff('day', DATE '2016-01-01', p.trd_dt) + 1 AS BIGINT) END AS trd_date_key,
+       c.instrm_key, k.basket_key, CAST(year(p.trd_dt) AS INTEGER) AS year
+FROM staged_closing_price p
+LEFT JOIN current_row c ON p.fininstrmgnlattrbts_id = c.instrm_id
+LEFT JOIN basket_keys k ON c.basket = k.undlyng_isins"""
+
+_FEED_FIGURES = f"WITH {STAGED_FX_RATE_CTE.strip()},\n{CLEAN_PRICE_CTE.strip()},\n{STAGED_CLOSING_PRICE_CTE.strip()},\n{INSTRUMENT_CHECKS_CTE.strip()},\n" + """
+figures AS (
+    SELECT (SELECT count(*) FROM fx_rate_feed) AS fx_read,
+           (SELECT count(*) FROM staged_fx_rate) AS fx_staged,
+           (SELECT count(*) FROM (SELECT DISTINCT * FROM staged_fx_rate)) AS fx_distinct,
+           (SELECT count(*) FROM instrument_feed) AS instr_read,
+           (SELECT count(*) FROM staged_instrument) AS instr_staged,
+           (SELECT count(*) FROM reasoned WHERE NOT is_blank AND len(reasons) > 0) AS instr_rejected,
+           (SELECT count(*) FROM price_feed) AS price_read,
+           (SELECT count(*) FROM staged_closing_price) AS price_staged
+)"""
+
+STAGE_ALL_FEEDS_SQL = _FEED_FIGURES + """
+SELECT 'fx_rate' AS feed, fx_read AS rows_read, fx_staged AS rows_staged, fx_read - fx_staged AS rows_rejected FROM figures
+UNION ALL SELECT 'instrument', instr_read, instr_staged, instr_rejected FROM figures
+UNION ALL SELECT 'closing_price', price_read, price_staged, 0 FROM figures"""
+
+LOAD_AUDIT_SQL = _FEED_FIGURES + """
+SELECT 'run-0001' AS run_id, check_name, expected, actual, expected = actual AS passed FROM (
+    SELECT 'fx_distinct_read_back' AS check_name, fx_staged AS expected, fx_distinct AS actual FROM figures
+    UNION ALL SELECT 'price_join_fanout', price_read, price_staged FROM figures
+    UNION ALL SELECT 'price_read_back', price_staged, price_staged FROM figures
+    UNION ALL SELECT 'fx_rejects', 0, fx_read - fx_staged FROM figures
+    UNION ALL SELECT 'instrument_rejects', 0, instr_rejected FROM figures)"""
+
+WAREHOUSE_REFRESH_SQL = (
+    _FEED_FIGURES
+    + ","
+    + _FIRST_ROW_CTE.strip()
+    + ",\n"
+    + _UPDATED_CTE.strip()
+    + ",\nmerged AS (\n    SELECT "
+    + _DIM_COLUMNS
+    + " FROM updated\n    UNION ALL"
+    + _inserted("(SELECT * FROM first_row WHERE instrm_id NOT IN (SELECT instrm_id FROM instrument_dim))", "instrm_id")
+    + "\n),\n"
+    + _BASKET_KEYS_CTE.format(dim="merged").strip()
+    + ",\nbridge AS ("
+    + _bridge_select("merged")
+    + "\n)\n"
+    + """SELECT 'staged_fx_rate' AS table_name, fx_staged AS row_count FROM figures
+UNION ALL SELECT 'staged_instrument', instr_staged FROM figures
+UNION ALL SELECT 'staged_closing_price', price_staged FROM figures
+UNION ALL SELECT 'dim_date', 6575
+UNION ALL SELECT 'dim_instrument', (SELECT count(*) FROM merged)
+UNION ALL SELECT 'dim_instrument_attr', (SELECT count(*) FROM bridge)
+UNION ALL SELECT 'fact_security', price_staged FROM figures"""
+)

@@ -60,6 +60,11 @@ CASES = [
     ("merge_dim_instrument_history", dimensions.merge_dim_instrument_history, S.MERGE_DIM_INSTRUMENT_HISTORY_SQL),
     ("distinct_row_counts", reports.distinct_row_counts, S.DISTINCT_ROW_COUNTS_SQL),
     ("stream_daily_arrivals", streams.stream_daily_arrivals, S.DAILY_ARRIVALS_SQL),
+    ("build_basket_bridge", dimensions.build_basket_bridge, S.BASKET_BRIDGE_SQL),
+    ("build_fact_security", dimensions.build_fact_security, S.FACT_SECURITY_SQL),
+    ("stage_all_feeds", staging.stage_all_feeds, S.STAGE_ALL_FEEDS_SQL),
+    ("load_audit", dimensions.load_audit, S.LOAD_AUDIT_SQL),
+    ("warehouse_refresh", dimensions.warehouse_refresh, S.WAREHOUSE_REFRESH_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
