@@ -625,3 +625,17 @@ UNION ALL SELECT 'dim_instrument', (SELECT count(*) FROM merged)
 UNION ALL SELECT 'dim_instrument_attr', (SELECT count(*) FROM bridge)
 UNION ALL SELECT 'fact_security', price_staged FROM figures"""
 )
+
+# DuckDB's JSON parser also accepts NaN and Infinity literals, which RFC 8259 (and the job) reject; the
+# statement is exact on feeds without such literals.
+JSON_VALIDITY_SQL = """
+SELECT line_id, coalesce(json_valid(json_line), false) AS is_json,
+       coalesce(json_valid(json_line) AND json_type(CASE WHEN json_valid(json_line) THEN json_line END) = 'OBJECT',
+                false) AS is_object
+FROM instrument_feed"""
+
+# The job keeps the highest of conflicting quotes for a (date, pair).
+DIM_RATE_SQL = RATES_WITH + """
+SELECT row_number() OVER (ORDER BY fx_date, from_ccy, to_ccy) AS rate_key, fx_date, from_ccy, to_ccy,
+       max(fx_rate) AS fx_rate, count(*) AS quotes
+FROM staged_fx_rate GROUP BY fx_date, from_ccy, to_ccy"""

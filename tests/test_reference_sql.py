@@ -65,6 +65,8 @@ CASES = [
     ("stage_all_feeds", staging.stage_all_feeds, S.STAGE_ALL_FEEDS_SQL),
     ("load_audit", dimensions.load_audit, S.LOAD_AUDIT_SQL),
     ("warehouse_refresh", dimensions.warehouse_refresh, S.WAREHOUSE_REFRESH_SQL),
+    ("json_validity_audit", reports.json_validity_audit, S.JSON_VALIDITY_SQL),
+    ("build_dim_rate", dimensions.build_dim_rate, S.DIM_RATE_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
