@@ -5,7 +5,7 @@ import os
 import pytest
 
 from marketmart.plans import dimensions, reports, staging, streams
-from marketmart.plans import reference_sql as S
+from marketmart.plans import sql_statements as S
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -74,7 +74,7 @@ DATASETS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, dataset, name, job, sql):
+def test_matches_sql_statements(spark, dataset, name, job, sql):
     base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     got = rows_of_spark(job(spark, base))
     want = rows_of_duck(duck(base), sql)
