@@ -639,3 +639,73 @@ DIM_RATE_SQL = RATES_WITH + """
 SELECT row_number() OVER (ORDER BY fx_date, from_ccy, to_ccy) AS rate_key, fx_date, from_ccy, to_ccy,
        max(fx_rate) AS fx_rate, count(*) AS quotes
 FROM staged_fx_rate GROUP BY fx_date, from_ccy, to_ccy"""
+
+
+def _replayed_columns() -> str:
+    cols = []
+    for c in _DIM_COLUMNS.split(", "):
+        if c == "instrm_fullnm":
+            cols.append("CASE WHEN p.instrm_id IS NOT NULL THEN p.last_full ELSE b.instrm_fullnm END AS instrm_fullnm")
+        elif c == "instrm_shrtnm":
+            cols.append("CASE WHEN p.instrm_id IS NOT NULL THEN p.last_shrt ELSE b.instrm_shrtnm END AS instrm_shrtnm")
+        elif c == "last_modified_date":
+            cols.append(
+                "CASE WHEN p.changed IS NOT NULL THEN CAST(p.changed AS TIMESTAMP) + INTERVAL 18 HOUR "
+                "WHEN p.instrm_id IS NOT NULL AND (p.first_full IS DISTINCT FROM b.instrm_fullnm "
+                "OR p.first_shrt IS DISTINCT FROM b.instrm_shrtnm) "
+                "THEN CAST(p.first_day AS TIMESTAMP) + INTERVAL 18 HOUR ELSE b.last_modified_date END AS last_modified_date"
+            )
+        else:
+            cols.append(f"b.{c}")
+    return ",\n       ".join(cols)
+
+
+# Each delivery day's batch through the default merge, in date order (as_of = the day, now = the day
+# at 18:00): new ids enter from their first day; names follow the last qualifying day, and the stamp the
+# last day whose names differed from those before it.
+REPLAY_INSTRUMENT_BATCHES_SQL = INSTRUMENTS_WITH + f""",
+first_by_day AS (
+    SELECT * FROM (
+        SELECT s.*, f.feed_date,
+               row_number() OVER (PARTITION BY s.instrm_id, f.feed_date ORDER BY s.undlyng_isins DESC, s.line_id) AS n
+        FROM staged_instrument s JOIN instrument_feed f USING (line_id)) WHERE n = 1
+),
+inserted AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY instrm_id ORDER BY feed_date) AS k
+        FROM first_by_day WHERE instrm_id NOT IN (SELECT instrm_id FROM instrument_dim)) WHERE k = 1
+),
+keyed AS (
+    SELECT *, (SELECT max(instrm_key) FROM instrument_dim)
+              + row_number() OVER (ORDER BY feed_date, instrm_id) AS new_key
+    FROM inserted
+),
+base AS (
+    SELECT {_DIM_COLUMNS} FROM instrument_dim
+    UNION ALL
+    SELECT new_key AS instrm_key, {_STAGED_COLUMNS_LIST},
+           CASE WHEN undlyng_isins = '' THEN []::VARCHAR[] ELSE string_split(undlyng_isins, ',') END AS basket_array,
+           CAST(feed_date AS TIMESTAMP) + INTERVAL 18 HOUR AS created_date,
+           CAST(feed_date AS TIMESTAMP) + INTERVAL 18 HOUR AS last_modified_date, 1 AS current_active
+    FROM keyed
+),
+relevant AS (
+    SELECT q.instrm_id, q.feed_date, q.instrm_fullnm, q.instrm_shrtnm
+    FROM first_by_day q LEFT JOIN keyed k ON q.instrm_id = k.instrm_id
+    WHERE q.trad_termntndt > CAST(q.feed_date AS TIMESTAMP) AND (k.instrm_id IS NULL OR q.feed_date > k.feed_date)
+),
+sequenced AS (
+    SELECT *, lag(instrm_fullnm) OVER w AS prev_full, lag(instrm_shrtnm) OVER w AS prev_shrt,
+           row_number() OVER w AS r
+    FROM relevant WINDOW w AS (PARTITION BY instrm_id ORDER BY feed_date)
+),
+per_id AS (
+    SELECT instrm_id, min(feed_date) AS first_day,
+           arg_min(instrm_fullnm, feed_date) AS first_full, arg_min(instrm_shrtnm, feed_date) AS first_shrt,
+           arg_max(instrm_fullnm, feed_date) AS last_full, arg_max(instrm_shrtnm, feed_date) AS last_shrt,
+           max(CASE WHEN r > 1 AND (instrm_fullnm IS DISTINCT FROM prev_full OR instrm_shrtnm IS DISTINCT FROM prev_shrt)
+                    THEN feed_date END) AS changed
+    FROM sequenced GROUP BY instrm_id
+)
+SELECT {_replayed_columns()}
+FROM base b LEFT JOIN per_id p ON b.instrm_id = p.instrm_id"""

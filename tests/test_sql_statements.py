@@ -67,6 +67,7 @@ CASES = [
     ("warehouse_refresh", dimensions.warehouse_refresh, S.WAREHOUSE_REFRESH_SQL),
     ("json_validity_audit", reports.json_validity_audit, S.JSON_VALIDITY_SQL),
     ("build_dim_rate", dimensions.build_dim_rate, S.DIM_RATE_SQL),
+    ("replay_instrument_batches", dimensions.replay_instrument_batches, S.REPLAY_INSTRUMENT_BATCHES_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
