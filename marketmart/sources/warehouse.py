@@ -65,9 +65,13 @@ class CheckFailed(RuntimeError):
 
 
 class Warehouse:
+    """Versioned tables under ``root``. One writer per table is assumed: an instance remembers the commit
+    logs it has read until it appends to them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -91,12 +95,16 @@ class Warehouse:
     def _append_log(self, table: str, rows: list[tuple]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         data = [r + (now,) for r in rows]
+        self._logs.pop(table, None)
         self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_path(table)
         )
+        self._logs.pop(table, None)
 
     def commits(self, table: str) -> list:
         """All commit rows of a table, oldest first (one row per write or replaced partition)."""
+        if table in self._logs:
+            return self._logs[table]
         try:
             log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(table))
             rows = log.collect()
@@ -104,7 +112,8 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return []
             raise
-        return sorted(rows, key=lambda r: (r.version, r.part or ""))
+        self._logs[table] = sorted(rows, key=lambda r: (r.version, r.part or ""))
+        return self._logs[table]
 
     def exists(self, table: str) -> bool:
         return any(r.kind == "full" for r in self.commits(table))

@@ -154,3 +154,17 @@ def test_stage_all_and_audit_and_refresh(spark, base):
     assert refreshed["staged_closing_price"] == refreshed["fact_security"] == summary["closing_price"].rows_staged
     assert refreshed["dim_date"] == 6575
     assert refreshed["staged_fx_rate"] == summary["fx_rate"].rows_staged
+
+
+def test_failed_check_publishes_nothing_after_it(spark, base, scratch):
+    from marketmart.sources.warehouse import CheckFailed, Warehouse
+
+    wh = Warehouse(spark, scratch + "/wh")
+    with pytest.raises(CheckFailed):
+        staging.run_stage_all_feeds(spark, base, wh, fx_control_total=1)
+    assert not wh.exists("staged_fx_rate")
+    assert not wh.exists("staged_instrument") and not wh.exists("staged_closing_price")
+    results = staging.run_stage_all_feeds(spark, base, wh)
+    assert wh.read("staged_fx_rate").count() == results[0].rows_staged
+    again = staging.run_stage_all_feeds(spark, base, wh)
+    assert wh.read("staged_closing_price").count() == again[2].rows_staged == results[2].rows_staged
