@@ -75,12 +75,22 @@ def prices_with_match(feed: DataFrame, rates: DataFrame) -> DataFrame:
 # ---- reports over staged prices -----------------------------------------------------------------
 
 
+def exact_mean(column: str, scale: int = 8) -> Column:
+    """Mean of the non-NULL decimals, rounded half up to ``scale`` decimals (NULL when there are none).
+
+    The quotient of the decimal sum and the count is exact to 22 decimals before the half-up rounding;
+    ``avg`` on decimals was seen to round a tie (x.xxxxxxxx5) down.
+    """
+    quotient = F.try_divide(F.sum(column), F.count(column))
+    return F.round(quotient, scale).cast(f"decimal({6 + scale},{scale})")
+
+
 def yearly_stats(staged: DataFrame, min_avg: float = 10) -> DataFrame:
     """Per year and instrument: mean, min and max close, and the sum of GBP closes; newest year first."""
     return (
         staged.groupBy(F.year("trd_dt").alias("year"), "fininstrmgnlattrbts_id")
         .agg(
-            F.avg("eod_price").cast("decimal(14,8)").alias("avg_eod_price"),
+            exact_mean("eod_price").alias("avg_eod_price"),
             F.sum("eod_price_converted").cast("decimal(20,4)").alias("sum_eod_price_converted"),
             F.min("eod_price").alias("min_eod_price"),
             F.max("eod_price").alias("max_eod_price"),

@@ -238,7 +238,7 @@ def monthly_close_by_instrument(spark: SparkSession, base_dir: str) -> DataFrame
     return joined.groupBy("year", "month_number", "fininstrmgnlattrbts_id").agg(
         F.count(F.lit(1)).alias("price_rows"),
         F.count("eod_price_converted").alias("priced_rows"),
-        F.avg("eod_price_converted").cast("decimal(14,8)").alias("avg_close_gbp"),
+        price_ops.exact_mean("eod_price_converted").alias("avg_close_gbp"),
     )
 
 

@@ -128,3 +128,10 @@ def test_cleaning_audit_counts(spark):
 def test_price_plan_stays_in_the_jvm(spark):
     plan = staged(spark).select(F.sum("eod_price_converted"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_mean_ties_round_half_up(spark):
+    # 320 made-up closes summing to 11111.0742: the mean 34.722106875 is a tie at eight decimals.
+    values = [Decimal("34.7221")] * 319 + [Decimal("11111.0742") - Decimal("34.7221") * 319]
+    df = spark.createDataFrame([(v,) for v in values], "eod_price decimal(10,4)")
+    assert df.agg(price_ops.exact_mean("eod_price")).first()[0] == Decimal("34.72210688")
