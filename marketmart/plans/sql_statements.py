@@ -235,7 +235,7 @@ shrt_nm AS (
     SELECT instrm_id, arg_max(instrm_shrtnm, (applied_at, patch_id)) AS v
     FROM instrument_patch WHERE instrm_shrtnm IS NOT NULL GROUP BY 1),
 active AS (
-    SELECT instrm_id, max_by(current_active, (applied_at, patch_id)) AS v
+    SELECT instrm_id, arg_max_null(current_active, (applied_at, patch_id)) AS v
     FROM instrument_patch WHERE current_active_set = 1 GROUP BY 1)
 SELECT d.instrm_key, d.instrm_id,
        CASE WHEN f.instrm_id IS NOT NULL THEN f.v ELSE d.instrm_fullnm END AS instrm_fullnm,
