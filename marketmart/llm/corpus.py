@@ -36,13 +36,8 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def toxicity_grade() -> Column:
-    """0 for clean texts, 1 for toxic ones, 2 for toxic ones that are poor text besides."""
-    return F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, 2 - F.coalesce("quality", F.lit(1)))
-
-
 def toxicity_model(spark: SparkSession, docs: DataFrame, base_dir: str) -> toxicity.SeverityModel:
-    return toxicity.fit_severity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), toxicity_grade())
+    return toxicity.fit_severity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"), F.col("toxic"))
 
 
 def text_severity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,23 +51,33 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A word is a run of letters and digits; punctuation and white space only separate. A word's hash is
     the same wherever it stands, so hashes of different tables can be compared.
     """
+    hashes, owner = stem_hashes(texts, ())
+    return hashes[0], owner
+
+
+def stem_hashes(texts: pa.Array, stems: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """:func:`word_hashes`, and for each number in ``stems`` a list of hashes of as many first bytes of the words."""
     data, offsets = utf8(pc.utf8_lower(texts))
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     in_word = _WORD_BYTE[data]
-    first = in_word.copy()
-    first[1:] &= ~in_word[:-1]
-    borders = offsets[:-1][offsets[:-1] < len(data)]
-    first[borders] = in_word[borders]
-    starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    values = np.where(in_word, _BYTE_VALUES[data], np.uint64(0)) * _powers(_MULTIPLIER, len(data))
-    hashes = np.add.reduceat(values, starts) * _powers(_INVERSE, len(data))[starts]
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
-    return hashes, np.searchsorted(offsets, starts, side="right") - 1
+    # Words also begin and end at the borders of texts.
+    border = np.zeros(len(data) + 1, bool)
+    border[offsets] = True
+    first = in_word & border[:-1]
+    first[1:] |= in_word[1:] & ~in_word[:-1]
+    last = in_word & border[1:]
+    last[:-1] |= in_word[:-1] & ~in_word[1:]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_MULTIPLIER, len(data)), out=sums[1:])
+    scale, out = _powers(_INVERSE, len(data))[starts], []
+    for n in (0, *stems):
+        until = np.minimum(starts + n, ends) if n else ends
+        hashes = (sums[until] - sums[starts]) * scale + np.uint64(n)
+        hashes ^= hashes >> np.uint64(31)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(29)
+        out.append(hashes)
+    return out, np.searchsorted(offsets, starts, side="right") - 1
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:

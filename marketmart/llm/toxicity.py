@@ -1,9 +1,10 @@
-"""Severity of toxic texts by cumulative-link ordinal regression over the words they contain.
+"""Severity of toxic texts by cumulative-link ordinal regression over the words they contain, whole and by their first letters.
 
 The grades 0, 1, ..., K are ordered. One weight per word is shared by all thresholds: the chance that a text is graded
 above ``k`` is ``sigmoid(sum of its words' weights - threshold k)``, and the expected severity is the sum of these
-chances. Words count once per text, so a long text is not worse for its length. An L1 penalty leaves weights only
-on words that tell grades apart; words are kept as 64-bit hashes.
+chances. Words count once per text, so a long text is not worse for its length. Only words that go with higher or lower
+grades far more often than by chance get a weight; words are kept as 64-bit hashes. The first 4, 5 and 6 bytes of a word
+count as words of their own, which catches stems under any ending.
 
 The model is fitted on a bounded sample of graded texts. Scoring runs over every text where it is read.
 """
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmart.llm.texts import bounded_sample, slices, word_hashes
+from marketmart.llm.texts import bounded_sample, slices, stem_hashes
 
 SAMPLE_TEXTS = 8_000
-MIN_TEXTS = 3
-PENALTY = 2e-4
-STEPS = 600
+STEMS = (4, 5, 6)
+MIN_TEXTS = 4
+MIN_DEVIATION = 5.0
+RIDGE = 1e-4
+STEPS = 500
 
 
 class SeverityModel(NamedTuple):
@@ -38,52 +41,76 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def distinct_words(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, word) for each different word of each text; only those in the ascending list ``among``, as places in it."""
-    words, owner = word_hashes(texts)
-    if among is not None:
-        at = np.minimum(np.searchsorted(among, words), max(len(among) - 1, 0))
-        known = among[at] == words if len(among) else np.zeros(len(words), bool)
-        pairs = np.unique(owner[known] * max(len(among), 1) + at[known])
-        return pairs // max(len(among), 1), pairs % max(len(among), 1)
-    order = np.lexsort((words, owner))
-    words, owner = words[order], owner[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], words[new]
-
-
-def fit(owner: np.ndarray, words: np.ndarray, grades: np.ndarray, penalty: float = PENALTY, min_texts: int = MIN_TEXTS) -> SeverityModel:
+    """(text number, hash) for each different word and word beginning of each text, or only for those in the ascending list
+    ``among``, given as places in it."""
+    hashes, owner = stem_hashes(texts, STEMS)
+    if among is None:
+        hashes, owner = np.concatenate(hashes), np.tile(owner, len(hashes))
+        order = np.lexsort((hashes, owner))
+        hashes, owner = hashes[order], owner[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+        return owner[new], hashes[new]
+    listed = np.zeros(1 << 16, bool)
+    listed[among >> np.uint64(48)] = True
+    found = [np.zeros(0, np.int64)]
+    for part in hashes:
+        maybe = np.flatnonzero(listed[part >> np.uint64(48)])
+        place = np.minimum(np.searchsorted(among, part[maybe]), len(among) - 1)
+        known = among[place] == part[maybe] if len(among) else np.zeros(0, bool)
+        found.append(owner[maybe[known]] * len(among) + place[known])
+    pairs = np.unique(np.concatenate(found))
+    return pairs // max(len(among), 1), pairs % max(len(among), 1)
+
+
+def telling_words(
+    owner: np.ndarray, words: np.ndarray, grades: np.ndarray, min_deviation: float = MIN_DEVIATION, min_texts: int = MIN_TEXTS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose word is telling, as (text number, place in the list of telling words); the list; and the grades in
+    excess of chance that its words go with."""
+    known, place, texts = np.unique(words, return_inverse=True, return_counts=True)
+    excess = np.bincount(place, (grades - grades.mean())[owner], len(known))
+    telling = (texts >= min_texts) & (np.abs(excess) >= min_deviation * np.sqrt(texts * grades.var()))
+    kept = telling[place]
+    return owner[kept], (np.cumsum(telling) - 1)[place[kept]], known[telling], excess[telling]
+
+
+def split_top_grade(owner: np.ndarray, words: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """Grades with one more step at the top: for the texts of the highest grade that hold more telling words than half of them."""
+    top = grades.max(initial=0)
+    owner, place, _, excess = telling_words(owner, words, grades)
+    held = np.bincount(owner[excess[place] > 0], minlength=len(grades))
+    highest = grades == top
+    return grades + (highest & (held > np.median(held[highest]))) if top else grades
+
+
+def fit(owner: np.ndarray, words: np.ndarray, grades: np.ndarray, min_deviation: float = MIN_DEVIATION, min_texts: int = MIN_TEXTS) -> SeverityModel:
     """Fit the model to texts given as (text number, word) pairs and a grade for each text.
 
-    Words of fewer than ``min_texts`` texts are left out. If the grades are all the same, no text scores above 0.
+    A word gets a weight if at least ``min_texts`` texts have it and the sum of their grades lies ``min_deviation`` standard
+    deviations or more from what as many texts picked at random would have. If the grades are all the same, no text scores
+    above 0.
     """
     top = int(grades.max(initial=0))
     if len(np.unique(grades)) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(max(top, 1), 40.0))
-    known, place, texts = np.unique(words, return_inverse=True, return_counts=True)
-    often = texts >= min_texts
-    column = np.cumsum(often) - 1
-    kept = often[place]
-    owner, place, known = owner[kept], column[place[kept]], known[often]
+    owner, place, known, _ = telling_words(owner, words, grades, min_deviation, min_texts)
     above = (grades[:, None] > np.arange(top)).astype(float)
     share = np.clip(above.mean(axis=0), 1e-6, 1 - 1e-6)
     weights, thresholds = np.zeros(len(known)), np.log(1 / share - 1)
 
-    # Adam for the scale of each weight, then a soft threshold for the L1 penalty.
     mean, spread = np.zeros(len(known) + top), np.zeros(len(known) + top)
-    for step in range(1, STEPS + 1):
+    for step in range(1, STEPS + 1):  # Adam
         score = np.bincount(owner, weights[place], len(grades))
         error = _sigmoid(score[:, None] - thresholds) - above
-        slope = np.concatenate([np.bincount(place, error.sum(axis=1)[owner], len(known)), -error.sum(axis=0)]) / len(grades)
+        slope = np.bincount(place, error.sum(axis=1)[owner], len(known)) / len(grades) + RIDGE * weights
+        slope = np.concatenate([slope, -error.mean(axis=0)])
         mean += 0.1 * (slope - mean)
         spread += 0.01 * (slope**2 - spread)
-        rate = 0.1 * (1 - step / (STEPS + 1)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-5)
-        change = rate * mean / (1 - 0.9**step)
+        change = 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
         weights -= change[: len(known)]
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - rate[: len(known)] * penalty, 0)
         thresholds = np.sort(thresholds - change[len(known) :])
-    used = np.abs(weights) > 1e-3
-    return SeverityModel(known[used], weights[used], thresholds)
+    return SeverityModel(known, weights, thresholds)
 
 
 def fit_severity(
@@ -92,7 +119,8 @@ def fit_severity(
     """Fit the model to at most ``sample_texts`` texts of ``docs`` whose ids have a ``grade`` (an integer from 0) in ``grades``.
 
     The sample is chosen by a hash of the id. Rows with a null id or grade are not used; of several grades for
-    one id the highest counts, and a null text has no words.
+    one id the highest counts, and a null text has no words. If the grades only tell clean (0) from toxic (1), toxic texts with
+    more telling words than half of them get grade 2.
     """
     graded = grades.select(F.col(id_col).alias("id"), grade.cast("int").alias("grade")).dropna()
     sample = bounded_sample(graded.groupBy("id").agg(F.max("grade").alias("grade")), "id", sample_texts)
@@ -110,7 +138,9 @@ def fit_severity(
     rows = texts.select("grade", words_of("text").alias("words")).limit(sample_texts).collect()
     words = [np.frombuffer(r["words"], np.uint64) for r in rows]
     owner = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-    return fit(owner, np.concatenate([np.zeros(0, np.uint64), *words]), np.array([r["grade"] for r in rows], dtype=np.int64))
+    words = np.concatenate([np.zeros(0, np.uint64), *words])
+    found = np.array([r["grade"] for r in rows], dtype=np.int64)
+    return fit(owner, words, split_top_grade(owner, words, found) if found.max(initial=0) == 1 else found)
 
 
 def severity(texts: Column, model: SeverityModel) -> Column:
