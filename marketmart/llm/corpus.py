@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import decontamination, language, simhash, token_files, toxicity, word_bpe
+from marketmart.llm import byte_model, decontamination, language, simhash, token_files, toxicity, word_bpe
 from marketmart.llm.storage import new_folder
 from marketmart.llm.url_rules import UrlRule, judge_urls
 
@@ -93,3 +93,9 @@ def token_stream(spark: SparkSession, base_dir: str, tokenizer_dir: str | None =
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per page, its host and path, the URL rule that decides, and the verdict."""
     return judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"), URL_RULES)
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its log10 probability by a byte model and by word frequency. Documents of fold 2 of 7 are held out from learning."""
+    scored = byte_model.score_texts(documents(spark, base_dir), fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -17,6 +17,8 @@ _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 # Letters, digits and every byte of a multi-byte character belong to words; other ASCII separates them.
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_NOT_BLANK = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
+_ASCII_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +57,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[0], owner
 
 
+def run_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_hashes` for runs without ASCII white space, with only A-Z read as a-z."""
+    data, offsets = utf8(texts)
+    hashes, owner = _hash_runs(_ASCII_LOWER[data], offsets, _NOT_BLANK[data], ())
+    return hashes[0], owner
+
+
 def stem_hashes(texts: pa.Array, stems: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
     """:func:`word_hashes`, and for each number in ``stems`` a list of hashes of as many first bytes of the words."""
     data, offsets = utf8(pc.utf8_lower(texts))
-    in_word = _WORD_BYTE[data]
+    return _hash_runs(data, offsets, _WORD_BYTE[data], stems)
+
+
+def _hash_runs(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, stems: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
     # Words also begin and end at the borders of texts.
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
