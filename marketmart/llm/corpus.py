@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import byte_model, decontamination, language, simhash, token_files, toxicity, word_bpe
+from marketmart.llm import byte_model, decontamination, language, licenses, merkle, simhash, token_files, toxicity, word_bpe
 from marketmart.llm.storage import new_folder
 from marketmart.llm.url_rules import UrlRule, judge_urls
 
@@ -99,3 +99,32 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its log10 probability by a byte model and by word frequency. Documents of fold 2 of 7 are held out from learning."""
     scored = byte_model.score_texts(documents(spark, base_dir), fold("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence notices in documents, with the licence that each is most like."""
+    return licenses.scan_licenses(documents(spark, base_dir))
+
+
+def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the fingerprints of its text and of an edited text, and how alike fingerprints are.
+
+    In the edited text, the last half of the characters gives way to as many from the start of the next document by id.
+    ``near_edited`` compares the document with its edited text, ``near_next`` with the next document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    marked = documents(spark, base_dir).select("doc_id", text.alias("text")).withColumn("fingerprint", merkle.fingerprint(F.col("text")))
+    marked = marked.select("doc_id", F.struct("text", "fingerprint").alias("own"))
+    pairs = merkle.with_next(marked, "doc_id", "own", "next").withColumn("n_chars", F.length("own.text").cast("bigint"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.substring("own.text", 1, F.col("n_chars").cast("int") - half), F.substring("next.text", 1, half))
+    edited = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", merkle.fingerprint(F.col("edited")))
+    return edited.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "own.fingerprint",
+        "edited_fingerprint",
+        merkle.likeness(F.col("own.fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        merkle.likeness(F.col("own.fingerprint"), F.col("next.fingerprint")).alias("near_next"),
+    )
