@@ -19,5 +19,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     that made it."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

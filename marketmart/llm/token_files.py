@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,62 +28,58 @@ from tokenizers import Tokenizer
 
 from marketmart.llm.storage import stored
 from marketmart.llm.texts import slices
+from marketmart.llm.word_bpe import byte_letters
 
 WORDS_KEPT = 400_000
-# One blank between two characters that are not white space always starts a new piece of a byte-level split.
-_LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
-_OTHER_BLANK = re.compile(r"^\s|\s$|\s\s")
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])")
+# A white space character beside another one, or at either end: such texts are left to the library as a whole.
+_WIDE_BLANK = re.compile(r"^\s|\s$|\s\s")
+_PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])?")
 
 
 class ByteEncoder:
-    """The tokenizers library with a memory of words: it sees each word once, not at every place."""
+    """The tokenizers library with a memory of words: it sees each word once, not at every place.
+
+    A single blank or line end between other characters always starts a new piece of text in byte-level tokenizers. So texts
+    are cut there, and the pieces' ids are joined. A blank belongs to the word after it; a line end stands alone.
+    """
 
     def __init__(self, spec: str, words_kept: int = WORDS_KEPT):
         self.library = Tokenizer.from_str(spec)
         self.words_kept = words_kept
-        names = [self.library.id_to_token(i) or "" for i in range(self.library.get_vocab_size())]
-        self._opens = np.array([n.startswith("Ġ") for n in names])
+        self.type_code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
         self._known: dict[str, bytes] = {}
-        self._first: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words, each with a blank before it, in one text and cut the ids at the blanks."""
-        split = {w: _PLAIN.fullmatch(w) for w in words}
-        marks = {m[2]: self._ids(m[2]).tobytes() for m in split.values() if m}
-        whole = [w for w, m in split.items() if not m and " " not in w]
-        bare = list({m[1] for m in split.values() if m}.union(whole) - self._known.keys())
-        ids = self._ids("".join(" " + w for w in bare))
-        borders = np.append(np.flatnonzero(self._opens[ids]), len(ids)) * 4
-        if len(borders) != len(bare) + 1:
-            raise ValueError("the tokenizer doesn't start a token at every blank; it isn't byte-level")
-        raw, at = ids.tobytes(), borders.tolist()
-        self._known.update({w: raw[a:b] for w, a, b in zip(bare, at, at[1:])})
-        for w, m in split.items():
-            if m:
-                self._known[w] = self._known[m[1]] + marks[m[2]]
-            elif " " in w:
-                self._known[w] = self._ids(" " + w).tobytes()
+        self._letters = str.maketrans(dict(enumerate(byte_letters())))
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array(self.type_code, ids).tobytes()
+
+    def whole(self, text: str) -> bytes:
+        """The ids of a text as the library gives them."""
+        return self._bytes(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a piece: a word with the line end before it, or else with a blank."""
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return self.whole(word if word[:1] == "\n" else " " + word)
+        line_end, letters, mark = plain.groups()
+        parts = [line_end, letters, mark] if line_end else [" " + letters, mark]
+        written = [p.encode().decode("latin-1").translate(self._letters) for p in parts if p]
+        return self._bytes([t.id for part in written for t in self.library.model.tokenize(part)])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit little-endian integers."""
+        """The ids of each text as 16-bit integers, or 32-bit ones if the vocabulary needs it."""
         if len(self._known) > self.words_kept:
             self._known.clear()
-            self._first.clear()
-        cut = [_LONE_BLANK.split(t) if _OTHER_BLANK.search(t) else t.split(" ") for t in texts]
-        new: set[str] = set()
-        for words in cut:
-            new.update(words[1:])
-        self._learn(new - self._known.keys())
-        out = []
-        for words in cut:
-            first = self._first.get(words[0])
-            if first is None:
-                first = self._first[words[0]] = self._ids(words[0]).tobytes()
-            out.append(first + b"".join(map(self._known.__getitem__, words[1:])))
+        known, out = self._known, []
+        for text in texts:
+            if _WIDE_BLANK.search(text) or not text:
+                out.append(self.whole(text))
+                continue
+            first, *words = text.replace("\n", " \n").split(" ")
+            for word in set(words).difference(known):
+                known[word] = self._encode_word(word)
+            out.append(self.whole(first) + b"".join(map(known.__getitem__, words)))
         return out
 
 
@@ -97,12 +94,10 @@ def encode(texts: Column, spec: str, end_id: int | None = None) -> Column:
     @F.arrow_udf("binary")
     def ids_of(column: pa.Array) -> pa.Array:
         encoder = _encoder(spec)
-        end = b"" if end_id is None else np.uint32(end_id).tobytes()
-        kind = _id_type(encoder.library.get_vocab_size())
+        end = b"" if end_id is None else array(encoder.type_code, [end_id]).tobytes()
         out: list[bytes] = []
         for part in slices(column):
-            encoded = encoder.encode_batch([t or "" for t in part.to_pylist()])
-            out += [np.frombuffer(ids + end, np.uint32).astype(kind).tobytes() for ids in encoded]
+            out += [ids + end for ids in encoder.encode_batch([t or "" for t in part.to_pylist()])]
         return pa.array(out, pa.binary())
 
     return ids_of(texts)
@@ -190,7 +185,7 @@ def write_token_files(docs: DataFrame, spec: str, folder: str, end_id: int, id_c
 
     columns = f"id {encoded.schema['id'].dataType.simpleString()}, part int, before bigint, n_tokens bigint, lengths binary, data binary"
     ordered = encoded.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(packed, columns).write.parquet(f"{folder}/documents")
+    ordered.mapInArrow(packed, columns).write.option("compression", "zstd").parquet(f"{folder}/documents")
     parts = spark.read.parquet(f"{folder}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")).write.parquet(f"{folder}/parts")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.llm.storage import stored
 from marketmart.llm.texts import bounded_sample, slices, stem_hashes
 
 SAMPLE_TEXTS = 8_000
@@ -64,37 +65,40 @@ def distinct_words(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np
 
 
 def telling_words(
-    owner: np.ndarray, words: np.ndarray, grades: np.ndarray, min_deviation: float = MIN_DEVIATION, min_texts: int = MIN_TEXTS
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs whose word is telling, as (text number, place in the list of telling words); the list; and the grades in
-    excess of chance that its words go with."""
-    known, place, texts = np.unique(words, return_inverse=True, return_counts=True)
-    excess = np.bincount(place, (grades - grades.mean())[owner], len(known))
-    telling = (texts >= min_texts) & (np.abs(excess) >= min_deviation * np.sqrt(texts * grades.var()))
-    kept = telling[place]
-    return owner[kept], (np.cumsum(telling) - 1)[place[kept]], known[telling], excess[telling]
-
-
-def split_top_grade(owner: np.ndarray, words: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    words: DataFrame, grades: DataFrame, min_deviation: float = MIN_DEVIATION, min_texts: int = MIN_TEXTS
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words to give weights to (ascending hashes), and the grades in excess of chance that each goes with.
+
+    ``words`` has a row with ``word`` and ``grade`` for each different word of each text, ``grades`` one for each text. A
+    word is kept if at least ``min_texts`` texts have it and the sum of their grades lies ``min_deviation`` standard
+    deviations or more from what as many texts picked at random would have.
+    """
+    mean, variance = grades.agg(F.avg("grade"), F.var_pop("grade")).first()
+    if not variance:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("texts"), (F.sum("grade") - F.count(F.lit(1)) * mean).alias("excess"))
+    telling = counts.where((F.col("texts") >= min_texts) & (F.abs("excess") >= min_deviation * F.sqrt(F.col("texts") * variance)))
+    rows = telling.select("word", "excess").collect()  # bounded by the sample that the words come from
+    found = np.array([r["word"] for r in rows], dtype=np.int64).view(np.uint64)
+    order = np.argsort(found)
+    return found[order], np.array([r["excess"] for r in rows], dtype=float)[order]
+
+
+def split_top_grade(owner: np.ndarray, place: np.ndarray, excess: np.ndarray, grades: np.ndarray) -> np.ndarray:
     """Grades with one more step at the top: for the texts of the highest grade that hold more telling words than half of them."""
-    top = grades.max(initial=0)
-    owner, place, _, excess = telling_words(owner, words, grades)
     held = np.bincount(owner[excess[place] > 0], minlength=len(grades))
-    highest = grades == top
-    return grades + (highest & (held > np.median(held[highest]))) if top else grades
+    highest = grades == grades.max()
+    return grades + (highest & (held > np.median(held[highest])))
 
 
-def fit(owner: np.ndarray, words: np.ndarray, grades: np.ndarray, min_deviation: float = MIN_DEVIATION, min_texts: int = MIN_TEXTS) -> SeverityModel:
-    """Fit the model to texts given as (text number, word) pairs and a grade for each text.
+def fit(owner: np.ndarray, place: np.ndarray, known: np.ndarray, grades: np.ndarray) -> SeverityModel:
+    """Fit the model to the grades of texts and the words ``known`` in them, given as (text number, place in the list).
 
-    A word gets a weight if at least ``min_texts`` texts have it and the sum of their grades lies ``min_deviation`` standard
-    deviations or more from what as many texts picked at random would have. If the grades are all the same, no text scores
-    above 0.
+    If the grades are all the same, no text scores above 0.
     """
     top = int(grades.max(initial=0))
     if len(np.unique(grades)) < 2:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(max(top, 1), 40.0))
-    owner, place, known, _ = telling_words(owner, words, grades, min_deviation, min_texts)
     above = (grades[:, None] > np.arange(top)).astype(float)
     share = np.clip(above.mean(axis=0), 1e-6, 1 - 1e-6)
     weights, thresholds = np.zeros(len(known)), np.log(1 / share - 1)
@@ -125,22 +129,26 @@ def fit_severity(
     graded = grades.select(F.col(id_col).alias("id"), grade.cast("int").alias("grade")).dropna()
     sample = bounded_sample(graded.groupBy("id").agg(F.max("grade").alias("grade")), "id", sample_texts)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-
-    @F.arrow_udf("binary")
-    def words_of(column: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(column):
-            owner, words = distinct_words(part)
-            borders = np.searchsorted(owner, np.arange(len(part) + 1))
-            out += [words[a:b].tobytes() for a, b in zip(borders, borders[1:])]
-        return pa.array(out, pa.binary())
-
-    rows = texts.select("grade", words_of("text").alias("words")).limit(sample_texts).collect()
-    words = [np.frombuffer(r["words"], np.uint64) for r in rows]
-    owner = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-    words = np.concatenate([np.zeros(0, np.uint64), *words])
+    texts = stored(texts.select("grade", "text"), "graded-texts")
+
+    def words_among(among: np.ndarray | None) -> Column:
+        @F.arrow_udf("array<bigint>")
+        def words_of(column: pa.Array) -> pa.Array:
+            out = []
+            for part in slices(column):
+                owner, words = distinct_words(part, among)
+                borders = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
+                out.append(pa.ListArray.from_arrays(pa.array(borders), pa.array(words.astype(np.uint64).view(np.int64))))
+            return pa.concat_arrays(out)
+
+        return words_of("text")
+
+    known, excess = telling_words(texts.select("grade", F.explode(words_among(None)).alias("word")), texts)
+    rows = texts.select("grade", words_among(known).alias("places")).collect() if len(known) else []
+    owner = np.repeat(np.arange(len(rows)), [len(r["places"]) for r in rows]).astype(np.int64)
+    place = np.array([p for r in rows for p in r["places"]], dtype=np.int64)
     found = np.array([r["grade"] for r in rows], dtype=np.int64)
-    return fit(owner, words, split_top_grade(owner, words, found) if found.max(initial=0) == 1 else found)
+    return fit(owner, place, known, split_top_grade(owner, place, excess, found) if found.max(initial=0) == 1 else found)
 
 
 def severity(texts: Column, model: SeverityModel) -> Column:

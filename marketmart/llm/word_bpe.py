@@ -30,7 +30,7 @@ _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,])?")
 _NEVER = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> str:
+def byte_letters() -> str:
     """The printable character that stands for each byte in byte-level vocabularies."""
     own = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     spare = iter(range(256, 512))
@@ -64,7 +64,7 @@ class WordBpe:
             pairs[rank] = vocab[a] << 32 | vocab[b]
         self._pair_rank = np.argsort(pairs, kind="stable")
         self._pairs = pairs[self._pair_rank]
-        self._letters = str.maketrans(dict(enumerate(_byte_letters())))
+        self._letters = str.maketrans(dict(enumerate(byte_letters())))
         self._words: dict[str, tuple[int, ...]] = {}
         self._chunks: dict[str, tuple[int, ...]] = {}
 
