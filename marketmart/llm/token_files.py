@@ -30,7 +30,7 @@ from marketmart.llm.storage import stored
 from marketmart.llm.texts import slices
 from marketmart.llm.word_bpe import byte_letters
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 900_000
 # A white space character beside another one, or at either end: such texts are left to the library as a whole.
 _WIDE_BLANK = re.compile(r"^\s|\s$|\s\s")
 _PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])?")
@@ -57,6 +57,10 @@ class ByteEncoder:
         """The ids of a text as the library gives them."""
         return self._bytes(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
+    def _write(self, piece: str) -> str:
+        """A piece of text in the letters that stand for its bytes."""
+        return piece.encode().decode("latin-1").translate(self._letters)
+
     def _encode_word(self, word: str) -> bytes:
         """The ids of a piece: a word with the line end before it, or else with a blank."""
         plain = _PLAIN.fullmatch(word)
@@ -64,7 +68,7 @@ class ByteEncoder:
             return self.whole(word if word[:1] == "\n" else " " + word)
         line_end, letters, mark = plain.groups()
         parts = [line_end, letters, mark] if line_end else [" " + letters, mark]
-        written = [p.encode().decode("latin-1").translate(self._letters) for p in parts if p]
+        written = ["Ġ" + letters] if not line_end and not mark and letters.isascii() else [self._write(p) for p in parts if p]
         return self._bytes([t.id for part in written for t in self.library.model.tokenize(part)])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:

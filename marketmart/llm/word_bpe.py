@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,10 +51,14 @@ class WordBpe:
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.inner = {t: i for t, i in vocab.items() if not t.endswith(_END)}
         self.final = {t.removesuffix(_END): i for t, i in vocab.items() if t.endswith(_END)}
-        self.longest = max(map(len, chain(self.inner, self.final)))
-        self.names = {i: t for t, i in chain(vocab.items(), self.special.items())}
+        # The length of the longest token that begins with the same two letters.
+        self.reach: dict[str, int] = {}
+        for token in self.inner:
+            self.reach[token[:2]] = max(self.reach.get(token[:2], 0), len(token))
+        names = {i: t for t, i in chain(vocab.items(), self.special.items())}
+        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
-        size = max(self.names) + 1
+        size = len(self.tokens)
         # How each token came about: the rank of its merge and its two parts; single letters have rank -1.
         self.born = np.full(size, -1)
         self.left, self.right = np.arange(size), np.arange(size)
@@ -65,8 +71,8 @@ class WordBpe:
         self._pair_rank = np.argsort(pairs, kind="stable")
         self._pairs = pairs[self._pair_rank]
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
-        self._words: dict[str, tuple[int, ...]] = {}
-        self._chunks: dict[str, tuple[int, ...]] = {}
+        self._words: dict[str, bytes] = {}
+        self._chunks: dict[str, bytes] = {}
 
     # ---- words ---------------------------------------------------------------------------------
 
@@ -78,7 +84,7 @@ class WordBpe:
             if token is not None:
                 out.append(token)
                 return out
-            for end in range(min(n - 1, at + self.longest), at, -1):
+            for end in range(min(n - 1, at + self.reach.get(word[at : at + 2], 1)), at, -1):
                 token = self.inner.get(word[at:end])
                 if token is not None:
                     break
@@ -122,8 +128,8 @@ class WordBpe:
         """The tokens of one word, by applying its merges one after the other."""
         return [t.id for t in self.library.model.tokenize(word)]
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The tokens of each word, written in byte letters."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The tokens of each word, written in byte letters, as 32-bit integers."""
         proposed = [self.propose(w) for w in words]
         sizes = np.array([len(p) if p else 0 for p in proposed], dtype=np.int64)
         tokens = np.fromiter(chain.from_iterable(p or () for p in proposed), dtype=np.int64, count=int(sizes.sum()))
@@ -133,23 +139,25 @@ class WordBpe:
         apart = self.stay_apart(pairs >> 32, pairs & 0xFFFFFFFF)
         wrong = sizes == 0
         wrong[owner[inside[~apart[where]]]] = True
+        raw, ends = tokens.astype(np.int32).tobytes(), (4 * np.cumsum(sizes)).tolist()
+        out = [raw[a:b] for a, b in zip([0, *ends], ends)]
         for i in np.flatnonzero(wrong):
-            proposed[i] = self.merge(words[i])
-        return [tuple(p) for p in proposed]
+            out[i] = array("i", self.merge(words[i])).tobytes()
+        return out
 
     # ---- texts ---------------------------------------------------------------------------------
 
-    def _split(self, chunk: str) -> list[str | int]:
-        """The words of a piece of text in byte letters, and the ids of special tokens it spells out."""
+    def _split(self, chunk: str) -> list[str]:
+        """The words of a piece of text in byte letters, and the special tokens it spells out as they are."""
         plain = _PLAIN.fullmatch(chunk)
         if plain:
             word = plain[1].lower()
             word = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
             return [word, plain[2]] if plain[2] else [word]
-        out: list[str | int] = []
+        out: list[str] = []
         for part in self._special_pattern.split(chunk) if self._special_pattern else [chunk]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(part)
             elif part:
                 out += [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))]
         return out
@@ -157,24 +165,20 @@ class WordBpe:
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of new pieces of text."""
         parts = {c: self._split(c) for c in chunks}
-        new = list({w for words in parts.values() for w in words if isinstance(w, str)} - self._words.keys())
+        new = list(set(chain.from_iterable(parts.values())).difference(self._words))
         self._words.update(zip(new, self.encode_words(new), strict=True))
+        self._words.update((t, array("i", [i]).tobytes()) for t, i in self.special.items())
         for chunk, words in parts.items():
-            self._chunks[chunk] = tuple(chain.from_iterable(self._words[w] if isinstance(w, str) else (w,) for w in words))
+            self._chunks[chunk] = b"".join(map(self._words.__getitem__, words))
 
-    def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text. White space only separates words, so texts are looked up piece by piece."""
+    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers. White space only separates words, so texts are looked up piece by piece."""
         if len(self._chunks) > self.words_kept:
             self._chunks.clear()
-        if len(self._words) > self.words_kept:
             self._words.clear()
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set(chain.from_iterable(cut)) - self._chunks.keys())
-        return [list(chain.from_iterable(map(self._chunks.__getitem__, chunks))) for chunks in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        """The tokens of the ids in one text, special ones included; such a file joins them by spaces."""
-        return " ".join(map(self.names.__getitem__, ids))
+        self._learn(set(chain.from_iterable(cut)).difference(self._chunks))
+        return [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in cut]
 
 
 @lru_cache(maxsize=2)
@@ -191,20 +195,28 @@ def encode(texts: Column, spec: str) -> Column:
         bpe, out = encoder(spec), []
         for part in slices(column):
             ids = bpe.encode_batch([t or "" for t in part.to_pylist()])
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(ends[-1]))
-            out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32) // 4
+            out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     return ids_of(texts)
 
 
 def decode(ids: Column, spec: str) -> Column:
-    """The text of each list of token ids; a null list is an empty one."""
+    """The text of each list of token ids, special ones included; a null list is an empty one.
+
+    Such a tokenizer file has no decoder of its own, and the library then joins the tokens by spaces.
+    """
 
     @F.arrow_udf("string")
     def text_of(column: pa.Array) -> pa.Array:
-        bpe = encoder(spec)
-        return pa.array([bpe.decode(x.as_py() or []) for x in column], pa.string())
+        tokens = encoder(spec).tokens
+        out = [pa.array([], pa.string())]
+        for start in range(0, len(column), 100):  # bounds the tokens written out at a time
+            part = column.slice(start, 100)
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy())])
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(part.flatten()))
+            out.append(pc.binary_join(words, " "))
+        return pa.concat_arrays(out)
 
     return text_of(ids)
