@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import byte_model, decontamination, language, licenses, merkle, simhash, token_files, toxicity, word_bpe
-from marketmart.llm.storage import new_folder
+from marketmart.llm.storage import new_folder, with_value
 from marketmart.llm.url_rules import UrlRule, judge_urls
 
 URL_RULES = (
@@ -113,12 +113,12 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     ``near_edited`` compares the document with its edited text, ``near_next`` with the next document.
     """
     text = F.coalesce("text", F.lit(""))
-    marked = documents(spark, base_dir).select("doc_id", text.alias("text")).withColumn("fingerprint", merkle.fingerprint(F.col("text")))
+    marked = with_value(documents(spark, base_dir).select("doc_id", text.alias("text")), "fingerprint", merkle.fingerprint(F.col("text")))
     marked = marked.select("doc_id", F.struct("text", "fingerprint").alias("own"))
     pairs = merkle.with_next(marked, "doc_id", "own", "next").withColumn("n_chars", F.length("own.text").cast("bigint"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("own.text", 1, F.col("n_chars").cast("int") - half), F.substring("next.text", 1, half))
-    edited = pairs.withColumn("edited", edited).withColumn("edited_fingerprint", merkle.fingerprint(F.col("edited")))
+    edited = with_value(with_value(pairs, "edited", edited), "edited_fingerprint", merkle.fingerprint(F.col("edited")))
     return edited.select(
         "doc_id",
         "n_chars",

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.license_templates import LICENSE_TEMPLATES
+from marketmart.llm.storage import with_value
 
 MIN_DICE = 0.8
 
 
 def word_list(text: Column) -> Column:
     """The lower-case words of a text; everything but letters and digits separates."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
 def bigrams(words: Column) -> Column:
@@ -53,8 +54,8 @@ def scan_licenses(
     text = F.col(text_col)
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
     passages = docs.select(F.col(id_col), F.explode(F.concat(F.split(text, "\n"), paragraphs)).alias("notice"))
-    words = passages.withColumn("words", word_list(F.col("notice"))).where(F.size("words").between(2, 2 * longest))
-    grams = words.select(id_col, "notice", bigrams(F.col("words")).alias("grams"))
+    words = with_value(passages, "words", word_list(F.col("notice"))).where(F.size("words").between(2, 2 * longest))
+    grams = with_value(words, "grams", bigrams(F.col("words")))
     low, high = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
 
     def candidate(t: Column) -> Column:
@@ -63,6 +64,7 @@ def scan_licenses(
     def dice(t: Column) -> Column:
         return 2.0 * F.size(F.array_intersect(F.col("grams"), t["grams"])) / (F.size("grams") + F.size(t["grams"]))
 
-    near = grams.withColumn("near", F.filter(template_table(docs.sparkSession, templates), candidate)).where(F.size("near") > 0)
-    scored = near.withColumn("best", F.array_min(F.transform("near", lambda t: F.struct((-dice(t)).alias("dice"), t["license"].alias("license")))))
+    near = with_value(grams, "near", F.filter(template_table(docs.sparkSession, templates), candidate)).where(F.size("near") > 0)
+    best = F.array_min(F.transform("near", lambda t: F.struct((-dice(t)).alias("dice"), t["license"].alias("license"))))
+    scored = with_value(near, "best", best)
     return scored.where(F.col("best.dice") <= -min_dice).select(id_col, F.col("best.license").alias("license"), (-F.col("best.dice")).alias("dice"), "notice")

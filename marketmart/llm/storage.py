@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmart.sources.warehouse import ensure_checkpoint_dir
 
@@ -21,3 +22,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    The optimizer copies a plain column's expression to every place that reads it, into filters and lambda functions too,
+    where it may run once per array element. It doesn't do so across a generator.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
