@@ -115,7 +115,7 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     marked = with_value(documents(spark, base_dir).select("doc_id", text.alias("text")), "fingerprint", merkle.fingerprint(F.col("text")))
     marked = marked.select("doc_id", F.struct("text", "fingerprint").alias("own"))
-    pairs = merkle.with_next(marked, "doc_id", "own", "next").withColumn("n_chars", F.length("own.text").cast("bigint"))
+    pairs = merkle.with_next(marked, "doc_id", "own", "next", documents(spark, base_dir).select("doc_id")).withColumn("n_chars", F.length("own.text").cast("bigint"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("own.text", 1, F.col("n_chars").cast("int") - half), F.substring("next.text", 1, half))
     edited = with_value(with_value(pairs, "edited", edited), "edited_fingerprint", merkle.fingerprint(F.col("edited")))

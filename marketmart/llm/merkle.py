@@ -51,20 +51,21 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(F.left(a, F.lit(32)) == F.left(b, F.lit(32)), F.lit(1.0)).otherwise(share)
 
 
-def with_next(rows: DataFrame, order_col: str, column: str, next_col: str) -> DataFrame:
+def with_next(rows: DataFrame, order_col: str, column: str, next_col: str, keys: DataFrame | None = None) -> DataFrame:
     """Add the value of ``column`` in the next row by ``order_col`` (a whole number; null first); the last row gets the first row's.
 
     Rows are dealt into buckets that follow each other in order and hold about as many rows each, so no task sorts the table.
-    The first row of each bucket is also sent to the bucket before it. Rows with equal ``order_col`` follow each other in no given order.
+    The first row of each bucket is also sent to the bucket before it. ``keys`` may give ``order_col`` of the same rows where that is
+    cheaper to read. Rows with equal ``order_col`` follow each other in no given order.
     """
-    value = F.col(order_col)
-    low, high = rows.agg(F.min(order_col), F.max(order_col)).first()
+    value, keys = F.col(order_col), rows if keys is None else keys
+    low, high = keys.agg(F.min(order_col), F.max(order_col)).first()
     if low is None:
         low = high = 0
     width = (high - low) // _CELLS + 1
     cell = F.coalesce(F.floor((value - low) / F.lit(width)).cast("int") + 1, F.lit(0))
     # Equally wide cells are joined to buckets by the number of their rows.
-    counts = dict(rows.groupBy(cell.alias("cell")).count().collect())
+    counts = dict(keys.groupBy(cell.alias("cell")).count().collect())
     bucket_of, bucket, filled = [], 0, 0
     for i in range(_CELLS + 1):
         if filled >= _ROWS_PER_BUCKET:
@@ -73,7 +74,7 @@ def with_next(rows: DataFrame, order_col: str, column: str, next_col: str) -> Da
         bucket_of.append(bucket)
     buckets = F.split(F.lit(",".join(map(str, bucket_of))), ",").cast("array<int>")
     dealt = rows.withColumn("_bucket", F.get(buckets, cell)).withColumn("_last", F.lit(False))
-    firsts = [tuple(r) for r in dealt.groupBy("_bucket").agg(F.min(F.struct(value.isNotNull(), value)).alias("f")).select("_bucket", "f.*").orderBy("_bucket").collect()]
+    firsts = [tuple(r) for r in keys.groupBy(F.get(buckets, cell).alias("_bucket")).agg(F.min(F.struct(value.isNotNull(), value)).alias("f")).select("_bucket", "f.*").orderBy("_bucket").collect()]
     if not firsts:
         return rows.withColumn(next_col, F.col(column))
     before = [(firsts[i][2], firsts[i - 1][0]) for i in range(len(firsts))]
