@@ -163,11 +163,11 @@ def duplicate_rows(staged: DataFrame) -> DataFrame:
     return staged.join(repeated, "instrm_id", "left_semi").orderBy("instrm_id", "line_id")
 
 
-def numbered_by_basket(staged: DataFrame, single_task_max_rows: int = 200_000) -> DataFrame:
+def numbered_by_basket(staged: DataFrame) -> DataFrame:
     """Number each id's rows n = 1, 2, ... by underlying list descending, ties by line_id; an id with
     very many rows is spread over several tasks (see row_number_within)."""
     order = [F.col("undlyng_isins").desc(), F.col("line_id").asc()]
-    return row_number_within(staged, ["instrm_id"], order, "n", single_task_max_rows=single_task_max_rows)
+    return row_number_within(staged, ["instrm_id"], order, "n")
 
 
 def surplus_duplicates(staged: DataFrame) -> DataFrame:

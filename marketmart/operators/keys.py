@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,20 +75,16 @@ def row_number_within(
     order_by: list,
     out_col: str = "n",
     partitions: int | None = None,
-    single_task_max_rows: int = 200_000,
 ) -> DataFrame:
     """``row_number()`` within each group following ``order_by`` (a total order inside the group).
 
     A window would send each group to one task, so a group holding a third of the rows would make one
     task do a third of the work. Here the rows are range-partitioned on (group, order) so a large
     group spreads over several partitions; each row's number is its position inside its partition
-    plus the rows of its group in earlier partitions, from per-(partition, group) counts. Inputs of at
-    most ``single_task_max_rows`` rows (counted first) use the plain window.
+    plus the rows of its group in earlier partitions, from per-(partition, group) counts. Rows whose
+    group is NULL are a group like any other.
     """
     spark = df.sparkSession
-    if df.count() <= single_task_max_rows:
-        w = Window.partitionBy(*group).orderBy(*order_by)
-        return df.withColumn(out_col, F.row_number().over(w).cast("int"))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g) for g in group] + list(order_by)
@@ -100,7 +99,9 @@ def row_number_within(
     # One row per (partition, group): a group spans few rows here however many rows it holds.
     w = Window.partitionBy(*group).orderBy("_rpid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = pieces.withColumn("_rbefore", F.coalesce(F.sum("_rn").over(w), F.lit(0)))
-    numbered = placed.join(offsets.drop("_rn"), ["_rpid", *group])
+    offsets = offsets.select(F.col("_rpid").alias("_opid"), *[F.col(g).alias(f"_o{g}") for g in group], "_rfirst", "_rbefore")
+    same_group = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_o{g}")) for g in group], F.col("_rpid") == F.col("_opid"))
+    numbered = placed.join(offsets, same_group).drop("_opid", *[f"_o{g}" for g in group])
     return numbered.withColumn(
         out_col, (F.col("_rbefore") + (F.col("_rmid") - F.col("_rfirst")) + 1).cast("int")
     ).drop("_rpid", "_rmid", "_rfirst", "_rbefore")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketmart.operators import dimensions as ops
@@ -173,12 +174,14 @@ def test_replay_matches_day_by_day_merges(spark, scratch):
 def test_row_numbers_within_groups_spread_over_tasks(spark):
     from marketmart.operators.keys import row_number_within
 
-    # One hot group holding most rows, plus small groups.
+    # One hot group holding most rows, small groups, and rows without a group.
     df = spark.range(0, 3000).select(
-        F.when(F.col("id") % 3 == 0, F.concat(F.lit("small"), (F.col("id") % 7).cast("string"))).otherwise(F.lit("hot")).alias("g"),
+        F.when(F.col("id") % 50 == 0, F.lit(None)).when(F.col("id") % 3 == 0, F.concat(F.lit("small"), (F.col("id") % 7).cast("string"))).otherwise(F.lit("hot")).alias("g"),
         ((F.col("id") * 7919) % 3000).alias("v"),
     )
     order = [F.col("v").desc()]
-    spread = row_number_within(df, ["g"], order, "n", partitions=5, single_task_max_rows=0)
-    plain = row_number_within(df, ["g"], order, "n")
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+    plain = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    for rows in (df, df.limit(20)):
+        spread = row_number_within(rows, ["g"], order, "n", partitions=5)
+        wanted = plain if rows is df else rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        assert sorted(map(str, spread.collect())) == sorted(map(str, wanted.collect()))
