@@ -30,6 +30,7 @@ _END = "</w>"
 # Letters whose lower case and composed form need no library: ASCII, Latin-1 and the first Latin letters beyond.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,])?")
 _NEVER = np.iinfo(np.int64).max
+_PREFIX = 4
 
 
 def byte_letters() -> str:
@@ -51,10 +52,13 @@ class WordBpe:
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.inner = {t: i for t, i in vocab.items() if not t.endswith(_END)}
         self.final = {t.removesuffix(_END): i for t, i in vocab.items() if t.endswith(_END)}
-        # The length of the longest token that begins with the same two letters.
-        self.reach: dict[str, int] = {}
+        # The lengths of the tokens that begin with the same letters, longest first. Shorter tokens begin with fewer.
+        lengths: dict[str, set[int]] = {}
         for token in self.inner:
-            self.reach[token[:2]] = max(self.reach.get(token[:2], 0), len(token))
+            if len(token) >= _PREFIX:
+                lengths.setdefault(token[:_PREFIX], set()).add(len(token))
+        self._short = tuple(range(_PREFIX - 1, 0, -1))
+        self._lengths = {prefix: (*sorted(found, reverse=True), *self._short) for prefix, found in lengths.items()}
         names = {i: t for t, i in chain(vocab.items(), self.special.items())}
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
@@ -73,25 +77,26 @@ class WordBpe:
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
         self._words: dict[str, bytes] = {}
         self._chunks: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     # ---- words ---------------------------------------------------------------------------------
 
     def propose(self, word: str) -> list[int] | None:
         """Greedy longest match; the last token must be one that ends a word. None: no such cut."""
-        out, at, n = [], 0, len(word)
-        while at < n:
-            token = self.final.get(word[at:])
-            if token is not None:
-                out.append(token)
+        final, inner, lengths, short = self.final, self.inner, self._lengths, self._short
+        out = []
+        while word:
+            if word in final:
+                out.append(final[word])
                 return out
-            for end in range(min(n - 1, at + self.reach.get(word[at : at + 2], 1)), at, -1):
-                token = self.inner.get(word[at:end])
-                if token is not None:
+            for size in lengths.get(word[:_PREFIX], short):
+                token = word[:size]
+                if token in inner and size < len(word):
                     break
             else:
                 return None
-            out.append(token)
-            at = end
+            out.append(inner[token])
+            word = word[size:]
         return None
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -151,8 +156,7 @@ class WordBpe:
         """The words of a piece of text in byte letters, and the special tokens it spells out as they are."""
         plain = _PLAIN.fullmatch(chunk)
         if plain:
-            word = plain[1].lower()
-            word = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            word = plain[1].lower().encode().decode("latin-1").translate(self._letters)
             return [word, plain[2]] if plain[2] else [word]
         out: list[str] = []
         for part in self._special_pattern.split(chunk) if self._special_pattern else [chunk]:
@@ -164,20 +168,26 @@ class WordBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of new pieces of text."""
-        parts = {c: self._split(c) for c in chunks}
-        new = list(set(chain.from_iterable(parts.values())).difference(self._words))
+        ascii_words = {c: c.lower() for c in chunks if c.isascii() and c.isalpha()}
+        parts = {c: self._split(c) for c in chunks if c not in ascii_words}
+        new = list(set(chain(ascii_words.values(), chain.from_iterable(parts.values()))).difference(self._words))
         self._words.update(zip(new, self.encode_words(new), strict=True))
         self._words.update((t, array("i", [i]).tobytes()) for t, i in self.special.items())
-        for chunk, words in parts.items():
-            self._chunks[chunk] = b"".join(map(self._words.__getitem__, words))
+        tokens = self._words.__getitem__
+        self._chunks.update(zip(ascii_words, map(tokens, ascii_words.values())))
+        self._chunks.update((chunk, b"".join(map(tokens, words))) for chunk, words in parts.items())
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers. White space only separates words, so texts are looked up piece by piece."""
-        if len(self._chunks) > self.words_kept:
-            self._chunks.clear()
+        if len(self._chunks) > self.words_kept // 2:
+            # Pieces that come up again move back from the older half; the others are forgotten at the next change.
+            self._older, self._chunks = self._chunks, {}
             self._words.clear()
         cut = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set(chain.from_iterable(cut)).difference(self._chunks))
+        missing = set(chain.from_iterable(cut)).difference(self._chunks)
+        again = missing.intersection(self._older)
+        self._chunks.update(zip(again, map(self._older.__getitem__, again)))
+        self._learn(missing.difference(again))
         return [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in cut]
 
 
