@@ -23,7 +23,7 @@ NOT_JSON = 0
 JSON_SCALAR_OR_ARRAY = 1
 JSON_OBJECT = 2
 
-_WHITESPACE = " \t\n\r\f\v"
+JSON_BLANKS = " \t\n\r\f\v"
 
 
 def _reject_constant(name: str):
@@ -34,7 +34,7 @@ def _kind(text: str | None) -> int:
     if text is None:
         return NOT_JSON
     try:
-        value = json.loads(text.strip(_WHITESPACE), parse_constant=_reject_constant)
+        value = json.loads(text.strip(JSON_BLANKS), parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return NOT_JSON
     return JSON_OBJECT if isinstance(value, dict) else JSON_SCALAR_OR_ARRAY

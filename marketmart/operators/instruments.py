@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.baskets import canonical_basket, members
-from marketmart.functions.json_text import JSON_OBJECT, json_kind
+from marketmart.functions.json_text import JSON_BLANKS, JSON_OBJECT, json_kind
 from marketmart.functions.parsing import evaluate_once, parse_iso_instant
 from marketmart.operators.keys import row_number_within
 from marketmart.schemas import (
@@ -25,17 +25,19 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
     Keeps the input columns and adds ``is_blank`` (text empty after trimming), ``reasons`` (sorted,
     distinct; empty for an accepted record) and the 18 staged columns. A record is accepted when it is
     one strict JSON object holding every source key with a non-null value, and both dates are ISO-8601
-    instants with a fraction and an offset. Unknown keys are ignored.
+    instants with a fraction and an offset. Unknown keys are ignored. An object that Spark's parser cannot
+    read (such as one nested over a thousand levels deep) is rejected as ``not_json``.
     """
     text = F.col(text_col)
     # The key list and the parsed record are referenced by some forty reason and column expressions;
     # they are computed once per row (see evaluate_once).
+    body = F.btrim(text, F.lit(JSON_BLANKS))
     parsed = records.select(
         "*",
         F.coalesce(text.rlike(r"^\s*$"), F.lit(True)).alias("is_blank"),
         json_kind(text).alias("_kind"),
-        evaluate_once(F.json_object_keys(text)).alias("_keys"),
-        evaluate_once(F.from_json(text, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
+        evaluate_once(F.json_object_keys(body)).alias("_keys"),
+        evaluate_once(F.from_json(body, INSTRUMENT_RAW_SCHEMA, _STRICT_JSON)).alias("_rec"),
     )
     is_object = F.col("_kind") == JSON_OBJECT
 
@@ -54,7 +56,7 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
         )
     reasons = (
         F.when(F.col("is_blank"), F.array().cast("array<string>"))
-        .when(~is_object, F.array(F.lit("not_json")))
+        .when(~is_object | F.col("_keys").isNull() | F.col("_rec").isNull(), F.array(F.lit("not_json")))
         .otherwise(F.array_sort(F.array_distinct(F.array_compact(F.array(*field_reasons)))))
     )
 
@@ -239,5 +241,6 @@ def json_validity(feed: DataFrame, text_col: str = "json_line") -> DataFrame:
 def json_key_profile(feed: DataFrame, text_col: str = "json_line") -> DataFrame:
     """Lines containing each top-level key, over the lines that are JSON objects."""
     objects = feed.where(json_kind(text_col) == JSON_OBJECT)
-    keys = objects.select("line_id", F.explode(F.array_distinct(F.json_object_keys(text_col))).alias("key_name"))
+    body = F.btrim(F.col(text_col), F.lit(JSON_BLANKS))
+    keys = objects.select("line_id", F.explode(F.array_distinct(F.json_object_keys(body))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("lines"))

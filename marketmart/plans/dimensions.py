@@ -22,7 +22,7 @@ from marketmart.plans.staging import (
 )
 from marketmart.session import ensure_utc
 from marketmart.sources import tables
-from marketmart.sources.warehouse import CheckFailed, Warehouse, require, scoped_name
+from marketmart.sources.warehouse import Warehouse, require, scoped_name
 
 MERGE_AS_OF = "2021-06-30"
 MERGE_NOW = "2021-06-30 18:00:00"
@@ -71,14 +71,15 @@ def run_merge_dim_instrument(
     table: str = "dim_instrument",
     tag: str | None = None,
 ) -> DataFrame:
-    """Update, purge, insert as one unit: the purged staging rows and the new dimension are written as
-    new versions; the dimension is published only when its keys are unique and it holds every old row
+    """Update, purge, insert as one unit: the new dimension and the purged staging rows are written as
+    new versions. Neither is published unless the dimension's keys are unique and it holds every old row
     plus one row per new id."""
     dim_rows = dim.count()
     new_ids = dim_ops.purge_known(staged, dim).select("instrm_id").distinct().count()
     merged = dim_ops.merge_instruments(dim, staged, as_of, now)
+    written = wh.write(merged, table, tag=tag, check=_unique_keys_check("instrm_key", dim_rows + new_ids))
     wh.write(dim_ops.purge_known(staged, dim), "staged_instrument_purged")
-    return wh.write(merged, table, tag=tag, check=_unique_keys_check("instrm_key", dim_rows + new_ids))
+    return written
 
 
 def _staged_batch(spark: SparkSession, base_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -207,14 +208,20 @@ def build_basket_bridge(spark: SparkSession, base_dir: str, wh: Warehouse | None
 
 
 def run_build_fact_security(
-    spark: SparkSession, staged_prices: DataFrame, dim: DataFrame, wh: Warehouse
+    spark: SparkSession, staged_prices: DataFrame, dim: DataFrame, wh: Warehouse, staged_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Calendar and bridge first, then the fact, partitioned by trade year."""
+    """Calendar and bridge first, then the fact, partitioned by trade year. If the number of staged prices is
+    given, the fact is published only when it holds one row for each."""
     calendar = build_dim_date(spark, wh)
     keys = dim_ops.basket_keys(dim)
     bridge = wh.write(dim_ops.basket_bridge(dim, keys), "dim_instrument_attr")
     fact = dim_ops.fact_security(staged_prices, dim, keys, dim_rows=dim.count())
-    written = wh.write(fact, "fact_security", partition_by="year")
+
+    def check(rows: DataFrame) -> None:
+        if staged_rows is not None:
+            require("fact_rows", staged_rows, rows.count())
+
+    written = wh.write(fact, "fact_security", partition_by="year", check=check)
     return calendar, bridge, written
 
 
@@ -316,7 +323,7 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse.for_session(spark)
     fx, instruments, prices = run_stage_all_feeds(spark, base_dir, wh)
     dim = run_merge_dim_instrument(spark, tables.instrument_dim(spark, base_dir), instruments.staged, wh)
-    calendar, bridge, fact = run_build_fact_security(spark, prices.staged, dim, wh)
+    calendar, bridge, fact = run_build_fact_security(spark, prices.staged, dim, wh, prices.rows_staged)
     counts = [
         ("staged_fx_rate", fx.rows_staged),
         ("staged_instrument", instruments.rows_staged),
@@ -326,6 +333,4 @@ def warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
         ("dim_instrument_attr", bridge.count()),
         ("fact_security", fact.count()),
     ]
-    if counts[-1][1] != prices.rows_staged:
-        raise CheckFailed("fact_security must hold one row per staged price")
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -81,31 +81,32 @@ def run_stage_fx_rates(
 ) -> StageResult:
     """Validate the rate lines, quarantine bad ones and stage the typed rates.
 
-    Checks before publishing: the staged count equals ``control_total`` when one is given; the table
-    read back holds as many rows, and as many distinct rows, as were written.
+    Checks before publishing: the staged count equals ``control_total`` when one is given; staged and
+    rejected lines add up to the lines read; the table read back holds as many rows, and as many
+    distinct rows, as were written.
     """
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
     feed = tables.fx_rate_feed(spark, base_dir)
     validated = fx_ops.validate_rate_lines(feed)
     staged = fx_ops.staged_rates(validated)
-    distinct_obs = {}
+    rejected = fx_ops.rejected_rates(validated)
+    figures = {}
 
     def checks(written: DataFrame, rows: int) -> None:
         if control_total is not None:
             require("fx_control_total", control_total, rows)
+        figures["read"], figures["rejected"] = feed.count(), rejected.count()
+        require("fx_lines_accounted", figures["read"], rows + figures["rejected"])
         distinct_written = staged.distinct().count()
         distinct_read = written.distinct().count()
-        distinct_obs["distinct"] = distinct_read
+        figures["distinct"] = distinct_read
         require("fx_distinct_read_back", distinct_written, distinct_read)
 
     written, rows_staged = _observed_write(wh, staged, "staged_fx_rate", "fx_staged", checks)
-    rejected = wh.write(fx_ops.rejected_rates(validated), "fx_rate_rejects")
-    rows_rejected = rejected.count()
-    rows_read = feed.count()
-    require("fx_lines_accounted", rows_read, rows_staged + rows_rejected)
+    wh.write(rejected, "fx_rate_rejects")
     return StageResult(
-        "fx_rate", written, rows_read, rows_staged, rows_rejected, {"distinct_staged": distinct_obs["distinct"]}
+        "fx_rate", written, figures["read"], rows_staged, figures["rejected"], {"distinct_staged": figures["distinct"]}
     )
 
 
@@ -128,8 +129,11 @@ def run_stage_instruments(spark: SparkSession, base_dir: str, wh: Warehouse | No
         ).first()
         require("instrument_lines_accounted", counts["read"], counts["blank"] + counts["staged"] + counts["rejected"])
         staged = instr_ops.staged_instruments(validated)
-        written, rows_staged = _observed_write(wh, staged, "staged_instrument", "instr_staged")
-        require("instrument_staged_rows", counts["staged"], rows_staged)
+
+        def check(_: DataFrame, rows: int) -> None:
+            require("instrument_staged_rows", counts["staged"], rows)
+
+        written, rows_staged = _observed_write(wh, staged, "staged_instrument", "instr_staged", check)
         wh.write(instr_ops.rejected_instruments(validated), "instrument_rejects")
         wh.write(instr_ops.duplicate_ids(written), "instrument_duplicate_ids")
     finally:
@@ -148,7 +152,7 @@ def run_stage_closing_prices(
     """Clean prices, join them to the staged rates as read back, convert to GBP and stage them.
 
     Reports the row counts before and after the rate join (``price_join_report``) and publishes only
-    when the rows read back equal the rows written.
+    when the rows read back equal the rows written and the join lost none.
     """
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
@@ -156,10 +160,13 @@ def run_stage_closing_prices(
     feed = tables.price_feed(spark, base_dir)
     rate_side = broadcast_if_small(rates.staged, rates.rows_staged)
     staged = price_ops.stage_prices(feed, rate_side)
-    written, rows_after = _observed_write(wh, staged, "staged_closing_price", "price_staged")
     rows_before = feed.count()
-    if rows_after < rows_before:
-        raise CheckFailed(f"price rows lost in the rate join: {rows_before} before, {rows_after} after")
+
+    def none_lost(_: DataFrame, rows: int) -> None:
+        if rows < rows_before:
+            raise CheckFailed(f"price rows lost in the rate join: {rows_before} before, {rows} after")
+
+    written, rows_after = _observed_write(wh, staged, "staged_closing_price", "price_staged", none_lost)
     report = spark.createDataFrame(
         [(rows_before, rows_after, rows_after - rows_before)], "rows_before bigint, rows_after bigint, extra_rows bigint"
     )

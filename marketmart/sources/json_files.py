@@ -12,10 +12,14 @@ def read_json_array_records(spark: SparkSession, path: str) -> DataFrame:
     Each file is parsed once into a VARIANT value (a JSON array cannot be split, so a file is one task,
     as with the JSON reader's multiLine mode; deliveries should come as several files, or as JSON
     lines). Each element is re-serialized to its own JSON text, which keeps explicit nulls, so record
-    validation can still tell a missing key from a null value.
+    validation can still tell a missing key from a null value. Of a key that an element repeats, the last
+    value counts. A file that is not one JSON array stops the read.
     """
-    files = spark.read.option("multiLine", "true").option("singleVariantColumn", "_v").json(path)
-    elems = files.select(F.input_file_name().alias("file"), F.expr("try_cast(_v as array<variant>)").alias("_a"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    options = {"multiLine": "true", "singleVariantColumn": "_v", "mode": "FAILFAST"}
+    files = spark.read.options(**options).json(path).select(F.input_file_name().alias("file"), "_v")
+    no_array = F.raise_error(F.concat(F.lit("not a JSON array: "), "file")).cast("array<variant>")
+    elems = files.select("file", F.coalesce(F.expr("try_cast(_v as array<variant>)"), no_array).alias("_a"))
     return elems.select("file", F.posexplode("_a").alias("_p", "_e")).select(
         "file", (F.col("_p") + 1).alias("position"), F.to_json("_e").alias("json_text")
     )

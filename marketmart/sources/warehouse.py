@@ -8,7 +8,8 @@ so that a retried batch can see that it was already applied.
 
 The root folder must be shared by all executors (HDFS, object store or a shared mount). It comes from
 the argument, else the session setting ``spark.marketmart.warehouse.dir``, else a ``marketmart``
-folder inside the session's checkpoint directory (``spark.checkpoint.dir``).
+folder inside the folder that ``spark.checkpoint.dir`` names, so that applications with the same settings
+see the same tables.
 """
 
 from __future__ import annotations
@@ -77,7 +78,9 @@ class Warehouse:
     def for_session(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
         root = root or spark.conf.get(WAREHOUSE_CONF, None)
         if not root:
-            root = ensure_checkpoint_dir(spark).rstrip("/") + "/marketmart"
+            # The context's own checkpoint folder has a new random name in every application.
+            shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+            root = shared.rstrip("/") + "/marketmart"
         return cls(spark, root)
 
     # ---- paths and log -------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 A large XML file read by the XML data source is one task. Here the file is read as text split at the
 closing row tag, so Hadoop splits it across tasks like any text file, and each record is parsed with
-``from_xml``. This assumes the closing row tag never appears inside a comment or CDATA section.
+``from_xml``. This assumes that row tags never appear inside a comment or CDATA section.
 Every reader keeps the raw record text, so corrupt records can be quarantined as delivered.
 """
 
@@ -16,17 +16,49 @@ from marketmart.functions.parsing import STRICT_YMD_PATTERN, evaluate_once
 from marketmart.schemas import PRICE_DECIMAL, PRICE_MEASURES, PRICE_RAW_COLUMNS
 
 PRICE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_RAW_COLUMNS])
-# Plain decimal text with at most four decimals; surrounding spaces are trimmed first.
+# Plain decimal text with at most four decimals; surrounding white space is trimmed first.
 DECIMAL_4DP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"
 
 
+class MalformedXml(ValueError):
+    """A file is cut off or holds something other than row elements inside one root element."""
+
+
+def _check_files(chunks: DataFrame, elements: str) -> None:
+    """Raise unless every file is one root element, closed at its end, with only row elements inside.
+
+    What is left of a file without its row elements, comments and declarations must be the root's two tags.
+    """
+    rest = F.regexp_replace("value", rf"{elements}|(?s:<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>)|^\uFEFF", "")
+    tags = r"^\s*(?:<([^\s<>/!?]+)(?:\s[^<>]*)?>)?\s*(?:</([^\s<>]+)\s*>)?\s*$"
+    parts = chunks.select(
+        F.input_file_name().alias("file"),
+        rest.rlike(tags).alias("clean"),
+        F.nullif(F.regexp_extract(rest, tags, 1), F.lit("")).alias("opened"),
+        F.nullif(F.regexp_extract(rest, tags, 2), F.lit("")).alias("closed"),
+    )
+    files = parts.groupBy("file").agg(
+        F.every("clean").alias("clean"), F.count("opened").alias("opened"), F.count("closed").alias("closed"),
+        (F.max("opened") == F.max("closed")).alias("same"),
+    )
+    bad = files.where(~F.coalesce(F.col("clean") & (F.col("opened") == 1) & (F.col("closed") == 1) & F.col("same"), F.lit(False)))
+    first = bad.select("file").first()
+    if first is not None:
+        raise MalformedXml(f"cut off or malformed: {first['file']}")
+
+
 def read_records(spark: SparkSession, path: str, row_tag: str = "price") -> DataFrame:
-    """One row per ``row_tag`` element: ``record`` holds its raw XML text."""
+    """One row per ``row_tag`` element, empty ones included: ``record`` holds its raw XML text.
+
+    The files are first read once to see that they are whole; :class:`MalformedXml` is raised if one is not.
+    """
     chunks = spark.read.option("lineSep", f"</{row_tag}>").text(path)
-    start = F.regexp_extract("value", rf"(?s)(<{row_tag}[\s>/].*)$", 1)
-    return chunks.select(start.alias("_r")).where(F.col("_r") != "").select(
-        F.concat("_r", F.lit(f"</{row_tag}>")).alias("record")
-    )
+    # An element without content, or else the start of one that runs to the end of the chunk.
+    elements = rf"<{row_tag}(?:\s[^<>]*)?/>|<{row_tag}(?:\s[^<>]*)?>(?s:.*)"
+    _check_files(chunks, elements)
+    found = chunks.select(F.explode(F.regexp_extract_all("value", F.lit(elements), F.lit(0))).alias("_r"))
+    whole = F.col("_r").rlike(r"^<[^<>]*/>$")
+    return found.select(F.when(whole, F.col("_r")).otherwise(F.concat("_r", F.lit(f"</{row_tag}>"))).alias("record"))
 
 
 def parse_records(records: DataFrame, schema: T.StructType, mode: str = "FAILFAST") -> DataFrame:
@@ -56,7 +88,7 @@ def type_price_fields(text: DataFrame) -> DataFrame:
     cols = [F.col("fininstrmgnlattrbts_id"), typed_date.alias("trd_dt"), F.col("ccy")]
     fits = ~F.col("is_malformed") & (F.col("trd_dt").isNull() | typed_date.isNotNull())
     for m in PRICE_MEASURES:
-        t = F.trim(F.col(m))
+        t = F.btrim(F.col(m), F.lit(" \t\r\n"))
         v = F.when(t.rlike(DECIMAL_4DP_PATTERN), t.try_cast(PRICE_DECIMAL))
         cols.append(v.alias(m))
         fits = fits & (F.col(m).isNull() | v.isNotNull())

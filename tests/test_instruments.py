@@ -109,3 +109,14 @@ def test_json_key_profile_counts_lines(spark):
     assert sorted((r.key_name, r.lines) for r in ops.json_key_profile(feed).collect()) == [("a", 2), ("b", 1)]
     validity = sorted((r.line_id, r.is_json, r.is_object) for r in ops.json_validity(feed).collect())
     assert validity == [(0, True, True), (1, True, True), (2, False, False), (3, True, False)]
+
+
+def test_no_accepted_record_has_an_empty_column(spark):
+    # Objects to Python's parser; the first two are beyond the limits of Spark's. All made up.
+    long_number = record("A")[:-1] + ', "extra": ' + "9" * 1500 + "}"
+    deep = record("B")[:-1] + ', "extra": ' + "[" * 1100 + "]" * 1100 + "}"
+    validated = validate(spark, [long_number, deep, "\f" + record("C")])
+    staged = ops.staged_instruments(validated).collect()
+    assert all(v is not None for row in staged for v in row)
+    assert "C" in [row.instrm_id for row in staged]
+    assert len(staged) + ops.rejected_instruments(validated).count() == 3

@@ -168,3 +168,25 @@ def test_failed_check_publishes_nothing_after_it(spark, base, scratch):
     assert wh.read("staged_fx_rate").count() == results[0].rows_staged
     again = staging.run_stage_all_feeds(spark, base, wh)
     assert wh.read("staged_closing_price").count() == again[2].rows_staged == results[2].rows_staged
+
+
+def test_unaccounted_rate_lines_publish_nothing(spark, base, scratch, monkeypatch):
+    from marketmart.sources.warehouse import CheckFailed, Warehouse
+
+    wh = Warehouse(spark, scratch + "/wh")
+    everything = staging.fx_ops.staged_rates
+    monkeypatch.setattr(staging.fx_ops, "staged_rates", lambda validated: everything(validated).limit(5))
+    with pytest.raises(CheckFailed, match="fx_lines_accounted"):
+        staging.run_stage_fx_rates(spark, base, wh)
+    assert not wh.exists("staged_fx_rate")
+
+
+def test_a_fact_of_the_wrong_size_is_not_published(spark, base, scratch):
+    from marketmart.plans import dimensions
+    from marketmart.sources import tables
+    from marketmart.sources.warehouse import CheckFailed, Warehouse
+
+    wh = Warehouse(spark, scratch + "/wh")
+    with pytest.raises(CheckFailed, match="fact_rows"):
+        dimensions.run_build_fact_security(spark, staging.prices_frame(spark, base), tables.instrument_dim(spark, base), wh, 1)
+    assert not wh.exists("fact_security")

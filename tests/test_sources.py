@@ -73,3 +73,54 @@ def test_rate_csv_round_trip(spark, scratch):
     csv_source.write_fx_csv(df, scratch + "/fx_csv")
     got = sorted(map(tuple, csv_source.read_fx_csv(spark, scratch + "/fx_csv").collect()), key=repr)
     assert got == sorted(lines, key=repr)
+
+
+def write_text(spark, path, text):
+    spark.createDataFrame([(text,)], "v string").coalesce(1).write.text(path)
+    return path
+
+
+def test_empty_elements_are_records_of_their_own(spark, scratch):
+    columns = ", ".join(f"{c} string" for c in PRICE_RAW_COLUMNS)
+    rows = [(None,) * 6, ("A", "2021-01-04", "GBP", "\t1.5\n", "2", "1"), (None,) * 6]
+    xml.write_price_xml(spark.createDataFrame(rows, columns).coalesce(1), scratch + "/x")
+    assert sorted(map(tuple, xml.read_price_xml(spark, scratch + "/x").collect()), key=repr) == sorted(rows, key=repr)
+    kept = xml.read_price_xml_dropmalformed(spark, scratch + "/x").collect()
+    assert len(kept) == 3 and [str(r.eod_price) for r in kept if r.ccy] == ["1.5000"]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "<prices><price><ccy>USD</ccy></price><price><ccy>EUR</ccy>",
+        "<prices><price><ccy>USD</ccy></price>",
+        "<prices><price><ccy>USD</ccy></price></bad> & <<price><ccy>EUR</ccy></price></prices>",
+        "<prices><price><ccy>USD</ccy></price></other>",
+    ],
+)
+def test_cut_off_or_stray_markup_stops_the_read(spark, scratch, text):
+    with pytest.raises(xml.MalformedXml):
+        xml.read_price_xml(spark, write_text(spark, scratch + "/x", text))
+
+
+def test_comments_and_declarations_are_no_records(spark, scratch):
+    text = '<?xml version="1.0"?><!-- daily --><prices day="1"><price><ccy>USD</ccy></price><!-- end --></prices>'
+    assert [r.ccy for r in xml.read_price_xml(spark, write_text(spark, scratch + "/x", text)).collect()] == ["USD"]
+
+
+@pytest.mark.parametrize("text", ['[{"a": 1}, {"a": ', '{"a": 1}'])
+def test_a_file_that_is_no_json_array_leaves_the_table_in_place(spark, scratch, text):
+    from marketmart.plans.staging import stage_instrument_files
+    from marketmart.sources.warehouse import Warehouse
+    from tests.test_instruments import record
+
+    wh = Warehouse(spark, scratch + "/wh")
+    stage_instrument_files(spark, write_text(spark, scratch + "/good", f"[{record('A')}]"), wh)
+    with pytest.raises(Exception):
+        stage_instrument_files(spark, write_text(spark, scratch + "/bad", text), wh)
+    assert wh.read("staged_instrument_array").count() == 1
+
+
+def test_a_repeated_key_touches_its_element_only(spark, scratch):
+    path = write_text(spark, scratch + "/j", '[{"a": 1, "a": 2}, {"a": 3}]')
+    assert [r.json_text for r in read_json_array_records(spark, path).orderBy("position").collect()] == ['{"a":2}', '{"a":3}']

@@ -46,3 +46,8 @@ def test_tags_belong_to_the_current_contents(spark, scratch):
     assert wh.tags("t") == {"first", "batch-1"}
     wh.write(spark.range(2), "t")
     assert wh.tags("t") == set()
+
+
+def test_tables_outlive_the_application(spark):
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert Warehouse.for_session(spark).root == f"{folder}/marketmart"
