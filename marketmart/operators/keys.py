@@ -24,7 +24,6 @@ def assign_keys(
     key_col: str,
     start: int = 0,
     partitions: int | None = None,
-    single_task_max_rows: int = 200_000,
 ) -> DataFrame:
     """Give each row ``start + 1, start + 2, ...`` following ``order_by`` ascending (a total order).
 
@@ -32,14 +31,8 @@ def assign_keys(
     boundaries and row positions stay fixed even if an executor is lost. Per-partition row counts
     (one row per partition) give each partition its offset; no task ever holds all rows, and keys do not
     depend on how the input was partitioned. Needs a checkpoint directory on the SparkContext.
-
-    Inputs of at most ``single_task_max_rows`` rows (counted first) are numbered by one ordered
-    window instead: exact, and cheaper than the checkpoint for small batches of new keys.
     """
     spark = df.sparkSession
-    if df.count() <= single_task_max_rows:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(key_col, (F.row_number().over(w) + F.lit(start)).cast("bigint"))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (

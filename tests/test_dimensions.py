@@ -137,7 +137,7 @@ def test_keys_do_not_depend_on_partitioning(spark):
     ordered = sorted(expected)
     expected = {k: i + 101 for i, k in enumerate(ordered)}
     for parts in (1, 3, 7):
-        keyed = assign_keys(df.repartition(parts), ["k"], "key", start=100, partitions=parts, single_task_max_rows=0)
+        keyed = assign_keys(df.repartition(parts), ["k"], "key", start=100, partitions=parts)
         assert {r.k: r.key for r in keyed.collect()} == expected
     small = assign_keys(df, ["k"], "key", start=100)
     assert {r.k: r.key for r in small.collect()} == expected
