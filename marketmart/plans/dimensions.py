@@ -252,7 +252,7 @@ def monthly_close_by_instrument(spark: SparkSession, base_dir: str) -> DataFrame
 # ---- price fact upsert ---------------------------------------------------------------------------
 
 
-def apply_price_batch(wh: Warehouse, table: str, batch_latest: DataFrame, tag: str, batch_wins: bool = True) -> bool:
+def apply_price_batch(wh: Warehouse, table: str, batch_latest: DataFrame, tag: str) -> bool:
     """Upsert one batch (already one row per key) into a year-partitioned price table.
 
     Only the trade years the batch touches are read and rewritten. A batch whose tag is already
@@ -264,11 +264,8 @@ def apply_price_batch(wh: Warehouse, table: str, batch_latest: DataFrame, tag: s
     current = wh.read(table)
     touched = batch.select("year").distinct()
     existing = current.join(touched, "year", "left_semi")
-    if batch_wins:
-        kept = existing.join(batch.select(*PRICE_KEY), PRICE_KEY, "left_anti")
-        merged = kept.unionByName(batch.select(*existing.columns))
-    else:
-        merged = dim_ops.upsert_latest(existing, batch.select(*existing.columns), PRICE_KEY, ["received_at", "eod_price"])
+    kept = existing.join(batch.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+    merged = kept.unionByName(batch.select(*existing.columns))
     wh.replace_partitions(merged, table, "year", tag=tag)
     return True
 
