@@ -165,6 +165,21 @@ def test_licences_and_fingerprints(spark, docs, rows):
     assert sorted((r["doc_id"], r["next"]) for r in followed) == sorted(zip(order, order[1:] + order[:1]))
 
 
+def test_licence_notices_inside_longer_texts(spark):
+    """The names and sentences around the notices are made up for the test."""
+    permission = licenses.LICENSE_TEMPLATES["MIT"][2]
+    texts = [
+        (1, "Copyright (c) 2020 Jane Doe. Released under the MIT License. Call again."),
+        (2, f"Jane Doe wrote this. {permission} {' '.join(WORDS * 20)}"),
+        (3, "river stone this work is licensed under the GNU\nGeneral Public License,\nversion 2. market"),
+        (4, "distributed under the MIT License. Licensed under CC BY 4.0. Released under the MIT License."),
+        (5, "the MIT campus; a License to river; Released stone under"),
+    ]
+    got = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(1, "MIT"), (2, "MIT"), (3, "GPL-2.0"), (4, "CC-BY-4.0"), (4, "MIT"), (4, "MIT")]
+    assert {r["notice"] for r in got if r["doc_id"] in (1, 2)} == {"Released under the MIT License.", permission}
+
+
 def test_edited_texts_and_stream(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = [(r["doc_id"], r["text"] or "") for r in corpus.documents(spark, base).orderBy("doc_id").collect()]
