@@ -180,6 +180,22 @@ def test_licence_notices_inside_longer_texts(spark):
     assert {r["notice"] for r in got if r["doc_id"] in (1, 2)} == {"Released under the MIT License.", permission}
 
 
+def test_notices_of_many_licences(spark):
+    """The sentences are made up for the test."""
+    texts = {
+        "Copyright 2020 Jane Doe. All rights reserved.": ["All-Rights-Reserved"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "River is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "Pictures are licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the River License.": [],
+    }
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    got = licenses.scan_licenses(docs).collect()
+    assert {t: [r["license"] for r in got if r["doc_id"] == t] for t in texts} == texts
+
+
 def test_edited_texts_and_stream(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = [(r["doc_id"], r["text"] or "") for r in corpus.documents(spark, base).orderBy("doc_id").collect()]
