@@ -21,8 +21,15 @@ def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave out documents without a language: those that have no letters."""
-    judged = docs.withColumn("_language", language.language(F.col("text"), language.fit_languages(docs)))
+    """Leave out documents without a language: those that have no letters.
+
+    A text with letters always has a nearest language and stays, whichever it is. It stays too where no document is labelled
+    with a language, so that none can be learnt.
+    """
+    languages = language.fit_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = docs.withColumn("_language", language.language(F.col("text"), languages))
     return judged.where(F.col("_language.lang") != language.UNDETERMINED).select(docs.columns)
 
 

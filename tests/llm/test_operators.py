@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marketmart.llm import byte_model, corpus, decontamination, language, licenses, merkle, simhash, token_files, toxicity, url_rules, word_bpe
 from marketmart.llm.components import connected_components
 
@@ -129,6 +130,11 @@ def test_languages(spark):
     assert all(r["lang"] == r["l"]["lang"] and 0 <= r["l"]["score"] <= 1 for r in got)
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    texts = spark.createDataFrame([(1, "river stone", None), (2, "12 !", None), (3, None, None), (4, "é", None)], "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, texts, "").collect()) == [1, 4]
+
+
 def test_byte_model_is_a_distribution_and_knows_its_texts(docs, rows):
     codes, _ = byte_model.grams(pa.array([t for _, t, *_ in rows]), 3)
     different, n = np.unique(codes, return_counts=True)
