@@ -148,6 +148,14 @@ def test_byte_model_is_a_distribution_and_knows_its_texts(docs, rows):
     assert all(r["score"] < 0 and r["base_score"] < 0 and 1 <= r["n_known"] <= r["n_tokens"] for r in got)
 
 
+def test_byte_scores_do_not_depend_on_what_fits_in_a_task(docs):
+    def scores(max_nodes: int) -> list[float]:
+        return [r["score"] for r in byte_model.score_texts(docs, F.col("doc_id") % 2 == 0, max_nodes=max_nodes).orderBy("doc_id", "score").collect()]
+
+    whole = scores(10_000_000)
+    assert scores(3000) == pytest.approx(whole) and scores(10) == pytest.approx(whole)
+
+
 def test_url_rules(spark):
     rules = [url_rules.UrlRule("org", "/", "allow"), url_rules.UrlRule("a.org", "/x/", "block"), url_rules.UrlRule("a.org", "/x/y", "allow")]
     urls = {
