@@ -265,6 +265,23 @@ def basket_bridge(dim: DataFrame, keys: DataFrame | None = None) -> DataFrame:
 # ---- security fact -------------------------------------------------------------------------------
 
 
+def instrument_lookup(dim: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per current instrument id with its instrument and basket keys.
+
+    Instruments without a basket stay out of the join, which would send them all to one task.
+    """
+    current = dim.where(F.col("current_active") == 1).groupBy("instrm_id").agg(
+        F.max(F.struct("instrm_key", "undlyng_type", "undlyng_isins")).alias("_r")
+    )
+    lookup = current.select(
+        F.col("instrm_id").alias("_iid"),
+        F.col("_r.instrm_key").alias("instrm_key"),
+        F.when((F.col("_r.undlyng_type") == "Bskt") & (F.col("_r.undlyng_isins") != ""), F.col("_r.undlyng_isins")).alias("_bskt"),
+    )
+    with_basket = lookup.where("_bskt is not null").join(keys.withColumnRenamed("undlyng_isins", "_bskt"), "_bskt", "left")
+    return with_basket.unionByName(lookup.where("_bskt is null"), allowMissingColumns=True)
+
+
 def fact_security(
     staged_prices: DataFrame,
     dim: DataFrame,
@@ -279,15 +296,7 @@ def fact_security(
     The instrument side is reduced to one row per id before the join, so the join never fans out; the
     hot instrument's many price rows stream through the join, and AQE splits a skewed partition.
     """
-    current = dim.where(F.col("current_active") == 1).groupBy("instrm_id").agg(
-        F.max(F.struct("instrm_key", "undlyng_type", "undlyng_isins")).alias("_r")
-    )
-    lookup = current.select(
-        F.col("instrm_id").alias("_iid"),
-        F.col("_r.instrm_key").alias("instrm_key"),
-        F.when((F.col("_r.undlyng_type") == "Bskt") & (F.col("_r.undlyng_isins") != ""), F.col("_r.undlyng_isins")).alias("_bskt"),
-    )
-    lookup = lookup.join(keys.withColumnRenamed("undlyng_isins", "_bskt"), "_bskt", "left")
+    lookup = instrument_lookup(dim, keys)
     if dim_rows is not None:
         # The lookup has at most one row per dimension row: broadcast it while that bound is small.
         lookup = broadcast_if_small(lookup, dim_rows)

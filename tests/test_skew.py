@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from marketmart.operators import dimensions as dim_ops
 from marketmart.operators import prices as price_ops
 from marketmart.schemas import PRICE_FEED_SCHEMA
 
@@ -57,3 +58,26 @@ def test_yearly_stats_under_skew(spark):
     assert {k: r.avg_eod_price for k, r in stats.items()} == {k: v for k, v in want.items() if v >= 10}
     assert all(r.sum_eod_price_converted == sums[k] for k, r in stats.items())
     assert (2021, "HOT") in stats
+
+
+def test_instruments_without_a_basket_are_spread_over_tasks(spark):
+    """Made-up instruments, of which one in ten has a basket."""
+    basket = F.when(F.col("id") % 10 == 0, F.concat(F.lit("A,B"), F.col("id") % 3))
+    kind = F.when(basket.isNotNull(), F.lit("Bskt")).otherwise(F.lit("Sngl"))
+    dim = spark.range(1000).select(
+        F.concat(F.lit("ID"), "id").alias("instrm_id"), F.col("id").alias("instrm_key"), F.lit(1).alias("current_active"),
+        kind.alias("undlyng_type"), basket.alias("undlyng_isins"),
+    )
+    keys = spark.createDataFrame([("A,B0", 1), ("A,B1", 2), ("A,B2", 3)], "undlyng_isins string, basket_key bigint")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = dim_ops.instrument_lookup(dim, keys).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r["_iid"]: r["basket_key"] for r in rows} == {f"ID{i}": i % 3 + 1 if i % 10 == 0 else None for i in range(1000)}
+    alone = [r["task"] for r in rows if r["basket_key"] is None]
+    assert max(alone.count(t) for t in set(alone)) < len(alone) / 2
