@@ -265,6 +265,17 @@ def basket_bridge(dim: DataFrame, keys: DataFrame | None = None) -> DataFrame:
 # ---- security fact -------------------------------------------------------------------------------
 
 
+def date_key(day: str, calendar_start: str = CALENDAR_START, calendar_end: str = CALENDAR_END) -> Column:
+    """The calendar's key of a day, NULL outside the calendar: days since its first day, without a join."""
+    first, last = F.lit(calendar_start).cast("date"), F.lit(calendar_end).cast("date")
+    return F.when(F.col(day).between(first, last), F.datediff(day, first) + 1).cast("bigint")
+
+
+def current_keys(dim: DataFrame) -> DataFrame:
+    """The largest active instrument key of each id."""
+    return dim.where(F.col("current_active") == 1).groupBy("instrm_id").agg(F.max("instrm_key").alias("instrm_key"))
+
+
 def instrument_lookup(dim: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per current instrument id with its instrument and basket keys.
 
@@ -301,9 +312,6 @@ def fact_security(
         # The lookup has at most one row per dimension row: broadcast it while that bound is small.
         lookup = broadcast_if_small(lookup, dim_rows)
     joined = staged_prices.join(lookup, staged_prices["fininstrmgnlattrbts_id"] == lookup["_iid"], "left")
-    in_calendar = (F.col("trd_dt") >= F.lit(calendar_start).cast("date")) & (
-        F.col("trd_dt") <= F.lit(calendar_end).cast("date")
-    )
     return joined.select(
         F.col("fininstrmgnlattrbts_id").alias("instrm_id"),
         "trd_dt",
@@ -313,13 +321,38 @@ def fact_security(
         "eod_price_converted",
         "day_high_price_converted",
         "day_low_price_converted",
-        F.when(in_calendar, F.datediff("trd_dt", F.lit(calendar_start).cast("date")) + 1).cast("bigint").alias("trd_date_key"),
+        date_key("trd_dt", calendar_start, calendar_end).alias("trd_date_key"),
         F.col("instrm_key").cast("bigint"),
         F.col("basket_key").cast("bigint"),
         F.year("trd_dt").cast("int").alias("year"),
     )
 
 
+def underlying_yearly_closes(fact: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per underlying and year, the GBP closes of the baskets that contain it.
+
+    The fact is first reduced to one row per basket, instrument and year, so the many-to-many join with the bridge sees sums
+    and not prices. An instrument has one basket, so the joined rows of an underlying and year are its distinct instruments.
+    """
+    sums = (
+        fact.where(F.col("basket_key").isNotNull() & F.col("year").isNotNull())
+        .groupBy("basket_key", "instrm_key", "year")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("eod_price_converted").alias("_sum"), F.count("eod_price_converted").alias("_n"))
+    )
+    members_of = bridge.select("basket_key", "instrm_key", F.trim("isin").alias("isin")).where("isin != ''").distinct()
+    # These widths leave the quotient 17 decimals, enough to round the mean half up correctly.
+    mean = F.try_divide(F.sum("_sum").cast("decimal(22,4)"), F.sum("_n").cast("decimal(12,0)"))
+    return (
+        sums.join(members_of, ["basket_key", "instrm_key"])
+        .groupBy("isin", "year")
+        .agg(
+            F.count(F.lit(1)).alias("instruments"),
+            F.sum("_rows").alias("price_rows"),
+            F.round(mean, 8).cast("decimal(14,8)").alias("avg_close_gbp"),
+        )
+    )
+
+
 def upsert_latest(existing: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Rows of ``existing`` and ``batch`` reduced to the greatest ``order`` per key (batch wins ties)."""
     cols = existing.columns
@@ -329,73 +362,85 @@ def upsert_latest(existing: DataFrame, batch: DataFrame, keys: list[str], order:
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in order + rest]).select(*cols)
 
 
-# ---- replay of daily batches in one pass ---------------------------------------------------------
+# ---- log of what daily batches change -----------------------------------------------------------------
 
 
 def _batch_now(day: Column, time_of_day: str) -> Column:
     return F.to_timestamp(F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" " + time_of_day)))
 
 
-def replay_merges(dim: DataFrame, staged: DataFrame, time_of_day: str = "18:00:00") -> DataFrame:
-    """The dimension after applying every ``feed_date`` batch of ``staged`` through the default merge,
-    in date order, with as_of = the batch day and now = that day at ``time_of_day``; computed in one
-    pass instead of one merge per day.
+def batch_changes(dim: DataFrame, staged: DataFrame, time_of_day: str = "18:00:00") -> DataFrame:
+    """Every dimension row that a ``feed_date`` batch of ``staged`` inserts or renames, as it stands after that batch.
 
-    Per id and batch only the first row matters (greatest list, then smallest line_id). A new id is
-    inserted from its first batch, keyed in (batch day, id) order above the dimension's largest key.
-    Afterwards a row's names are those of the last qualifying batch (first row terminating after the
-    start of the batch day), and its last_modified_date is the last batch whose names differed from the
-    names before it: the row's own for the first qualifying batch, the previous qualifying batch's after.
-    Everything is grouped by id, so no task sees more than one instrument's batches.
+    The batches go through the default merge in date order, with as_of = the batch day and now = that day at
+    ``time_of_day``; all of them are worked out in one pass. Output: ``feed_date``, ``change`` ('insert' or 'update'), the
+    names just before (``old_fullnm``, ``old_shrtnm``; NULL for inserts) and the dimension's columns.
+
+    Per id and batch only the first row matters (greatest list, then smallest line_id). A new id is inserted from its first
+    batch, keyed in (batch day, id) order above the dimension's largest key. A later batch renames the id's rows if its first
+    row terminates after the start of the batch day and its names differ from those before it: the row's own for the first
+    such batch, the previous such batch's after. Windows are by id and hold one row per batch day at most.
     """
     first = first_per_id(staged, ["instrm_id", "feed_date"])
 
-    known = dim.select("instrm_id").distinct()
-    fresh = first.join(known, "instrm_id", "left_anti")
+    fresh = first.join(dim.select("instrm_id").distinct(), "instrm_id", "left_anti")
     rest = [c for c in fresh.columns if c not in ("instrm_id", "feed_date")]
     earliest = fresh.groupBy("instrm_id").agg(F.min(F.struct("feed_date", *rest)).alias("_r"))
     inserted = earliest.select("instrm_id", "_r.*").select(*fresh.columns)
     keyed = assign_keys(inserted, ["feed_date", "instrm_id"], "instrm_key", max_key(dim, "instrm_key"))
+    now = _batch_now(F.col("feed_date"), time_of_day)
     new_rows = keyed.select(
+        "feed_date",
         "instrm_key",
         *INSTRUMENT_STAGED_COLUMNS,
         basket_array("undlyng_isins").alias("basket_array"),
-        _batch_now(F.col("feed_date"), time_of_day).alias("created_date"),
-        _batch_now(F.col("feed_date"), time_of_day).alias("last_modified_date"),
+        now.alias("created_date"),
+        now.alias("last_modified_date"),
         F.lit(1).cast("int").alias("current_active"),
-        F.col("feed_date").alias("_origin"),
     )
-    base = dim.select(*DIM_INSTRUMENT_COLUMNS, F.lit(None).cast("date").alias("_origin")).unionByName(new_rows)
-
-    qualifying = first.where(F.col("trad_termntndt") > F.to_timestamp(F.col("feed_date").cast("string"), "yyyy-MM-dd"))
-    origins = keyed.select("instrm_id", F.col("feed_date").alias("_ins"))
-    relevant = (
-        qualifying.join(origins, "instrm_id", "left")
-        .where(F.col("_ins").isNull() | (F.col("feed_date") > F.col("_ins")))
-        .select("instrm_id", "feed_date", F.struct("instrm_fullnm", "instrm_shrtnm").alias("_names"))
+
+    unexpired = first.where(F.col("trad_termntndt") > F.to_timestamp(F.col("feed_date").cast("string"), "yyyy-MM-dd"))
+    origins = keyed.select("instrm_id", F.col("feed_date").alias("_inserted"))
+    names = F.struct("instrm_fullnm", "instrm_shrtnm")
+    by_day = Window.partitionBy("instrm_id").orderBy("feed_date")
+    renames = (
+        unexpired.join(origins, "instrm_id", "left")
+        .where(F.col("_inserted").isNull() | (F.col("feed_date") > F.col("_inserted")))
+        .select(F.col("instrm_id").alias("_id"), "feed_date", names.alias("_new"), F.lag(names).over(by_day).alias("_before"))
+        .where(F.col("_before").isNull() | _differs(F.col("_new"), F.col("_before")))
+    )
+    rows = dim.select(*DIM_INSTRUMENT_COLUMNS).unionByName(new_rows.drop("feed_date"))
+    renamed = (
+        rows.join(renames, F.col("instrm_id") == F.col("_id"))
+        .withColumn("_old", F.coalesce("_before", names))
+        .where(_differs(F.col("_new"), F.col("_old")))
     )
-    w_seq = Window.partitionBy("instrm_id").orderBy("feed_date")
-    sequenced = relevant.withColumn("_prev", F.lag("_names").over(w_seq))
-    per_id = sequenced.groupBy(F.col("instrm_id").alias("_uid")).agg(
-        F.min(F.struct("feed_date", "_names")).alias("_first"),
-        F.max(F.struct("feed_date", "_names")).alias("_last"),
-        F.max(F.when(F.col("_prev").isNotNull() & _differs(F.col("_names"), F.col("_prev")), F.col("feed_date"))).alias(
-            "_changed"
-        ),
+    changed = {"instrm_fullnm": F.col("_new.instrm_fullnm"), "instrm_shrtnm": F.col("_new.instrm_shrtnm"), "last_modified_date": now}
+    updates = renamed.select(
+        "feed_date",
+        F.lit("update").alias("change"),
+        F.col("_old.instrm_fullnm").alias("old_fullnm"),
+        F.col("_old.instrm_shrtnm").alias("old_shrtnm"),
+        *[changed.get(c, F.col(c)).alias(c) for c in DIM_INSTRUMENT_COLUMNS],
     )
-    joined = base.join(per_id, base["instrm_id"] == per_id["_uid"], "left")
-    own = F.struct("instrm_fullnm", "instrm_shrtnm")
-    has_update = F.col("_last").isNotNull()
-    first_differs = has_update & _differs(F.col("_first._names"), own)
-    stamp_day = F.coalesce(F.col("_changed"), F.when(first_differs, F.col("_first.feed_date")))
-    out = []
-    for c in DIM_INSTRUMENT_COLUMNS:
-        if c == "instrm_fullnm":
-            out.append(F.when(has_update, F.col("_last._names.instrm_fullnm")).otherwise(F.col(c)).alias(c))
-        elif c == "instrm_shrtnm":
-            out.append(F.when(has_update, F.col("_last._names.instrm_shrtnm")).otherwise(F.col(c)).alias(c))
-        elif c == "last_modified_date":
-            out.append(F.when(stamp_day.isNotNull(), _batch_now(stamp_day, time_of_day)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+    inserts = new_rows.select(
+        "feed_date",
+        F.lit("insert").alias("change"),
+        F.lit(None).cast("string").alias("old_fullnm"),
+        F.lit(None).cast("string").alias("old_shrtnm"),
+        *DIM_INSTRUMENT_COLUMNS,
+    )
+    return inserts.unionByName(updates)
+
+
+def dimension_as_of(dim: DataFrame, changes: DataFrame, day: str | None = None) -> DataFrame:
+    """The dimension as it stood after the batch of ``day`` (yyyy-MM-dd; default: after the last one).
+
+    ``dim`` is the dimension before the first logged batch. Of each key, the latest row up to that day counts.
+    """
+    logged = changes if day is None else changes.where(F.col("feed_date") <= F.lit(day).cast("date"))
+    columns = F.struct("feed_date", *[c for c in DIM_INSTRUMENT_COLUMNS if c != "instrm_key"])
+    versions = dim.withColumn("feed_date", F.lit(None).cast("date")).select("instrm_key", columns.alias("_r")).unionByName(
+        logged.select("instrm_key", columns.alias("_r"))
+    )
+    return versions.groupBy("instrm_key").agg(F.max("_r").alias("_r")).select("instrm_key", "_r.*").select(*DIM_INSTRUMENT_COLUMNS)

@@ -12,9 +12,11 @@ from marketmart.schemas import RATE_DECIMAL, STAGED_RATE_COLUMNS
 def validate_rate_lines(feed: DataFrame) -> DataFrame:
     """Type every raw rate line and attach the sorted list of reasons it fails.
 
-    Input columns: fx_date, ccy_pair, fx_rate (raw text). Output adds the four staged columns and
-    ``reasons`` (empty for a good line). Staged and rejected rows are two filters of this one frame.
+    Input columns: fx_date, ccy_pair, fx_rate (raw text), and malformed_record where a file reader gives it: a record that
+    has one is rejected as ``bad_record``. Output adds the four staged columns and ``reasons`` (empty for a good line).
+    Staged and rejected rows are two filters of this one frame.
     """
+    malformed = F.col("malformed_record").isNotNull() if "malformed_record" in feed.columns else F.lit(False)
     from_ccy, to_ccy = split_pair("ccy_pair")
     typed = feed.select(
         "*",
@@ -22,6 +24,7 @@ def validate_rate_lines(feed: DataFrame) -> DataFrame:
         from_ccy.alias("_from"),
         to_ccy.alias("_to"),
         parse_rate("fx_rate").alias("_rate"),
+        malformed.alias("_malformed"),
     )
     bad_pair = (
         F.col("_from").isNull()
@@ -40,6 +43,7 @@ def validate_rate_lines(feed: DataFrame) -> DataFrame:
             (F.col("_date").isNull(), "bad_date"),
             (F.coalesce(bad_pair, F.lit(True)), "bad_pair"),
             (F.col("_rate").isNull(), "bad_rate"),
+            (F.col("_malformed"), "bad_record"),
         ).alias("reasons"),
     )
 

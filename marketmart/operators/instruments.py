@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmart.functions.baskets import canonical_basket, members
+from marketmart.functions.baskets import canonical_basket, members, trimmed_members
 from marketmart.functions.json_text import JSON_BLANKS, JSON_OBJECT, json_kind
 from marketmart.functions.parsing import evaluate_once, parse_iso_instant
 from marketmart.operators.keys import row_number_within
@@ -150,6 +150,25 @@ def member_preview(staged: DataFrame, limit: int = 2000, isin_length: int = 12)
     )
 
 
+def underlying_changes(dim: DataFrame, latest: DataFrame) -> DataFrame:
+    """Underlyings that an instrument gained or lost between its dimension row and its latest delivered record.
+
+    The dimension row is the active one with the largest key. Both lists are compared as sets of trimmed members, so order,
+    repeats and spaces don't matter. Instruments that only one side knows are left out.
+    """
+    current = dim.where(F.col("current_active") == 1).groupBy("instrm_id").agg(
+        F.max(F.struct("instrm_key", "undlyng_isins"))["undlyng_isins"].alias("_old")
+    )
+    both = current.join(latest.select("instrm_id", F.col("undlyng_isins").alias("_new")), "instrm_id")
+    lists = both.select("instrm_id", *[F.coalesce(trimmed_members(c), F.array().cast("array<string>")).alias(c) for c in ("_old", "_new")])
+
+    def marked(these: str, others: str, change: str) -> Column:
+        return F.transform(F.array_except(these, others), lambda m: F.struct(m.alias("isin"), F.lit(change).alias("change")))
+
+    changes = F.concat(marked("_new", "_old", "added"), marked("_old", "_new", "removed"))
+    return lists.select("instrm_id", F.inline(changes))
+
+
 # ---- duplicates ---------------------------------------------------------------------------------
 
 

@@ -72,6 +72,46 @@ def prices_with_match(feed: DataFrame, rates: DataFrame) -> DataFrame:
     return join_rates(prices, rates).withColumn("_matched", F.col("_fx_date").isNotNull())
 
 
+# ---- prices without a rate on their date ---------------------------------------------------------
+
+
+def earlier_rates(prices: DataFrame, rates: DataFrame, base: str = BASE_CCY) -> DataFrame:
+    """For each currency and trade date that has foreign prices but no rate, the currency's latest earlier rates.
+
+    One row per (ccy, trd_dt) and staged rate of that currency on ``rate_date``, the latest rate date before ``trd_dt``; one
+    row with NULLs where there is none. The earlier date is found once per currency and day, over currencies times days
+    instead of over prices.
+    """
+    wanted = (
+        prices.where((F.col("ccy") != base) & F.col("trd_dt").isNotNull())
+        .select("ccy", F.col("trd_dt").alias("day"))
+        .distinct()
+        .withColumn("rate_date", F.lit(None).cast("date"))
+    )
+    quoted = rates.select(F.col("from_ccy").alias("ccy"), F.col("fx_date").alias("day")).distinct()
+    by_day = wanted.unionByName(quoted.withColumn("rate_date", F.col("day"))).groupBy("ccy", "day").agg(
+        F.max("rate_date").alias("rate_date"), F.count_if(F.col("rate_date").isNull()).alias("wanted")
+    )
+    earlier = Window.partitionBy("ccy").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = by_day.select(
+        "ccy", "day", "wanted", F.col("rate_date").alias("own"), F.max("rate_date").over(earlier).alias("rate_date")
+    ).where((F.col("wanted") > 0) & F.col("own").isNull())
+    r = rates.select(F.col("from_ccy").alias("_from_ccy"), F.col("fx_date").alias("_fx_date"), "fx_rate")
+    same_quote = (F.col("ccy") == F.col("_from_ccy")) & (F.col("rate_date") == F.col("_fx_date"))
+    return gaps.join(r, same_quote, "left").select("ccy", F.col("day").alias("trd_dt"), "rate_date", "fx_rate")
+
+
+def convert_at_earlier_rates(prices: DataFrame, fill: DataFrame) -> DataFrame:
+    """The prices of the currencies and dates in ``fill`` (see :func:`earlier_rates`), converted at its rates.
+
+    A plain equality join: a price row appears once per rate found, and once without a rate where there is none.
+    """
+    converted = _converted(F.col("eod_price"), F.col("fx_rate"), F.lit(False))
+    return prices.join(fill, ["ccy", "trd_dt"]).select(
+        "fininstrmgnlattrbts_id", "trd_dt", "ccy", "eod_price", "rate_date", "fx_rate", converted.alias("eod_price_converted")
+    )
+
+
 # ---- reports over staged prices -----------------------------------------------------------------
 
 
@@ -190,6 +230,46 @@ def latest_per_key(feed_clean: DataFrame) -> DataFrame:
     )
 
 
+def close_returns(latest: DataFrame) -> DataFrame:
+    """Each close with the same instrument's close of the trade date before, and the relative change between them.
+
+    ``latest`` holds one row per (instrument, trade date). An instrument's dates are cut into years, which are worked on by
+    different tasks; the first close of a year takes its predecessor from a small table of each year's last close. No task
+    therefore holds an instrument's whole history.
+    """
+    key = "fininstrmgnlattrbts_id"
+    priced = latest.where(F.col("eod_price").isNotNull()).select(key, "trd_dt", "eod_price", F.year("trd_dt").alias("_year"))
+    last = F.max(F.struct("trd_dt", "eod_price")).alias("_last")
+    by_year = Window.partitionBy(key).orderBy("_year")
+    before = priced.groupBy(key, "_year").agg(last).select(key, "_year", F.lag("_last").over(by_year).alias("_year_before"))
+    in_year = Window.partitionBy(key, "_year").orderBy("trd_dt")
+    stepped = priced.withColumn("_before", F.lag(F.struct("trd_dt", "eod_price")).over(in_year)).join(before, [key, "_year"])
+    prev = F.coalesce("_before", "_year_before")
+    close, prev_close = F.col("eod_price"), prev["eod_price"]
+    change = (close - prev_close).cast("double") / F.nullif(prev_close.cast("double"), F.lit(0.0))
+    return stepped.select(
+        key, "trd_dt", "eod_price", prev["trd_dt"].alias("prev_trd_dt"), prev_close.alias("prev_close"), change.alias("close_return")
+    )
+
+
+def daily_coverage(feed_clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Price rows and distinct instruments on each day of ``calendar``; days without prices stay, with zeros."""
+    key = "fininstrmgnlattrbts_id"
+    days = calendar.agg(F.min("full_date").alias("_from"), F.max("full_date").alias("_to")).first()
+    rows = feed_clean.where(F.col("trd_dt").between(F.lit(days["_from"]), F.lit(days["_to"])))
+    # First per instrument and day, so that a busy day or instrument is counted in parts.
+    per_id = rows.groupBy("trd_dt", key).agg(F.count(F.lit(1)).alias("_rows"))
+    per_day = per_id.groupBy("trd_dt").agg(F.sum("_rows").alias("_rows"), F.count(key).alias("_ids"))
+    joined = calendar.join(per_day, calendar["full_date"] == per_day["trd_dt"], "left")
+    return joined.select(
+        "full_date",
+        "date_key",
+        "date_desc",
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("price_rows"),
+        F.coalesce("_ids", F.lit(0)).cast("bigint").alias("instruments"),
+    )
+
+
 def range_anomalies(feed_clean: DataFrame) -> DataFrame:
     """Per instrument and trade year: priced rows, rows whose day high is below the day low, and rows
     whose close lies outside the day's [low, high] range (both bounds present)."""

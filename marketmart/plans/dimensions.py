@@ -22,11 +22,12 @@ from marketmart.plans.staging import (
 )
 from marketmart.session import ensure_utc
 from marketmart.sources import tables
-from marketmart.sources.warehouse import Warehouse, require, scoped_name
+from marketmart.sources.warehouse import Prepared, Warehouse, require, scoped_name
 
 MERGE_AS_OF = "2021-06-30"
 MERGE_NOW = "2021-06-30 18:00:00"
 FACT_CUTOFF = "2020-01-01 00:00:00"
+LOAD_CUTOFF = "2021-04-01 00:00:00"
 PRICE_KEY = ["fininstrmgnlattrbts_id", "trd_dt"]
 PRICE_DIM_COLUMNS = ["fininstrmgnlattrbts_id", "trd_dt", "ccy", "eod_price", "day_high_price", "day_low_price", "received_at"]
 
@@ -71,15 +72,15 @@ def run_merge_dim_instrument(
     table: str = "dim_instrument",
     tag: str | None = None,
 ) -> DataFrame:
-    """Update, purge, insert as one unit: the new dimension and the purged staging rows are written as
-    new versions. Neither is published unless the dimension's keys are unique and it holds every old row
-    plus one row per new id."""
+    """Update, purge, insert as one unit: the new dimension and the purged staging rows are published by one
+    commit, and only if the dimension's keys are unique and it holds every old row plus one row per new id."""
     dim_rows = dim.count()
-    new_ids = dim_ops.purge_known(staged, dim).select("instrm_id").distinct().count()
+    purged = wh.prepare(dim_ops.purge_known(staged, dim), "staged_instrument_purged")
+    new_ids = purged.frame.select("instrm_id").distinct().count()
     merged = dim_ops.merge_instruments(dim, staged, as_of, now)
-    written = wh.write(merged, table, tag=tag, check=_unique_keys_check("instrm_key", dim_rows + new_ids))
-    wh.write(dim_ops.purge_known(staged, dim), "staged_instrument_purged")
-    return written
+    written = wh.prepare(merged, table, tag=tag, check=_unique_keys_check("instrm_key", dim_rows + new_ids))
+    wh.publish(written, purged)
+    return written.frame
 
 
 def _staged_batch(spark: SparkSession, base_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -126,55 +127,60 @@ def patch_instruments(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_ops.apply_patches(tables.instrument_dim(spark, base_dir), tables.instrument_patch(spark, base_dir))
 
 
-def replay_instrument_batches(spark: SparkSession, base_dir: str, table: str = "dim_instrument_replay") -> DataFrame:
-    """Rebuild the instrument dimension by applying each delivery day's batch, in date order, through
-    the default merge (as_of = the day, now = the day at 18:00).
+def run_log_instrument_changes(spark: SparkSession, base_dir: str, wh: Warehouse, table: str) -> DataFrame:
+    """Bring the log of dimension changes up to the last delivered batch and return it.
 
-    The feed is validated once and staged with its delivery date. With nothing applied yet, all days are
-    applied in one distributed pass and written as one version tagged with the last day; when earlier
-    days are already applied, each later day is merged on its own and written as one version tagged
-    with its day, so a restart resumes after the last applied day. Lines filed late belong to their
-    own feed_date's batch.
+    Each run works out all batches after the last logged one together and adds their changes in one commit tagged with the
+    last day. A run that stops before it adds nothing, and the next one starts from the same day.
+    """
+    dim = tables.instrument_dim(spark, base_dir)
+    validated = validate_instrument_records(tables.instrument_feed(spark, base_dir))
+    pending = wh.write(staged_instruments(validated, ["line_id", "feed_date"]), "staged_instrument_batches")
+    logged = [t.removeprefix("batch:") for t in wh.tags(table)]
+    if logged:
+        dim = dim_ops.dimension_as_of(dim, wh.read(table))
+        pending = pending.where(F.col("feed_date") > F.lit(max(logged)).cast("date"))
+    last_day = pending.agg(F.max("feed_date")).first()[0]
+    if last_day is None:
+        if not wh.exists(table):
+            wh.append(dim_ops.batch_changes(dim, pending), table)
+        return wh.read(table)
+
+    def keys_are_new(changes: DataFrame) -> None:
+        inserts = changes.where("change = 'insert'")
+        require("inserted_keys_unique", inserts.count(), inserts.select("instrm_key").distinct().count())
+
+    wh.append(dim_ops.batch_changes(dim, pending), table, tag=f"batch:{last_day.isoformat()}", check=keys_are_new)
+    return wh.read(table)
+
+
+def instrument_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each daily instrument batch inserted or renamed in the dimension, with the names before and after.
+
+    The stored log holds whole dimension rows, so ``operators.dimensions.dimension_as_of`` gives the dimension of any past
+    batch date from it.
     """
     ensure_utc(spark)
-    wh = Warehouse.for_session(spark)
-    table = scoped_name(table, base_dir)
-    feed = tables.instrument_feed(spark, base_dir)
-    staged_all = wh.write(
-        staged_instruments(validate_instrument_records(feed), ["line_id", "feed_date"]), "staged_instrument_batches"
+    changes = run_log_instrument_changes(
+        spark, base_dir, Warehouse.for_session(spark), scoped_name("dim_instrument_changes", base_dir)
     )
-    applied = sorted(t.split(":", 1)[1] for t in wh.tags(table) if t.startswith("batch:"))
-    if not applied:
-        days = staged_all.agg(F.max("feed_date")).first()[0]
-        if days is None:
-            return wh.write(tables.instrument_dim(spark, base_dir), table)
-        replayed = dim_ops.replay_merges(tables.instrument_dim(spark, base_dir), staged_all)
-        return wh.write(replayed, table, tag=f"batch:{days.isoformat()}", check=_unique_keys_check("instrm_key"))
-    last = applied[-1]
-    # One row per remaining delivery day reaches the driver: the loop runs over days, never over rows.
-    days = [
-        r["feed_date"].isoformat()
-        for r in staged_all.where(F.col("feed_date") > F.lit(last).cast("date"))
-        .select("feed_date").distinct().orderBy("feed_date").collect()
-    ]
-    dim = wh.read(table)
-    for iso in days:
-        batch = staged_all.where(F.col("feed_date") == F.lit(iso).cast("date")).drop("feed_date")
-        dim = run_merge_dim_instrument(
-            spark, dim, batch, wh, as_of=iso, now=f"{iso} 18:00:00", table=table, tag=f"batch:{iso}"
-        )
-    return dim
-
-
-def replay_instrument_batches_stepwise(spark: SparkSession, dim: DataFrame, staged_all: DataFrame, wh: Warehouse, table: str) -> DataFrame:
-    """The same replay as one merge and one written version per day (used to verify the one-pass form)."""
-    days = [r["feed_date"].isoformat() for r in staged_all.select("feed_date").distinct().orderBy("feed_date").collect()]
-    for iso in days:
-        batch = staged_all.where(F.col("feed_date") == F.lit(iso).cast("date")).drop("feed_date")
-        dim = run_merge_dim_instrument(
-            spark, dim, batch, wh, as_of=iso, now=f"{iso} 18:00:00", table=table, tag=f"batch:{iso}"
-        )
-    return dim
+    return changes.select(
+        "feed_date", "instrm_key", "instrm_id", "change", "old_fullnm", "instrm_fullnm", "old_shrtnm", "instrm_shrtnm"
+    )
+
+
+def replay_instrument_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the instrument dimension by applying each delivery day's batch, in date order, through the default merge
+    (as_of = the day, now = the day at 18:00).
+
+    The days' changes are logged once; the dimension after the last day, as after every other one, is read from the log.
+    Lines filed late belong to their own feed_date's batch.
+    """
+    ensure_utc(spark)
+    changes = run_log_instrument_changes(
+        spark, base_dir, Warehouse.for_session(spark), scoped_name("dim_instrument_changes", base_dir)
+    )
+    return dim_ops.dimension_as_of(tables.instrument_dim(spark, base_dir), changes)
 
 
 # ---- calendar, rates, prices, baskets ------------------------------------------------------------
@@ -236,6 +242,14 @@ def build_fact_security(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def underlying_yearly_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per underlying ISIN and year: instruments, price rows and mean GBP close of the baskets that contain it."""
+    dim = tables.instrument_dim(spark, base_dir)
+    keys = dim_ops.basket_keys(dim)
+    fact = dim_ops.fact_security(prices_frame(spark, base_dir), dim, keys)
+    return dim_ops.underlying_yearly_closes(fact, dim_ops.basket_bridge(dim, keys))
+
+
 def monthly_close_by_instrument(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average GBP close per instrument and month, through the calendar (broadcast: its size is fixed
     by its bounds, 6,575 days)."""
@@ -252,37 +266,98 @@ def monthly_close_by_instrument(spark: SparkSession, base_dir: str) -> DataFrame
 # ---- price fact upsert ---------------------------------------------------------------------------
 
 
+def prepare_price_batch(wh: Warehouse, table: str, current: DataFrame, batch: DataFrame, tag: str) -> Prepared:
+    """Put a batch (one row per key, year included) into a year-partitioned price table, unpublished.
+
+    Rows of ``current`` with a key of the batch give way. Only the trade years of the batch are read and rewritten.
+    """
+    years = [r[0] for r in batch.select("year").distinct().collect()]
+    kept = current.where(F.col("year").isin(years)).join(batch.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+    return wh.prepare_partitions(kept.unionByName(batch.select(*current.columns)), table, "year", tag)
+
+
 def apply_price_batch(wh: Warehouse, table: str, batch_latest: DataFrame, tag: str) -> bool:
     """Upsert one batch (already one row per key) into a year-partitioned price table.
 
-    Only the trade years the batch touches are read and rewritten. A batch whose tag is already
-    committed is skipped, so applying it twice changes nothing. Returns whether it was applied.
+    A batch whose tag is already committed is skipped, so applying it twice changes nothing. Returns whether it was applied.
     """
     if tag in wh.tags(table):
         return False
-    batch = batch_latest.withColumn("year", F.year("trd_dt"))
-    current = wh.read(table)
-    touched = batch.select("year").distinct()
-    existing = current.join(touched, "year", "left_semi")
-    kept = existing.join(batch.select(*PRICE_KEY), PRICE_KEY, "left_anti")
-    merged = kept.unionByName(batch.select(*existing.columns))
-    wh.replace_partitions(merged, table, "year", tag=tag)
+    batch = wh.write(batch_latest.withColumn("year", F.year("trd_dt")), f"{table}_batch")
+    wh.publish(prepare_price_batch(wh, table, wh.read(table), batch, tag))
     return True
 
 
 def merge_fact_security(spark: SparkSession, base_dir: str, cutoff: str = FACT_CUTOFF, table: str = "fact_closing_price") -> DataFrame:
-    """Load prices received before ``cutoff`` as the fact, then upsert the later ones as one batch."""
+    """Load prices received before ``cutoff`` as the fact, then upsert the later ones as one batch.
+
+    Both are published by one commit, so readers never see the fact without its later prices.
+    """
     ensure_utc(spark)
     wh = Warehouse.for_session(spark)
-    clean = clean_price_feed(spark, base_dir)
-    cut = F.to_timestamp(F.lit(cutoff))
-    initial = price_ops.latest_per_key(clean.where(F.col("received_at") < cut))
-    batch = price_ops.latest_per_key(clean.where(F.col("received_at") >= cut))
-    wh.write(initial.withColumn("year", F.year("trd_dt")), table, partition_by="year")
-    apply_price_batch(wh, table, batch, tag=f"received_from:{cutoff}")
+    clean = clean_price_feed(spark, base_dir).withColumn("_late", F.col("received_at") >= F.to_timestamp(F.lit(cutoff)))
+    year = F.year("trd_dt")
+    initial = wh.prepare(price_ops.latest_per_key(clean.where("not _late")).withColumn("year", year), table, partition_by="year")
+    batch = wh.write(price_ops.latest_per_key(clean.where("_late")).withColumn("year", year), f"{table}_batch")
+    wh.publish(initial, prepare_price_batch(wh, table, initial.frame, batch, tag=f"received_from:{cutoff}"))
     return wh.read(table).select(*PRICE_DIM_COLUMNS)
 
 
+# ---- incremental load of dimension and fact ------------------------------------------------------
+
+
+def versioned_price_rows(latest: DataFrame, dim: DataFrame) -> DataFrame:
+    """Latest prices as fact rows, each tied to the instrument version that ``dim`` holds as current."""
+    keys = dim_ops.current_keys(dim).withColumnRenamed("instrm_id", PRICE_KEY[0])
+    return latest.join(keys, PRICE_KEY[0], "left").select(
+        *PRICE_DIM_COLUMNS, dim_ops.date_key("trd_dt").alias("trd_date_key"), "instrm_key", F.year("trd_dt").alias("year")
+    )
+
+
+def load_increment(
+    wh: Warehouse, dim_table: str, fact_table: str, staged: DataFrame, prices: DataFrame, now: str, tag: str
+) -> bool:
+    """Load one delivery of staged instruments and cleaned prices into a history-keeping warehouse.
+
+    The dimension is merged first, so that the new prices point to the versions this delivery brings; older facts keep the
+    version they were loaded with. One commit publishes both tables: a load that stops leaves the previous tables in force.
+    A delivery whose tag is already committed is skipped. Returns whether it was loaded.
+    """
+    if tag in wh.tags(dim_table) | wh.tags(fact_table):
+        return False
+    merged = dim_ops.merge_instruments_history(wh.read(dim_table), staged, now)
+    dim = wh.prepare(merged, dim_table, tag=tag, check=_unique_keys_check("instrm_key"))
+    batch = wh.write(versioned_price_rows(price_ops.latest_per_key(prices), dim.frame), f"{fact_table}_batch")
+    wh.publish(dim, prepare_price_batch(wh, fact_table, wh.read(fact_table), batch, tag))
+    return True
+
+
+def incremental_warehouse_load(spark: SparkSession, base_dir: str, cutoff: str = LOAD_CUTOFF) -> DataFrame:
+    """Load what was delivered from ``cutoff`` on into the warehouse of everything delivered before it.
+
+    Returns the price fact: one row per instrument and trade date with its date key and the key of the instrument version
+    that was current when the price was loaded. The first run builds the warehouse up to the cutoff.
+    """
+    ensure_utc(spark)
+    wh = Warehouse.for_session(spark)
+    dim_table, fact_table = (scoped_name(t, f"{base_dir} {cutoff}") for t in ("dim_instrument_versions", "fact_price_versions"))
+    cut = F.to_timestamp(F.lit(cutoff))
+    prices = clean_price_feed(spark, base_dir)
+    validated = validate_instrument_records(tables.instrument_feed(spark, base_dir))
+    staged = wh.write(staged_instruments(validated, ["line_id", "feed_date"]), "staged_instrument_batches")
+    if not wh.exists(fact_table):
+        early = staged.where(F.col("feed_date") < F.to_date(cut)).drop("feed_date")
+        merged = dim_ops.merge_instruments_history(tables.instrument_dim(spark, base_dir), early, MERGE_NOW)
+        dim = wh.prepare(merged, dim_table, check=_unique_keys_check("instrm_key"))
+        latest = price_ops.latest_per_key(prices.where(F.col("received_at") < cut))
+        wh.publish(dim, wh.prepare(versioned_price_rows(latest, dim.frame), fact_table, partition_by="year"))
+    late = staged.where(F.col("feed_date") >= F.to_date(cut)).drop("feed_date")
+    load_increment(
+        wh, dim_table, fact_table, late, prices.where(F.col("received_at") >= cut), MERGE_NOW, tag=f"delivered_from:{cutoff}"
+    )
+    return wh.read(fact_table).select(*[c for c in PRICE_DIM_COLUMNS if c != "received_at"], "trd_date_key", "instrm_key")
+
+
 # ---- audit and the whole refresh -----------------------------------------------------------------
 
 

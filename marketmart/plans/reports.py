@@ -15,9 +15,12 @@ from marketmart.functions.baskets import trimmed_members
 from marketmart.operators import fx as fx_ops
 from marketmart.operators import instruments as instr_ops
 from marketmart.operators import prices as price_ops
+from marketmart.operators.dimensions import calendar_view
+from marketmart.operators.generic import half_open_range
 from marketmart.plans.staging import clean_price_feed, instruments_frame, prices_frame, rates_frame
 from marketmart.session import ensure_utc
 from marketmart.sources import tables
+from marketmart.sources.warehouse import Warehouse
 
 INSTRUMENT_LOOKUP_ID = "GBP2LJJBIEN4"
 UNEXPIRED_AS_OF = "2021-06-30"
@@ -86,6 +89,30 @@ def missing_rate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_ops.missing_rates(matched)
 
 
+def fill_missing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Foreign closes without a rate on their trade date, converted at the currency's latest earlier rates.
+
+    Which earlier rates stand in for which currency and day is stored in the table ``fx_rate_fill``.
+    """
+    ensure_utc(spark)
+    prices = price_ops.clean_prices(tables.price_feed(spark, base_dir).select("fininstrmgnlattrbts_id", "trd_dt", "ccy", "eod_price"))
+    fill = Warehouse.for_session(spark).write(price_ops.earlier_rates(prices, rates_frame(spark, base_dir)), "fx_rate_fill")
+    return price_ops.convert_at_earlier_rates(prices, fill)
+
+
+def daily_close_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relative change of each instrument's latest received close from one priced trade date to the next."""
+    return price_ops.close_returns(price_ops.latest_per_key(clean_price_feed(spark, base_dir)))
+
+
+def price_coverage_by_day(spark: SparkSession, base_dir: str, first: str = "2021-01-01", end: str = "2021-01-14") -> DataFrame:
+    """Prices and instruments delivered for each calendar day from ``first`` up to, but without, ``end``; days without any stay."""
+    ensure_utc(spark)
+    first_day, end_day = (F.lit(d).cast("date") for d in (first, end))
+    calendar = half_open_range(calendar_view(spark, "closingprice_date"), "full_date", first_day, end_day)
+    return price_ops.daily_coverage(clean_price_feed(spark, base_dir), calendar)
+
+
 def rate_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows before and after the rate join, summed in one aggregate over both row sets."""
     ensure_utc(spark)
@@ -229,6 +256,12 @@ def latest_instrument_record(spark: SparkSession, base_dir: str) -> DataFrame:
     return instr_ops.latest_record(staged)
 
 
+def underlying_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Underlyings that known instruments gained or lost between the dimension and their latest delivered record."""
+    latest = instr_ops.latest_record(instruments_frame(spark, base_dir).select("instrm_id", "line_id", "undlyng_isins"))
+    return instr_ops.underlying_changes(tables.instrument_dim(spark, base_dir), latest)
+
+
 def upper_instrument_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct staged ids, upper-cased after the distinct (ids differing only in case stay two rows)."""
     return instr_ops.upper_ids(instruments_frame(spark, base_dir))

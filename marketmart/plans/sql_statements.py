@@ -709,3 +709,59 @@ per_id AS (
 )
 SELECT {_replayed_columns()}
 FROM base b LEFT JOIN per_id p ON b.instrm_id = p.instrm_id"""
+
+# ---- prices and instruments over time -------------------------------------------------------------
+
+_FILLED = _converted("eod_price").replace("p.ccy = 'GBP'", "false")
+
+FILL_MISSING_RATES_SQL = f"WITH {STAGED_FX_RATE_CTE.strip()},\n{CLEAN_PRICE_CTE.strip()}," + f"""
+unmatched AS (
+    SELECT *, (SELECT max(fx_date) FROM staged_fx_rate e WHERE e.from_ccy = c.ccy AND e.fx_date < c.trd_dt) AS rate_date
+    FROM clean_price c
+    WHERE ccy <> 'GBP' AND trd_dt IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM staged_fx_rate s WHERE s.from_ccy = c.ccy AND s.fx_date = c.trd_dt)
+)
+SELECT p.fininstrmgnlattrbts_id, p.trd_dt, p.ccy, p.eod_price, p.rate_date, r.fx_rate, {_FILLED}
+FROM unmatched p LEFT JOIN staged_fx_rate r ON p.ccy = r.from_ccy AND p.rate_date = r.fx_date"""
+
+DAILY_CLOSE_RETURNS_SQL = f"""
+SELECT *, CAST(eod_price - prev_close AS DOUBLE) / nullif(CAST(prev_close AS DOUBLE), 0) AS close_return FROM (
+    SELECT fininstrmgnlattrbts_id, trd_dt, eod_price, lag(trd_dt) OVER w AS prev_trd_dt, lag(eod_price) OVER w AS prev_close
+    FROM ({LATEST_PRICE_PER_KEY_SQL}) WHERE eod_price IS NOT NULL
+    WINDOW w AS (PARTITION BY fininstrmgnlattrbts_id ORDER BY trd_dt))"""
+
+PRICE_COVERAGE_BY_DAY_SQL = f"WITH {CLEAN_PRICE_CTE.strip()}" + """
+SELECT CAST(d AS DATE) AS full_date, date_diff('day', DATE '2016-01-01', CAST(d AS DATE)) + 1 AS date_key,
+       strftime(d, '%B %d, %Y') AS date_desc, count(p.received_at) AS price_rows,
+       count(DISTINCT p.fininstrmgnlattrbts_id) AS instruments
+FROM generate_series(DATE '2021-01-01', DATE '2021-01-13', INTERVAL 1 DAY) AS t(d)
+LEFT JOIN clean_price p ON p.trd_dt = CAST(d AS DATE)
+GROUP BY d"""
+
+UNDERLYING_CHANGES_SQL = INSTRUMENTS_WITH + """,
+old_list AS (
+    SELECT instrm_id, arg_max(undlyng_isins, instrm_key) AS isins FROM instrument_dim WHERE current_active = 1 GROUP BY 1),
+new_list AS (SELECT instrm_id, arg_max(undlyng_isins, line_id) AS isins FROM staged_instrument GROUP BY 1),
+old_member AS (
+    SELECT DISTINCT instrm_id, trim(m) AS isin FROM old_list, unnest(string_split(isins, ',')) AS t(m)
+    WHERE trim(m) <> '' AND instrm_id IN (SELECT instrm_id FROM new_list)),
+new_member AS (
+    SELECT DISTINCT instrm_id, trim(m) AS isin FROM new_list, unnest(string_split(isins, ',')) AS t(m)
+    WHERE trim(m) <> '' AND instrm_id IN (SELECT instrm_id FROM old_list))
+SELECT *, 'added' AS change FROM (SELECT * FROM new_member EXCEPT SELECT * FROM old_member)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM old_member EXCEPT SELECT * FROM new_member)"""
+
+UNDERLYING_YEARLY_PRICES_SQL = f"""
+WITH fact AS ({FACT_SECURITY_SQL}),
+bridge AS ({BASKET_BRIDGE_SQL}),
+member AS (SELECT DISTINCT basket_key, instrm_key, trim(isin) AS isin FROM bridge WHERE trim(isin) <> ''),
+grouped AS (
+    SELECT isin, year, count(DISTINCT instrm_id) AS instruments, count(*) AS price_rows,
+           sum(CAST(eod_price_converted * 10000 AS HUGEINT)) AS s, count(eod_price_converted) AS n
+    FROM fact JOIN member USING (basket_key, instrm_key) WHERE year IS NOT NULL GROUP BY 1, 2
+)
+SELECT isin, year, instruments, price_rows,
+       CASE WHEN n > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) * 10000 + n) // (2 * n)) AS DECIMAL(38,0))
+                                 * 0.00000001 AS DECIMAL(14,8)) END AS avg_close_gbp
+FROM grouped"""

@@ -8,6 +8,7 @@ build the same rows lazily, for reports that do not need the tables written.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -18,8 +19,9 @@ from marketmart.operators import fx as fx_ops
 from marketmart.operators import instruments as instr_ops
 from marketmart.operators import prices as price_ops
 from marketmart.session import broadcast_if_small, ensure_utc
-from marketmart.sources import tables
-from marketmart.sources.json_files import read_json_array_records
+from marketmart.sources import tables, xml
+from marketmart.sources.csv import read_fx_csv
+from marketmart.sources.json_files import read_json_array_records, read_json_lines, with_position
 from marketmart.sources.warehouse import CheckFailed, Warehouse, require
 
 
@@ -76,18 +78,13 @@ def _observed_write(wh: Warehouse, df: DataFrame, table: str, name: str, extra_c
     return written, obs.get["rows"]
 
 
-def run_stage_fx_rates(
-    spark: SparkSession, base_dir: str, wh: Warehouse | None = None, control_total: int | None = None
-) -> StageResult:
-    """Validate the rate lines, quarantine bad ones and stage the typed rates.
+def stage_rate_records(wh: Warehouse, feed: DataFrame, control_total: int | None = None) -> StageResult:
+    """Validate raw rate records, quarantine bad ones and stage the typed rates.
 
     Checks before publishing: the staged count equals ``control_total`` when one is given; staged and
     rejected lines add up to the lines read; the table read back holds as many rows, and as many
     distinct rows, as were written.
     """
-    ensure_utc(spark)
-    wh = wh or Warehouse.for_session(spark)
-    feed = tables.fx_rate_feed(spark, base_dir)
     validated = fx_ops.validate_rate_lines(feed)
     staged = fx_ops.staged_rates(validated)
     rejected = fx_ops.rejected_rates(validated)
@@ -110,36 +107,52 @@ def run_stage_fx_rates(
     )
 
 
-def run_stage_instruments(spark: SparkSession, base_dir: str, wh: Warehouse | None = None) -> StageResult:
-    """Validate the instrument lines, quarantine rejects with every reason and stage the rest.
+def run_stage_fx_rates(
+    spark: SparkSession, base_dir: str, wh: Warehouse | None = None, control_total: int | None = None
+) -> StageResult:
+    """Stage the rate lines of the feed table (see :func:`stage_rate_records`)."""
+    ensure_utc(spark)
+    return stage_rate_records(wh or Warehouse.for_session(spark), tables.fx_rate_feed(spark, base_dir), control_total)
+
+
+def stage_instrument_records(
+    wh: Warehouse, records: DataFrame, text_col: str, staged_cols: list, place: Callable[[DataFrame, DataFrame], DataFrame]
+) -> StageResult:
+    """Validate raw instrument records, quarantine rejects with every reason and stage the rest.
 
-    Checks before publishing: staged + rejected + blank lines equal the lines read. Ids staged more
-    than once are reported in ``instrument_duplicate_ids``.
+    ``staged_cols`` are the input columns that staged rows carry along. ``place(rejected, validated)`` gives the rejects the
+    columns that say where they were delivered. Checks before publishing: staged, rejected and blank records equal the records
+    read. Ids staged more than once are reported in ``instrument_duplicate_ids``.
     """
-    ensure_utc(spark)
-    wh = wh or Warehouse.for_session(spark)
-    feed = tables.instrument_feed(spark, base_dir)
-    validated = instr_ops.validate_instrument_records(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = instr_ops.validate_instrument_records(records, text_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = validated.agg(
-            F.count(F.lit(1)).alias("read"),
             F.count_if(F.col("is_blank")).alias("blank"),
             F.count_if(~F.col("is_blank") & (F.size("reasons") == 0)).alias("staged"),
             F.count_if(~F.col("is_blank") & (F.size("reasons") > 0)).alias("rejected"),
         ).first()
-        require("instrument_lines_accounted", counts["read"], counts["blank"] + counts["staged"] + counts["rejected"])
-        staged = instr_ops.staged_instruments(validated)
+        read = records.count()
+        require("instrument_lines_accounted", read, counts["blank"] + counts["staged"] + counts["rejected"])
+        staged = instr_ops.staged_instruments(validated, staged_cols)
 
         def check(_: DataFrame, rows: int) -> None:
             require("instrument_staged_rows", counts["staged"], rows)
 
         written, rows_staged = _observed_write(wh, staged, "staged_instrument", "instr_staged", check)
-        wh.write(instr_ops.rejected_instruments(validated), "instrument_rejects")
+        rejected = instr_ops.rejected_instruments(validated, [c for c in records.columns if c != text_col])
+        wh.write(place(rejected, validated), "instrument_rejects")
         wh.write(instr_ops.duplicate_ids(written), "instrument_duplicate_ids")
     finally:
         validated.unpersist()
-    return StageResult(
-        "instrument", written, counts["read"], rows_staged, counts["rejected"], {"blank": counts["blank"]}
+    return StageResult("instrument", written, read, rows_staged, counts["rejected"], {"blank": counts["blank"]})
+
+
+def run_stage_instruments(spark: SparkSession, base_dir: str, wh: Warehouse | None = None) -> StageResult:
+    """Stage the instrument lines of the feed table (see :func:`stage_instrument_records`)."""
+    ensure_utc(spark)
+    feed = tables.instrument_feed(spark, base_dir)
+    return stage_instrument_records(
+        wh or Warehouse.for_session(spark), feed, "json_line", ["line_id"], lambda rejected, _: rejected
     )
 
 
@@ -218,19 +231,33 @@ def stage_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary_frame(spark, run_stage_all_feeds(spark, base_dir))
 
 
-def stage_instrument_files(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
-    """Stage instruments delivered as JSON array files: each element is validated by the same rules as
-    a JSON line; failing elements are quarantined with their file, position and reasons."""
+def stage_fx_csv(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stage rates delivered as headerless CSV files; the staged rates."""
     ensure_utc(spark)
+    return stage_rate_records(wh or Warehouse.for_session(spark), read_fx_csv(spark, path)).staged
+
+
+def stage_instrument_lines(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stage instruments delivered as JSON-lines files. Rejects name their file and line; blank lines are skipped."""
+    return _stage_instrument_files(wh or Warehouse.for_session(spark), read_json_lines(spark, path))
+
+
+def stage_instrument_arrays(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stage instruments delivered as JSON array files. Rejects name their file and the element's position."""
+    return _stage_instrument_files(wh or Warehouse.for_session(spark), read_json_array_records(spark, path))
+
+
+def read_price_xml_quarantined(spark: SparkSession, path: str, wh: Warehouse | None = None) -> DataFrame:
+    """Typed prices of an XML delivery, misfits marked ``is_corrupt``; their raw text is kept in ``price_xml_rejects``."""
     wh = wh or Warehouse.for_session(spark)
-    records = read_json_array_records(spark, path)
-    validated = instr_ops.validate_instrument_records(records, "json_text").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.write(instr_ops.rejected_instruments(validated, ["file", "position"]), "instrument_array_rejects")
-        staged = wh.write(instr_ops.staged_instruments(validated, []), "staged_instrument_array")
-    finally:
-        validated.unpersist()
-    return staged
+    rows = xml.read_price_xml_permissive(spark, path)
+    wh.write(rows.where("is_corrupt"), "price_xml_rejects")
+    return rows.drop("corrupt_record")
+
+
+def _stage_instrument_files(wh: Warehouse, records: DataFrame) -> DataFrame:
+    ensure_utc(records.sparkSession)
+    return stage_instrument_records(wh, records, "json_text", [F.col("row").alias("line_id")], with_position).staged.drop("line_id")
 
 
 # Declared column order of the typed staging table; loads match columns by name, not position.

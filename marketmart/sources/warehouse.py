@@ -4,7 +4,8 @@ Parquet files cannot be updated in place, so every write goes to a new version f
 only when one row is appended to the table's commit log. A job that stops half way leaves an uncommitted
 folder that readers never see; the previous version stays intact. A write can replace the whole table or
 only some values of its partition column (copy-on-write of the touched partitions), and can carry a tag,
-so that a retried batch can see that it was already applied.
+so that a retried batch can see that it was already applied. Several writes can be prepared first and then
+published by one log entry, also across tables, so that readers see all of them or none.
 
 The root folder must be shared by all executors (HDFS, object store or a shared mount). It comes from
 the argument, else the session setting ``spark.marketmart.warehouse.dir``, else a ``marketmart``
@@ -19,6 +20,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -37,8 +39,11 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("tag", T.StringType(), True),
         T.StructField("partition_col", T.StringType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("table", T.StringType(), True),
     ]
 )
+# Log of the commits that name several tables.
+_SHARED_LOG = "_shared"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -65,6 +70,15 @@ class CheckFailed(RuntimeError):
     """A data-quality check failed; nothing was published."""
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """Written rows that no reader sees yet: the table, the log rows that publish them, and the rows."""
+
+    table: str
+    log_rows: list[tuple]
+    frame: DataFrame
+
+
 class Warehouse:
     """Versioned tables under ``root``. One writer per table is assumed: an instance remembers the commit
     logs it has read until it appends to them."""
@@ -95,28 +109,27 @@ class Warehouse:
     def _new_version() -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def _append_log(self, table: str, rows: list[tuple]) -> None:
+    def _append_log(self, log: str, rows: list[tuple]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        data = [r + (now,) for r in rows]
-        self._logs.pop(table, None)
-        self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path(table)
-        )
-        self._logs.pop(table, None)
+        data = [(*row, now, table) for table, row in rows]
+        # One file, so that all rows of a commit appear at once.
+        self.spark.createDataFrame(data, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(log))
+        self._logs.clear()
+
+    def _log(self, log: str) -> list:
+        if log not in self._logs:
+            try:
+                self._logs[log] = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(log)).collect()
+            except Exception as e:
+                if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                    return []
+                raise
+        return self._logs[log]
 
     def commits(self, table: str) -> list:
         """All commit rows of a table, oldest first (one row per write or replaced partition)."""
-        if table in self._logs:
-            return self._logs[table]
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(table))
-            rows = log.collect()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
-        self._logs[table] = sorted(rows, key=lambda r: (r.version, r.part or ""))
-        return self._logs[table]
+        rows = self._log(table) + [r for r in self._log(_SHARED_LOG) if r.table == table]
+        return sorted(rows, key=lambda r: (r.version, r.part or ""))
 
     def exists(self, table: str) -> bool:
         return any(r.kind == "full" for r in self.commits(table))
@@ -130,58 +143,75 @@ class Warehouse:
 
     # ---- writes --------------------------------------------------------------------------------
 
-    def write(
+    def prepare(
         self,
         df: DataFrame,
         table: str,
         partition_by: str | None = None,
         tag: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Replace the whole table by ``df``; publish only if ``check`` (given the written rows) passes."""
+    ) -> Prepared:
+        """Write ``df`` as the table's whole next content, without publishing it.
+
+        ``check`` is given the written rows and may raise. Rows of a partitioned table are first brought together by
+        partition, in tasks of even size, so that the number of files follows the data and not tasks times partitions.
+        """
         version = self._new_version()
         path = f"{self.table_path(table)}/v{version}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+            df.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         if check is not None:
             check(written)
-        self._append_log(table, [(version, "full", None, path, tag, partition_by)])
-        return written
+        return Prepared(table, [(version, "full", None, path, tag, partition_by)], written)
+
+    def prepare_partitions(self, df: DataFrame, table: str, partition_col: str, tag: str | None = None) -> Prepared:
+        """Write the complete new content of the partitions whose values occur in ``df``, without publishing it."""
+        version = self._new_version()
+        path = f"{self.table_path(table)}/v{version}"
+        df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        # One value per written partition: bounded by the number of partitions, not by rows.
+        parts = [r[0] for r in written.select(F.col(partition_col).cast("string")).distinct().collect()]
+        return Prepared(table, [(version, "part", p, path, tag, partition_col) for p in parts], written)
+
+    def publish(self, *prepared: Prepared) -> None:
+        """Make prepared writes visible together: one log file names them all, whichever tables they belong to."""
+        rows = [(p.table, row) for p in prepared for row in p.log_rows]
+        tables = {table for table, _ in rows}
+        if rows:
+            self._append_log(tables.pop() if len(tables) == 1 else _SHARED_LOG, rows)
 
-    def replace_partitions(
+    def write(
         self,
         df: DataFrame,
         table: str,
-        partition_col: str,
+        partition_by: str | None = None,
         tag: str | None = None,
-    ) -> list[str | None]:
-        """Replace only the partitions whose values occur in ``df``, which holds their complete new content."""
-        version = self._new_version()
-        path = f"{self.table_path(table)}/v{version}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
-        # One value per written partition: bounded by the number of partitions, not by rows.
-        parts = [
-            r[0]
-            for r in self.spark.read.parquet(path).select(F.col(partition_col).cast("string")).distinct().collect()
-        ]
-        if parts:
-            self._append_log(table, [(version, "part", p, path, tag, partition_col) for p in parts])
-        return parts
-
-    def append(self, df: DataFrame, table: str, tag: str | None = None) -> None:
-        """Add the rows of ``df`` to the table in one commit (nothing is rewritten)."""
-        version = self._new_version()
-        path = f"{self.table_path(table)}/v{version}"
-        df.write.mode("errorifexists").parquet(path)
-        kind = "append" if self.exists(table) else "full"
-        self._append_log(table, [(version, kind, None, path, tag, None)])
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Replace the whole table by ``df``; publish only if ``check`` (given the written rows) passes."""
+        prepared = self.prepare(df, table, partition_by, tag, check)
+        self.publish(prepared)
+        return prepared.frame
 
-    def mark(self, table: str, tag: str) -> None:
-        """Record a tag without changing data (for example, a batch that held no rows)."""
-        self._append_log(table, [(self._new_version(), "mark", None, "", tag, None)])
+    def replace_partitions(self, df: DataFrame, table: str, partition_col: str, tag: str | None = None) -> list[str | None]:
+        """Replace only the partitions whose values occur in ``df``, which holds their complete new content."""
+        prepared = self.prepare_partitions(df, table, partition_col, tag)
+        self.publish(prepared)
+        return [row[2] for row in prepared.log_rows]
+
+    def append(
+        self, df: DataFrame, table: str, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Add the rows of ``df`` to the table in one commit (nothing is rewritten), if ``check`` passes."""
+        prepared = self.prepare(df, table, tag=tag, check=check)
+        if self.exists(table):
+            version, _, *rest = prepared.log_rows[0]
+            prepared = Prepared(table, [(version, "append", *rest)], prepared.frame)
+        self.publish(prepared)
 
     # ---- reads ---------------------------------------------------------------------------------
 
@@ -197,6 +227,8 @@ class Warehouse:
             if c.kind == "part" and c.version > base.version:
                 latest[c.part] = c
         appended = [c.path for c in commits if c.kind == "append" and c.version > base.version]
+        if appended and latest:
+            raise ValueError(f"table {table} has both appended rows and replaced partitions")
         if appended:
             return self.spark.read.parquet(base.path, *appended)
         if not latest:

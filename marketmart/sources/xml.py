@@ -53,11 +53,11 @@ def read_records(spark: SparkSession, path: str, row_tag: str = "price") -> Data
     The files are first read once to see that they are whole; :class:`MalformedXml` is raised if one is not.
     """
     chunks = spark.read.option("lineSep", f"</{row_tag}>").text(path)
-    # An element without content, or else the start of one that runs to the end of the chunk.
-    elements = rf"<{row_tag}(?:\s[^<>]*)?/>|<{row_tag}(?:\s[^<>]*)?>(?s:.*)"
+    # An element without content, or one that runs to the end of the chunk or to a closing tag with white space in it.
+    elements = rf"<{row_tag}(?:\s[^<>]*)?/>|<{row_tag}(?:\s[^<>]*)?>(?s:.*?)(?:</{row_tag}\s+>|\z)"
     _check_files(chunks, elements)
     found = chunks.select(F.explode(F.regexp_extract_all("value", F.lit(elements), F.lit(0))).alias("_r"))
-    whole = F.col("_r").rlike(r"^<[^<>]*/>$")
+    whole = F.col("_r").rlike(rf"^<[^<>]*/>$|</{row_tag}\s+>$")
     return found.select(F.when(whole, F.col("_r")).otherwise(F.concat("_r", F.lit(f"</{row_tag}>"))).alias("record"))
 
 

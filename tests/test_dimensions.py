@@ -143,10 +143,7 @@ def test_keys_do_not_depend_on_partitioning(spark):
     assert {r.k: r.key for r in small.collect()} == expected
 
 
-def test_replay_matches_day_by_day_merges(spark, scratch):
-    from marketmart.plans.dimensions import replay_instrument_batches_stepwise
-    from marketmart.sources.warehouse import Warehouse
-
+def test_logged_changes_match_day_by_day_merges(spark):
     dim, _ = merge_inputs(spark)
     day = [dt.date(2021, 3, d) for d in (1, 2, 3, 4)]
     rows = [
@@ -164,11 +161,20 @@ def test_replay_matches_day_by_day_merges(spark, scratch):
         (day[3],) + staged_row(12, "A", ("a4", "s4"), dt.datetime(2021, 3, 4)),
     ]
     staged_all = spark.createDataFrame(rows, "feed_date date, " + STAGED_DDL)
-    one_pass = ops.replay_merges(dim, staged_all).collect()
-    wh = Warehouse(spark, scratch + "/wh")
-    stepwise = replay_instrument_batches_stepwise(spark, dim, staged_all, wh, "replayed").collect()
-    assert sorted(map(tuple, one_pass)) == sorted(map(tuple, stepwise))
-    assert len(one_pass) == 6
+    log = ops.batch_changes(dim, staged_all).cache()
+    merged = dim
+    for d in day:
+        before = {r.instrm_key: r for r in merged.collect()}
+        batch = staged_all.where(F.col("feed_date") == d).drop("feed_date")
+        merged = ops.merge_instruments(merged, batch, d.isoformat(), f"{d} 18:00:00").checkpoint()
+        after = merged.collect()
+        assert sorted(map(tuple, ops.dimension_as_of(dim, log, d.isoformat()).collect())) == sorted(map(tuple, after))
+        changed = {r.instrm_key: r for r in after if r != before.get(r.instrm_key)}
+        logged = log.where(F.col("feed_date") == d).collect()
+        assert {r.instrm_key: r.change for r in logged} == {k: "update" if k in before else "insert" for k in changed}
+        old = {k: (before[k].instrm_fullnm, before[k].instrm_shrtnm) if k in before else (None, None) for k in changed}
+        assert {r.instrm_key: (r.old_fullnm, r.old_shrtnm) for r in logged} == old
+    assert merged.count() == 6
 
 
 def test_row_numbers_within_groups_spread_over_tasks(spark):

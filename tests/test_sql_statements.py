@@ -67,6 +67,11 @@ CASES = [
     ("warehouse_refresh", dimensions.warehouse_refresh, S.WAREHOUSE_REFRESH_SQL),
     ("json_validity_audit", reports.json_validity_audit, S.JSON_VALIDITY_SQL),
     ("build_dim_rate", dimensions.build_dim_rate, S.DIM_RATE_SQL),
+    ("fill_missing_rates", reports.fill_missing_rates, S.FILL_MISSING_RATES_SQL),
+    ("daily_close_returns", reports.daily_close_returns, S.DAILY_CLOSE_RETURNS_SQL),
+    ("price_coverage_by_day", reports.price_coverage_by_day, S.PRICE_COVERAGE_BY_DAY_SQL),
+    ("underlying_changes", reports.underlying_changes, S.UNDERLYING_CHANGES_SQL),
+    ("underlying_yearly_prices", dimensions.underlying_yearly_prices, S.UNDERLYING_YEARLY_PRICES_SQL),
     ("replay_instrument_batches", dimensions.replay_instrument_batches, S.REPLAY_INSTRUMENT_BATCHES_SQL),
 ]
 

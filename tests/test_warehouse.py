@@ -31,6 +31,19 @@ def test_replace_partitions_touches_only_given_values(spark, scratch):
     assert "b1" in wh.tags("p")
 
 
+def test_tables_published_together_appear_together(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh")
+    wh.write(spark.range(1), "a")
+    first, second = wh.prepare(spark.range(2), "a", tag="x"), wh.prepare(spark.range(3), "b")
+    other = Warehouse(spark, scratch + "/wh")
+    assert other.read("a").count() == 1 and not other.exists("b")
+    wh.publish(first, second)
+    for reader in (wh, Warehouse(spark, scratch + "/wh")):
+        assert (reader.read("a").count(), reader.read("b").count(), reader.tags("a")) == (2, 3, {"x"})
+    wh.write(spark.range(4), "a")
+    assert (wh.read("a").count(), wh.read("b").count()) == (4, 3)
+
+
 def test_append_adds_rows(spark, scratch):
     wh = Warehouse(spark, scratch + "/wh")
     wh.append(spark.range(2), "a", tag="x")
