@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import byte_model, decontamination, language, licenses, merkle, simhash, token_files, toxicity, word_bpe
+from marketmart.llm import byte_model, decontamination, language, licenses, merkle, personal_data, simhash, token_files, toxicity, word_bpe
 from marketmart.llm.storage import new_folder, with_value
 from marketmart.llm.url_rules import UrlRule, judge_urls
 
@@ -128,3 +128,17 @@ def edited_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         merkle.likeness(F.col("own.fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         merkle.likeness(F.col("own.fingerprint"), F.col("next.fingerprint")).alias("near_next"),
     )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its sure e-mail, IP, card and phone spans counted, a digest of their places, and all spans found."""
+    found = personal_data.find_personal_data(documents(spark, base_dir))
+    found = found.withColumn("sure", F.filter("spans", lambda s: s["sure"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    listed = personal_data.span_list
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("sure")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
