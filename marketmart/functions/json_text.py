@@ -40,11 +40,20 @@ def _kind(text: str | None) -> int:
     return JSON_OBJECT if isinstance(value, dict) else JSON_SCALAR_OR_ARRAY
 
 
+def _keys(text: str | None) -> list[str] | None:
+    return list(json.loads(text.strip(JSON_BLANKS))) if _kind(text) == JSON_OBJECT else None
+
+
 @F.pandas_udf(T.IntegerType())
 def _json_kind_udf(lines: pd.Series) -> pd.Series:
     return lines.map(_kind).astype("int32")
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _json_keys_udf(lines: pd.Series) -> pd.Series:
+    return lines.map(_keys)
+
+
 # Marked non-deterministic only so the optimizer evaluates it once per row instead of copying the call
 # into every expression that uses its result.
 _json_kind_once = _json_kind_udf.asNondeterministic()
@@ -55,6 +64,11 @@ def json_kind(c: Column | str) -> Column:
     return _json_kind_once(F.col(c) if isinstance(c, str) else c)
 
 
+def json_keys(c: Column | str) -> Column:
+    """The different top-level keys of a text that is exactly one JSON object, else NULL."""
+    return _json_keys_udf(F.col(c) if isinstance(c, str) else c)
+
+
 def is_json(c: Column | str) -> Column:
     return json_kind(c) > NOT_JSON
 

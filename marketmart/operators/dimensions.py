@@ -12,7 +12,6 @@ from marketmart.functions.baskets import basket_array, members
 from marketmart.operators.instruments import first_per_id
 from marketmart.operators.keys import assign_keys, max_key
 from marketmart.schemas import DIM_INSTRUMENT_COLUMNS, INSTRUMENT_STAGED_COLUMNS
-from marketmart.session import broadcast_if_small
 
 CALENDAR_START = "2016-01-01"
 CALENDAR_END = "2033-12-31"
@@ -299,7 +298,6 @@ def fact_security(
     keys: DataFrame,
     calendar_start: str = CALENDAR_START,
     calendar_end: str = CALENDAR_END,
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Each staged price with its measures and keys to the date, instrument and basket dimensions.
 
@@ -308,9 +306,6 @@ def fact_security(
     hot instrument's many price rows stream through the join, and AQE splits a skewed partition.
     """
     lookup = instrument_lookup(dim, keys)
-    if dim_rows is not None:
-        # The lookup has at most one row per dimension row: broadcast it while that bound is small.
-        lookup = broadcast_if_small(lookup, dim_rows)
     joined = staged_prices.join(lookup, staged_prices["fininstrmgnlattrbts_id"] == lookup["_iid"], "left")
     return joined.select(
         F.col("fininstrmgnlattrbts_id").alias("instrm_id"),

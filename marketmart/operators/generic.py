@@ -1,8 +1,8 @@
-"""Small table operators shared by the jobs: ranges, key totals, row counts and reconciliation rows."""
+"""Small table operators shared by the jobs: ranges and key totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,12 +15,3 @@ def half_open_range(df: DataFrame, column: str, low, high) -> DataFrame:
 def sum_by_key(df: DataFrame, key: str, value: str, total: str = "total") -> DataFrame:
     """Total of ``value`` per ``key``, with map-side partial sums."""
     return df.groupBy(key).agg(F.sum(value).alias(total))
-
-
-def row_count(df: DataFrame) -> Column:
-    return F.count(F.lit(1))
-
-
-def reconciliation(check: str, expected: int, actual: int) -> tuple:
-    """One (check, expected, actual, passed) report row."""
-    return (check, int(expected), int(actual), int(expected) == int(actual))

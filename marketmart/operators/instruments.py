@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.baskets import canonical_basket, members, trimmed_members
-from marketmart.functions.json_text import JSON_BLANKS, JSON_OBJECT, json_kind
+from marketmart.functions.json_text import JSON_BLANKS, JSON_OBJECT, json_keys, json_kind
 from marketmart.functions.parsing import evaluate_once, parse_iso_instant
 from marketmart.operators.keys import row_number_within
 from marketmart.schemas import (
@@ -259,7 +259,5 @@ def json_validity(feed: DataFrame, text_col: str = "json_line") -> DataFrame:
 
 def json_key_profile(feed: DataFrame, text_col: str = "json_line") -> DataFrame:
     """Lines containing each top-level key, over the lines that are JSON objects."""
-    objects = feed.where(json_kind(text_col) == JSON_OBJECT)
-    body = F.btrim(F.col(text_col), F.lit(JSON_BLANKS))
-    keys = objects.select("line_id", F.explode(F.array_distinct(F.json_object_keys(body))).alias("key_name"))
+    keys = feed.select(F.explode(json_keys(text_col)).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("lines"))

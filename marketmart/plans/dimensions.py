@@ -42,6 +42,21 @@ def _unique_keys_check(key_col: str, expected_rows: int | None = None):
     return check
 
 
+def _consecutive_keys_check(key_col: str, expected_rows: int):
+    """Keys run from 1 to the number of rows; unlike a count of distinct keys, this needs no shuffle."""
+
+    def check(written: DataFrame) -> None:
+        key = F.col(key_col).cast("decimal(38,0)")
+        row = written.agg(F.count(F.lit(1)).alias("n"), F.min(key_col).alias("first"), F.max(key_col).alias("last"), F.sum(key).alias("sum")).first()
+        require(f"{key_col}_rows", expected_rows, row["n"])
+        if row["n"]:
+            require(f"{key_col}_first", 1, row["first"])
+            require(f"{key_col}_last", row["n"], row["last"])
+            require(f"{key_col}_sum", row["n"] * (row["n"] + 1) // 2, int(row["sum"]))
+
+    return check
+
+
 def _dim_and_staged(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     ensure_utc(spark)
     return tables.instrument_dim(spark, base_dir), instruments_frame(spark, base_dir)
@@ -189,7 +204,7 @@ def replay_instrument_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, wh: Warehouse | None = None) -> DataFrame:
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
-    return wh.write(dim_ops.dim_date(spark), "dim_date", check=_unique_keys_check("date_key", dim_ops.calendar_size()))
+    return wh.write(dim_ops.dim_date(spark), "dim_date", check=_consecutive_keys_check("date_key", dim_ops.calendar_size()))
 
 
 def build_dim_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,8 +216,10 @@ def build_dim_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_dim_closing_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closing-price dimension: the latest received price per (instrument, trade date), keyed in that order."""
     wh = Warehouse.for_session(spark)
-    latest = price_ops.latest_per_key(clean_price_feed(spark, base_dir))
-    return wh.write(dim_ops.dim_closing_price(latest), "dim_closing_price", check=_unique_keys_check("price_key"))
+    # Stored once, because numbering reads its input several times.
+    latest = wh.write(price_ops.latest_per_key(clean_price_feed(spark, base_dir)), "latest_closing_price")
+    check = _consecutive_keys_check("price_key", latest.count())
+    return wh.write(dim_ops.dim_closing_price(latest), "dim_closing_price", check=check)
 
 
 def build_basket_bridge(spark: SparkSession, base_dir: str, wh: Warehouse | None = None, dim: DataFrame | None = None) -> DataFrame:
@@ -221,7 +238,7 @@ def run_build_fact_security(
     calendar = build_dim_date(spark, wh)
     keys = dim_ops.basket_keys(dim)
     bridge = wh.write(dim_ops.basket_bridge(dim, keys), "dim_instrument_attr")
-    fact = dim_ops.fact_security(staged_prices, dim, keys, dim_rows=dim.count())
+    fact = dim_ops.fact_security(staged_prices, dim, keys)
 
     def check(rows: DataFrame) -> None:
         if staged_rows is not None:

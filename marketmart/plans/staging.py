@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketmart.operators import fx as fx_ops
 from marketmart.operators import instruments as instr_ops
 from marketmart.operators import prices as price_ops
-from marketmart.session import broadcast_if_small, ensure_utc
+from marketmart.session import ensure_utc
 from marketmart.sources import tables, xml
 from marketmart.sources.csv import read_fx_csv
 from marketmart.sources.json_files import read_json_array_records, read_json_lines, with_position
@@ -171,8 +171,7 @@ def run_stage_closing_prices(
     wh = wh or Warehouse.for_session(spark)
     rates = rates or run_stage_fx_rates(spark, base_dir, wh)
     feed = tables.price_feed(spark, base_dir)
-    rate_side = broadcast_if_small(rates.staged, rates.rows_staged)
-    staged = price_ops.stage_prices(feed, rate_side)
+    staged = price_ops.stage_prices(feed, rates.staged)
     rows_before = feed.count()
 
     def none_lost(_: DataFrame, rows: int) -> None:

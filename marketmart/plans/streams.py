@@ -17,7 +17,7 @@ def stream_stage_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage price records as a stream against the staged rates; the staged rows once all have arrived."""
     wh = Warehouse.for_session(spark)
     rates = run_stage_fx_rates(spark, base_dir, wh)
-    return jobs.stage_prices_stream(spark, tables.table_files(base_dir, "price_feed"), rates.staged, rates.rows_staged, wh)
+    return jobs.stage_prices_stream(spark, tables.table_files(base_dir, "price_feed"), rates.staged, wh)
 
 
 def stream_latest_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,15 +3,15 @@
 Each job reads a feed as a stream of files, applies the same column logic as its batch job, and keeps
 its progress in a checkpoint folder, so a restart after a stop neither loses nor repeats rows:
 
-- prices are staged with a file sink (exactly-once through the sink's own log);
+- prices are appended to their staging table per micro-batch, one tagged commit each;
 - the latest price per (instrument, trade date) is upserted per micro-batch into a year-partitioned
   warehouse table, rewriting only the touched years; each batch commit is tagged with its batch id
   and skipped if it was already committed;
 - instrument lines are validated per micro-batch, staged and quarantined, one tagged commit each;
 - arrivals per day are a streaming aggregation whose updated rows are upserted per batch.
 
-``trigger`` defaults to processing everything available and stopping; pass a processing-time trigger
-to run continuously.
+``trigger`` defaults to processing everything available and stopping, and the job returns the resulting table. With a
+processing-time trigger the stream goes on, and the job returns its running query, to be watched and stopped by the caller.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from marketmart.operators import instruments as instr_ops
 from marketmart.operators import prices as price_ops
 from marketmart.operators.dimensions import upsert_latest
 from marketmart.schemas import PRICE_FEED_SCHEMA, STAGED_PRICE_COLUMNS
-from marketmart.session import broadcast_if_small, ensure_utc
+from marketmart.session import ensure_utc
 from marketmart.sources.warehouse import Warehouse, scoped_name
 
 INSTRUMENT_FEED_SCHEMA = T.StructType(
@@ -54,7 +55,7 @@ def stream_folder(wh: Warehouse, name: str, source: str) -> str:
     return f"{wh.root}/streams/{name}-{digest}"
 
 
-def _run(writer, trigger: dict | None):
+def _run(writer, trigger: dict | None) -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
@@ -66,25 +67,25 @@ def stage_prices_stream(
     spark: SparkSession,
     source: str,
     rates: DataFrame,
-    rate_rows: int,
     wh: Warehouse | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Stage arriving price records against fixed staged rates; returns the staged rows so far."""
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
-    folder = stream_folder(wh, "staged_closing_price_stream", source)
+    table = scoped_name("staged_closing_price", source)
+    folder = stream_folder(wh, "staged_closing_price", source)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{folder}:batch:{batch_id}"
+        if tag not in wh.tags(table):
+            wh.append(price_ops.stage_prices(batch, rates), table, tag=tag)
+
     prices = read_stream(spark, source, PRICE_FEED_SCHEMA, max_files_per_trigger)
-    staged = price_ops.stage_prices(prices, broadcast_if_small(rates, rate_rows))
-    writer = (
-        staged.writeStream.format("parquet")
-        .option("path", f"{folder}/data")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .outputMode("append")
-    )
-    _run(writer, trigger)
-    return spark.read.parquet(f"{folder}/data").select(*STAGED_PRICE_COLUMNS)
+    writer = prices.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    query = _run(writer, trigger)
+    return query if query.isActive else wh.read(table).select(*STAGED_PRICE_COLUMNS)
 
 
 def upsert_latest_prices(wh: Warehouse, table: str, batch_latest: DataFrame, tag: str) -> bool:
@@ -93,12 +94,14 @@ def upsert_latest_prices(wh: Warehouse, table: str, batch_latest: DataFrame, tag
     committed."""
     if tag in wh.tags(table):
         return False
-    batch = batch_latest.withColumn("year", F.year("trd_dt"))
+    latest = batch_latest.withColumn("year", F.year("trd_dt"))
     if not wh.exists(table):
-        wh.write(batch, table, partition_by="year", tag=tag)
+        wh.write(latest, table, partition_by="year", tag=tag)
         return True
-    current = wh.read(table)
-    existing = current.join(batch.select("year").distinct(), "year", "left_semi")
+    # Stored once: the batch is read for its years and for the merge.
+    batch = wh.write(latest, f"{table}_batch")
+    years = [r[0] for r in batch.select("year").distinct().collect()]
+    existing = wh.read(table).where(F.col("year").isin(years))
     merged = upsert_latest(existing, batch.select(*existing.columns), PRICE_KEY, ["received_at", "eod_price"])
     wh.replace_partitions(merged, table, "year", tag=tag)
     return True
@@ -111,7 +114,7 @@ def latest_prices_stream(
     table: str = "latest_closing_price",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Maintain the latest received price per (instrument, trade date) from arriving records."""
     ensure_utc(spark)
     wh = wh or Warehouse.for_session(spark)
@@ -124,7 +127,9 @@ def latest_prices_stream(
         upsert_latest_prices(wh, table, price_ops.latest_per_key(batch), tag=f"{folder}:batch:{batch_id}")
 
     writer = prices.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
-    _run(writer, trigger)
+    query = _run(writer, trigger)
+    if query.isActive:
+        return query
     if not wh.exists(table):
         return spark.createDataFrame([], price_ops.latest_per_key(prices_schema_frame(spark)).schema)
     return wh.read(table).select(*LATEST_PRICE_COLUMNS)
@@ -141,7 +146,7 @@ def stage_instruments_stream(
     wh: Warehouse | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Validate arriving instrument lines per micro-batch; staged rows and rejects are appended to
     their tables with one tagged commit each."""
     ensure_utc(spark)
@@ -163,8 +168,8 @@ def stage_instruments_stream(
             validated.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
-    _run(writer, trigger)
-    return wh.read(staged_table)
+    query = _run(writer, trigger)
+    return query if query.isActive else wh.read(staged_table)
 
 
 def daily_arrivals_stream(
@@ -174,7 +179,7 @@ def daily_arrivals_stream(
     table: str = "daily_arrivals",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Records per arrival day, with undated ones and ones whose trade date is over a day old.
 
     The streaming state holds one row per arrival day; each batch's updated rows replace their days in
@@ -203,5 +208,5 @@ def daily_arrivals_stream(
         wh.write(kept.unionByName(batch), table, tag=tag)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
-    _run(writer, trigger)
-    return wh.read(table).select("arrival_date", "rows", "late", "undated")
+    query = _run(writer, trigger)
+    return query if query.isActive else wh.read(table).select("arrival_date", "rows", "late", "undated")

@@ -1,8 +1,8 @@
-"""Small shared operators: key totals, half-open ranges and reconciliation rows."""
+"""Small shared operators: key totals and half-open ranges."""
 
 import datetime as dt
 
-from marketmart.operators.generic import half_open_range, reconciliation, sum_by_key
+from marketmart.operators.generic import half_open_range, sum_by_key
 
 
 def test_sum_by_key_totals_each_key(spark):
@@ -14,8 +14,3 @@ def test_half_open_range_excludes_the_upper_bound(spark):
     days = spark.createDataFrame([(dt.date(2021, 1, d),) for d in (1, 13, 14)], "d date")
     got = [r.d for r in half_open_range(days, "d", dt.date(2021, 1, 1), dt.date(2021, 1, 14)).collect()]
     assert sorted(got) == [dt.date(2021, 1, 1), dt.date(2021, 1, 13)]
-
-
-def test_reconciliation_row():
-    assert reconciliation("rows", 3, 3) == ("rows", 3, 3, True)
-    assert reconciliation("rows", 3, 2)[3] is False

@@ -120,3 +120,11 @@ def test_no_accepted_record_has_an_empty_column(spark):
     assert all(v is not None for row in staged for v in row)
     assert "C" in [row.instrm_id for row in staged]
     assert len(staged) + ops.rejected_instruments(validated).count() == 3
+
+
+def test_key_profile_covers_every_object(spark):
+    # Made-up lines: a deeply nested object, a number too long for Spark's parser, a repeated key, and no objects.
+    lines = ['{"a": ' + "[" * 900 + "]" * 900 + "}", '{"a": ' + "1" * 1500 + ', "B": null}', '{"a": 1, "a": 2}', "[1]", "{'a': 1}", " ", None]
+    feed = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, json_line string")
+    assert {r.key_name: r.lines for r in ops.json_key_profile(feed).collect()} == {"a": 3, "B": 1}
+    assert sum(r.is_object for r in ops.json_validity(feed).collect()) == 3

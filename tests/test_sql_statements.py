@@ -85,3 +85,24 @@ def test_matches_sql_statements(spark, dataset, name, job, sql):
     got = rows_of_spark(job(spark, base))
     want = rows_of_duck(duck(base), sql)
     assert sorted(got, key=repr) == sorted(want, key=repr), diff(got, want)
+
+
+ORDERED = [
+    (reports.yearly_price_stats, lambda r: (r.year is None, -(r.year or 0), r.fininstrmgnlattrbts_id or "")),
+    (reports.fx_max_rate, lambda r: (-r.max_rate, r.from_ccy)),
+    (reports.lifespan_counts, lambda r: (-r.end_year.timestamp(), r.first_year)),
+    (reports.expiry_counts, lambda r: r.end_year),
+    (reports.duplicate_instrument_rows, lambda r: (r.instrm_id, r.line_id)),
+]
+
+
+@pytest.mark.parametrize("job,key", ORDERED, ids=[j.__name__ for j, _ in ORDERED])
+def test_reports_keep_their_order(spark, job, key):
+    rows = job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    assert len(rows) > 3 and rows == sorted(rows, key=key)
+
+
+def test_monthly_rate_counts_fall_within_each_currency(spark):
+    rows = reports.fx_month_ccy_count(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    places = [(r.from_ccy, r.rate_count) for r in rows]
+    assert len(rows) > 3 and places == sorted(places, reverse=True)

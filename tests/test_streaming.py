@@ -38,13 +38,24 @@ def test_streamed_staging_equals_batch_staging(spark, scratch):
     source = land(spark, scratch + "/landing")
     rates = fx_ops.stage_rates(spark.createDataFrame(RATES, FX_FEED_SCHEMA))
     wh = Warehouse(spark, scratch + "/wh")
-    streamed = jobs.stage_prices_stream(spark, source, rates, 2, wh, max_files_per_trigger=1)
+    streamed = jobs.stage_prices_stream(spark, source, rates, wh, max_files_per_trigger=1)
     batch = price_ops.stage_prices(spark.read.schema(PRICE_FEED_SCHEMA).parquet(source), rates)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
-    again = jobs.stage_prices_stream(spark, source, rates, 2, wh, max_files_per_trigger=1)
+    again = jobs.stage_prices_stream(spark, source, rates, wh, max_files_per_trigger=1)
     assert again.count() == batch.count()
 
 
+def test_a_continuous_stream_returns_its_query(spark, scratch):
+    source = land(spark, scratch + "/landing")
+    wh = Warehouse(spark, scratch + "/wh")
+    query = jobs.latest_prices_stream(spark, source, wh, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert jobs.latest_prices_stream(spark, source, wh).count() == 2
+
+
 def test_latest_prices_do_not_depend_on_batch_order(spark, scratch):
     source = land(spark, scratch + "/landing")
     wh = Warehouse(spark, scratch + "/wh")
