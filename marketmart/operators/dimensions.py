@@ -163,6 +163,18 @@ def merge_instruments_history(dim: DataFrame, staged: DataFrame, now: str) -> Da
     return flagged.select(*out).unionByName(inserts)
 
 
+def retire_terminated(dim: DataFrame, latest: DataFrame, now: str) -> DataFrame:
+    """Close the active rows of ids whose latest record has the type 'TermntdRcrd', and take over its termination date.
+
+    Running it again changes nothing, since retired rows are no longer active.
+    """
+    ended = latest.where(F.col("type") == "TermntdRcrd").select(F.col("instrm_id").alias("_id"), F.col("trad_termntndt").alias("_end"))
+    joined = dim.join(ended, F.col("instrm_id") == F.col("_id"), "left")
+    retired = F.col("_id").isNotNull() & F.coalesce(F.col("current_active") == 1, F.lit(False))
+    new = {"trad_termntndt": F.col("_end"), "last_modified_date": _ts(now), "current_active": F.lit(0)}
+    return joined.select(*[F.when(retired, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in DIM_INSTRUMENT_COLUMNS])
+
+
 def apply_patches(dim: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply each id's patches in (applied_at, patch_id) order.
 
@@ -323,6 +335,36 @@ def fact_security(
     )
 
 
+def _mean_of_sums(total: str, count: str) -> Column:
+    """The mean of prices of which groups were summed before, rounded half up to eight decimals."""
+    # These widths leave the quotient 17 decimals, enough to round it correctly.
+    quotient = F.try_divide(F.sum(total).cast("decimal(22,4)"), F.sum(count).cast("decimal(12,0)"))
+    return F.round(quotient, 8).cast("decimal(14,8)")
+
+
+def venue_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Fact rows, distinct instruments and mean GBP close at four levels: year, venue and type; year and venue; year; all.
+
+    The fact is first reduced to one row per instrument and year, which the levels then share.
+    """
+    sums = fact.groupBy("year", "instrm_id", "instrm_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("eod_price_converted").alias("_sum"), F.count("eod_price_converted").alias("_n")
+    )
+    rows = sums.join(dim.select("instrm_key", "trad_id", "instrm_type"), "instrm_key", "left")
+    columns = ["year", "trad_id", "instrm_type"]
+    levels = F.explode(F.array(*[F.lit(i) for i in range(4)])).alias("_level")
+    levelled = rows.select("*", levels).select(
+        F.element_at(F.array(*map(F.lit, ("all", "year", "venue", "type"))), F.col("_level") + 1).alias("level"),
+        *[F.when(F.col("_level") > i, F.col(c)).alias(c) for i, c in enumerate(columns)],
+        "instrm_id", "_rows", "_sum", "_n",
+    )
+    # One row per group and instrument, so that instruments are counted without holding them in one place.
+    per_id = levelled.groupBy("level", *columns, "instrm_id").agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+    return per_id.groupBy("level", *columns).agg(
+        F.sum("_rows").alias("price_rows"), F.count("instrm_id").alias("instruments"), _mean_of_sums("_sum", "_n").alias("avg_close_gbp")
+    )
+
+
 def underlying_yearly_closes(fact: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per underlying and year, the GBP closes of the baskets that contain it.
 
@@ -335,15 +377,13 @@ def underlying_yearly_closes(fact: DataFrame, bridge: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_rows"), F.sum("eod_price_converted").alias("_sum"), F.count("eod_price_converted").alias("_n"))
     )
     members_of = bridge.select("basket_key", "instrm_key", F.trim("isin").alias("isin")).where("isin != ''").distinct()
-    # These widths leave the quotient 17 decimals, enough to round the mean half up correctly.
-    mean = F.try_divide(F.sum("_sum").cast("decimal(22,4)"), F.sum("_n").cast("decimal(12,0)"))
     return (
         sums.join(members_of, ["basket_key", "instrm_key"])
         .groupBy("isin", "year")
         .agg(
             F.count(F.lit(1)).alias("instruments"),
             F.sum("_rows").alias("price_rows"),
-            F.round(mean, 8).cast("decimal(14,8)").alias("avg_close_gbp"),
+            _mean_of_sums("_sum", "_n").alias("avg_close_gbp"),
         )
     )
 

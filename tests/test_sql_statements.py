@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marketmart.plans import dimensions, reports, staging, streams
+from marketmart.plans import dimensions, price_history, reports, staging, streams
 from marketmart.plans import sql_statements as S
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 
@@ -72,6 +72,13 @@ CASES = [
     ("price_coverage_by_day", reports.price_coverage_by_day, S.PRICE_COVERAGE_BY_DAY_SQL),
     ("underlying_changes", reports.underlying_changes, S.UNDERLYING_CHANGES_SQL),
     ("underlying_yearly_prices", dimensions.underlying_yearly_prices, S.UNDERLYING_YEARLY_PRICES_SQL),
+    ("price_corrections", price_history.price_corrections, price_history.PRICE_CORRECTIONS_SQL),
+    ("month_end_restatements", price_history.month_end_restatements, price_history.MONTH_END_RESTATEMENTS_SQL),
+    ("instrument_price_gaps", price_history.instrument_price_gaps, price_history.INSTRUMENT_PRICE_GAPS_SQL),
+    ("price_instrument_versions", price_history.price_instrument_versions, price_history.PRICE_INSTRUMENT_VERSIONS_SQL),
+    ("prices_outside_lifetime", price_history.prices_outside_lifetime, price_history.PRICES_OUTSIDE_LIFETIME_SQL),
+    ("retire_terminated_instruments", price_history.retire_terminated_instruments, price_history.RETIRED_INSTRUMENTS_SQL),
+    ("venue_price_summary", price_history.venue_price_summary, price_history.VENUE_PRICE_SUMMARY_SQL),
     ("replay_instrument_batches", dimensions.replay_instrument_batches, S.REPLAY_INSTRUMENT_BATCHES_SQL),
 ]
 
