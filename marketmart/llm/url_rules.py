@@ -61,7 +61,7 @@ def _matcher(rules: list[UrlRule]):
 
     @F.arrow_udf(_MATCH)
     def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        best: list[dict | None] = [None] * len(hosts)
+        best: list[tuple[int, str, str] | None] = [None] * len(hosts)
         keys = sorted(
             (key, row)
             for row, (host, path) in enumerate(zip(hosts.to_pylist(), paths.to_pylist(), strict=True))
@@ -70,10 +70,11 @@ def _matcher(rules: list[UrlRule]):
         )
         for row, rule in sweep(keys, by_key):
             text = rule.host + rule.path
-            if best[row] is None or len(text) > best[row]["length"]:
-                best[row] = {"length": len(text), "rule": text, "verdict": rule.verdict}
+            # The order in which the best of several blocks is chosen, too.
+            found = (len(text), text, rule.verdict)
+            best[row] = max(best[row] or found, found)
         kind = pa.struct([("length", pa.int32()), ("rule", pa.string()), ("verdict", pa.string())])
-        return pa.array(best, type=kind)
+        return pa.array([b and dict(zip(("length", "rule", "verdict"), b)) for b in best], type=kind)
 
     return match
 
@@ -100,8 +101,8 @@ def judge_urls(
     """One row per row of ``pages``: its id, the URL's ``host`` and ``path``, the longest fitting ``rule`` and the ``verdict``.
 
     A URL that no rule fits has a null rule and the ``default`` verdict; so have null URLs and those without
-    ``://``, whose host and path are empty. Repeated rows are judged alike. If rules for the same host and path
-    disagree, ``block`` wins over ``allow``. Other columns of ``pages`` are left out.
+    ``://``, whose host and path are empty. Repeated rows are judged alike. Of fitting rules of equal length, the last by text
+    counts; if rules for the same host and path disagree, ``block`` wins over ``allow``. Other columns of ``pages`` are left out.
     """
     urls = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rules = iter(rules)
