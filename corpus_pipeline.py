@@ -6,18 +6,25 @@ documents and leaves the columns as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm import corpus, decontamination, language, simhash, toxicity, word_bpe
 from marketmart.llm.storage import stored
 
 
+def _where(docs: DataFrame, value: Column, keep: Callable[[Column], Column]) -> DataFrame:
+    """The documents whose ``value`` passes, with their own columns, whatever these are called."""
+    judged = docs.select(F.struct("*").alias("doc"), value.alias("value"))
+    return judged.where(keep(F.col("value"))).select("doc.*")
+
+
 def keep_civil(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out toxic documents: those more likely graded above 0 than not."""
     model = corpus.toxicity_model(spark, docs, base_dir)
-    judged = docs.withColumn("_severity", toxicity.severity(F.col("text"), model))
-    return judged.where(F.col("_severity.grade") == 0).select(docs.columns)
+    return _where(docs, toxicity.severity(F.col("text"), model), lambda severity: severity["grade"] == 0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -29,8 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     languages = language.fit_languages(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = docs.withColumn("_language", language.language(F.col("text"), languages))
-    return judged.where(F.col("_language.lang") != language.UNDETERMINED).select(docs.columns)
+    return _where(docs, language.language(F.col("text"), languages), lambda found: found["lang"] != language.UNDETERMINED)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -47,8 +53,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
 def keep_benchmark_free(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    judged = docs.withColumn("_items", decontamination.benchmark_items(F.col("text"), benchmark))
-    return judged.where(F.size("_items") == 0).select(docs.columns)
+    return _where(docs, decontamination.benchmark_items(F.col("text"), benchmark), lambda items: F.size(items) == 0)
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
