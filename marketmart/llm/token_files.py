@@ -31,8 +31,7 @@ from marketmart.llm.texts import slices
 from marketmart.llm.word_bpe import byte_letters
 
 WORDS_KEPT = 900_000
-# A white space character beside another one, or at either end: such texts are left to the library as a whole.
-_WIDE_BLANK = re.compile(r"^\s|\s$|\s\s")
+_PACKED_TOGETHER = 200
 _PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])?")
 
 
@@ -49,6 +48,7 @@ class ByteEncoder:
         self.type_code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
         self._known: dict[str, bytes] = {}
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
+        self._marks = {mark: self.whole(mark) for mark in ".,"}
 
     def _bytes(self, ids: list[int]) -> bytes:
         return array(self.type_code, ids).tobytes()
@@ -61,14 +61,22 @@ class ByteEncoder:
         """A piece of text in the letters that stand for its bytes."""
         return piece.encode().decode("latin-1").translate(self._letters)
 
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a piece: a word with the line end before it, or else with a blank."""
+    def _encode_word(self, word: str) -> bytes | None:
+        """The ids of a piece: a word with the line end before it, or else with a blank.
+
+        None if white space stands at a border: then the text was not cut at a single blank and is left to the library as a whole.
+        """
         plain = _PLAIN.fullmatch(word)
         if not plain:
-            return self.whole(word if word[:1] == "\n" else " " + word)
+            inner = word.removeprefix("\n")
+            return None if _blank_border(inner) else self.whole(word if word[:1] == "\n" else " " + word)
         line_end, letters, mark = plain.groups()
-        parts = [line_end, letters, mark] if line_end else [" " + letters, mark]
-        written = ["Ġ" + letters] if not line_end and not mark and letters.isascii() else [self._write(p) for p in parts if p]
+        if mark:
+            # Marks stand apart, so a word is encoded once for all of its endings.
+            stem = self._known.get(word[:-1]) or self._known.setdefault(word[:-1], self._encode_word(word[:-1]))
+            return stem + self._marks[mark]
+        parts = [line_end, letters] if line_end else [" " + letters]
+        written = ["Ġ" + letters] if not line_end and letters.isascii() else map(self._write, parts)
         return self._bytes([t.id for part in written for t in self.library.model.tokenize(part)])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -77,16 +85,19 @@ class ByteEncoder:
             self._known.clear()
         known, out = self._known, []
         for text in texts:
-            if _WIDE_BLANK.search(text) or not text:
-                out.append(self.whole(text))
-                continue
             first, *words = text.replace("\n", " \n").split(" ")
             for word in set(words).difference(known):
                 known[word] = self._encode_word(word)
-            out.append(self.whole(first) + b"".join(map(known.__getitem__, words)))
+            ids = [*map(known.__getitem__, words)]
+            cut_well = not _blank_border(first) and None not in ids
+            out.append(self.whole(first) + b"".join(ids) if cut_well else self.whole(text))
         return out
 
 
+def _blank_border(piece: str) -> bool:
+    return not piece or piece[0].isspace() or piece[-1].isspace()
+
+
 @lru_cache(maxsize=2)
 def _encoder(spec: str) -> ByteEncoder:
     return ByteEncoder(spec)
@@ -116,15 +127,19 @@ def _id_type(vocabulary: int) -> type:
 _LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.int64)
 
 
-def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """The control bytes and the data bytes of a list of ranks below 2**32."""
+def pack(ranks: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """The control bytes and the data bytes of each document, given the ranks (below 2**32) of all and their numbers."""
     ranks = ranks.astype(np.uint32)
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    codes[: len(ranks)] = extra
-    control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
-    used = np.arange(4) <= extra[:, None]
-    return control.tobytes(), ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used].tobytes()
+    ends, padded_ends = np.cumsum(sizes), np.cumsum(-(-sizes // 4) * 4)
+    # Each document's codes begin with a control byte of their own.
+    codes = np.zeros(padded_ends[-1], dtype=np.uint8)
+    codes[np.arange(len(ranks)) + np.repeat((padded_ends - ends) - (-sizes % 4), sizes)] = extra
+    control = (codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6).tobytes()
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
+    data_ends = np.concatenate([[0], np.cumsum(extra + np.int64(1))])[ends].tolist()
+    control_ends = (padded_ends // 4).tolist()
+    return [control[a:b] for a, b in zip([0, *control_ends], control_ends)], [data[a:b] for a, b in zip([0, *data_ends], data_ends)]
 
 
 def unpack(lengths: bytes, data: bytes, n: int) -> np.ndarray:
@@ -177,15 +192,17 @@ def write_token_files(docs: DataFrame, spec: str, folder: str, end_id: int, id_c
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ranks = [rank_of[np.frombuffer(x, kind)] for x in batch["ids"].to_pylist()]
-            sizes = np.array([len(r) for r in ranks], dtype=np.int64)
-            before = seen + np.cumsum(sizes) - sizes
-            seen += int(sizes.sum())
-            lengths, data = zip(*map(pack, ranks)) if ranks else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array([part] * len(ranks), pa.int32()), pa.array(before), pa.array(sizes), pa.array(lengths, pa.binary()), pa.array(data, pa.binary())],
-                names=["id", "part", "before", "n_tokens", "lengths", "data"],
-            )
+            for at in range(0, len(batch), _PACKED_TOGETHER):
+                rows = batch.slice(at, _PACKED_TOGETHER)
+                ids = rows["ids"].to_pylist()
+                sizes = np.array([len(x) for x in ids], dtype=np.int64) // np.dtype(kind).itemsize
+                before = seen + np.cumsum(sizes) - sizes
+                seen += int(sizes.sum())
+                lengths, data = pack(rank_of[np.frombuffer(b"".join(ids), kind)], sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [rows["id"], pa.array([part] * len(rows), pa.int32()), pa.array(before), pa.array(sizes), pa.array(lengths, pa.binary()), pa.array(data, pa.binary())],
+                    names=["id", "part", "before", "n_tokens", "lengths", "data"],
+                )
 
     columns = f"id {encoded.schema['id'].dataType.simpleString()}, part int, before bigint, n_tokens bigint, lengths binary, data binary"
     ordered = encoded.repartitionByRange("id").sortWithinPartitions("id")

@@ -90,7 +90,9 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
 
 def test_pack_keeps_ranks_of_every_length():
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7, 7], dtype=np.uint32)
-    assert token_files.unpack(*token_files.pack(ranks), len(ranks)).tolist() == ranks.tolist()
+    sizes = np.array([0, 5, len(ranks) - 9, 4, 0])
+    packed = zip(*token_files.pack(ranks, sizes), sizes, strict=True)
+    assert np.concatenate([token_files.unpack(*document) for document in packed]).tolist() == ranks.tolist()
 
 
 def test_benchmark_items_with_changed_words(spark):
