@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +35,18 @@ _PACKED_TOGETHER = 200
 _PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])?")
 
 
+class _Words(dict):
+    """The ids of words; a word that is not there yet is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes | None]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class ByteEncoder:
     """The tokenizers library with a memory of words: it sees each word once, not at every place.
 
@@ -46,7 +58,8 @@ class ByteEncoder:
         self.library = Tokenizer.from_str(spec)
         self.words_kept = words_kept
         self.type_code = "H" if self.library.get_vocab_size() <= 1 << 16 else "I"
-        self._known: dict[str, bytes] = {}
+        self._known = _Words(self._encode_word)
+        self._tokenize = self.library.model.tokenize
         self._letters = str.maketrans(dict(enumerate(byte_letters())))
         self._marks = {mark: self.whole(mark) for mark in ".,"}
 
@@ -71,13 +84,13 @@ class ByteEncoder:
             inner = word.removeprefix("\n")
             return None if _blank_border(inner) else self.whole(word if word[:1] == "\n" else " " + word)
         line_end, letters, mark = plain.groups()
+        if not (line_end or mark) and letters.isascii():
+            return self._bytes([t.id for t in self._tokenize("Ġ" + letters)])
         if mark:
             # Marks stand apart, so a word is encoded once for all of its endings.
-            stem = self._known.get(word[:-1]) or self._known.setdefault(word[:-1], self._encode_word(word[:-1]))
-            return stem + self._marks[mark]
+            return self._known[word[:-1]] + self._marks[mark]
         parts = [line_end, letters] if line_end else [" " + letters]
-        written = ["Ġ" + letters] if not line_end and letters.isascii() else map(self._write, parts)
-        return self._bytes([t.id for part in written for t in self.library.model.tokenize(part)])
+        return self._bytes([t.id for part in parts for t in self._tokenize(self._write(part))])
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 16-bit integers, or 32-bit ones if the vocabulary needs it."""
@@ -86,8 +99,6 @@ class ByteEncoder:
         known, out = self._known, []
         for text in texts:
             first, *words = text.replace("\n", " \n").split(" ")
-            for word in set(words).difference(known):
-                known[word] = self._encode_word(word)
             ids = [*map(known.__getitem__, words)]
             cut_well = not _blank_border(first) and None not in ids
             out.append(self.whole(first) + b"".join(ids) if cut_well else self.whole(text))
