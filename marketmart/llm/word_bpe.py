@@ -29,6 +29,7 @@ WORDS_KEPT = 300_000
 _END = "</w>"
 # Letters whose lower case and composed form need no library: ASCII, Latin-1 and the first Latin letters beyond.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,])?")
+_MARKS = (".", ",")
 _NEVER = np.iinfo(np.int64).max
 _PREFIX = 4
 
@@ -46,6 +47,7 @@ class WordBpe:
     def __init__(self, spec: str, words_kept: int = WORDS_KEPT):
         self.words_kept = words_kept
         self.library = Tokenizer.from_str(spec)
+        self._tokenize = self.library.model.tokenize
         content = json.loads(spec)
         vocab: dict[str, int] = content["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -131,7 +133,7 @@ class WordBpe:
 
     def merge(self, word: str) -> list[int]:
         """The tokens of one word, by applying its merges one after the other."""
-        return [t.id for t in self.library.model.tokenize(word)]
+        return [t.id for t in self._tokenize(word)]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The tokens of each word, written in byte letters, as 32-bit integers."""
@@ -168,14 +170,23 @@ class WordBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of new pieces of text."""
-        ascii_words = {c: c.lower() for c in chunks if c.isascii() and c.isalpha()}
-        parts = {c: self._split(c) for c in chunks if c not in ascii_words}
-        new = list(set(chain(ascii_words.values(), chain.from_iterable(parts.values()))).difference(self._words))
+        # Most pieces are plain words, alone or before a full stop or comma, and need no splitting.
+        ascii_words, marked, parts = {}, {}, {}
+        for c in chunks:
+            if c.isascii() and c.isalpha():
+                ascii_words[c] = c.lower()
+            elif c.isascii() and c[-1:] in _MARKS and c[:-1].isalpha():
+                marked[c] = c[:-1].lower()
+            else:
+                parts[c] = self._split(c)
+        new = list(set(chain(ascii_words.values(), marked.values(), _MARKS, chain.from_iterable(parts.values()))).difference(self._words))
         self._words.update(zip(new, self.encode_words(new), strict=True))
         self._words.update((t, array("i", [i]).tobytes()) for t, i in self.special.items())
         tokens = self._words.__getitem__
         self._chunks.update(zip(ascii_words, map(tokens, ascii_words.values())))
-        self._chunks.update((chunk, b"".join(map(tokens, words))) for chunk, words in parts.items())
+        marks = {mark: tokens(mark) for mark in _MARKS}
+        self._chunks.update({c: tokens(word) + marks[c[-1]] for c, word in marked.items()})
+        self._chunks.update({c: b"".join(map(tokens, words)) for c, words in parts.items()})
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers. White space only separates words, so texts are looked up piece by piece."""
