@@ -6,10 +6,11 @@ without its oldest byte, and so on down to no context at all. An escape costs as
 occurred once more as "something new" (method C), and bytes seen in the context just left are excluded from the shorter
 one, since they would have been found already.
 
-Counts come from all training texts, and all of them are used. The contexts seen most go to every task, each with all bytes that
-followed it. Bytes after other contexts are looked up in the whole trie: its parts are dealt out by the last bytes of the context, so that
-all contexts that a prediction can escape to are in one place. Words for the baseline are split likewise, into frequent ones that
-go to the tasks and all others, which are joined.
+Counts come from all training texts, and all of them are used. A text's score is the sum of what its bytes cost, and a byte's cost depends
+only on the few bytes before it. Costs of the commonest combinations go to every task; which these are depends on their share of the
+training texts, so the same part of a text is found there at every size of the corpus. All others are looked up in the trie, whose parts are
+dealt out by the last bytes of the context, together with the shorter contexts that a prediction can escape to. Words for the
+baseline are split likewise, into frequent ones that go to the tasks and all others, which are joined.
 
 A byte 255, which UTF-8 never uses, stands for the end of a text, and for what comes before its start.
 """
@@ -21,14 +22,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm.storage import stored
 from marketmart.llm.texts import run_hashes, slices, utf8
 
 ORDER = 5
-MAX_NODES = 1_500_000
+SENT_COSTS = 8_000_000
 MAX_FREQUENT_WORDS = 400_000
 END = 255
 _LOOKUP_ROWS = 1_000_000
@@ -164,13 +165,13 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
             yield from rows(kind)
 
 
-def _least_count(counts: DataFrame, most_rows: int, size: Column | None = None) -> int:
-    """The smallest count from which on the rows of ``counts`` that have it in column ``n`` are at most ``most_rows``, or have that ``size`` in all."""
+def _least_count(counts: DataFrame, most_rows: int) -> int:
+    """The smallest count from which on the rows of ``counts`` that have it in column ``n`` are at most ``most_rows``."""
     # One row for each power of two.
-    sizes = counts.groupBy(F.ceil(F.log2("n")).alias("p")).agg(F.sum(F.lit(1) if size is None else size).alias("rows")).collect()
+    sizes = counts.groupBy(F.ceil(F.log2("n")).alias("p")).count().collect()
     rows, least = 0, max((r["p"] for r in sizes), default=0) + 1
     for r in sorted(sizes, key=lambda r: -r["p"]):
-        rows += r["rows"]
+        rows += r["count"]
         if rows > most_rows:
             break
         least = r["p"]
@@ -181,11 +182,15 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return table[name].to_numpy().astype(np.int64).view(kind)
 
 
-def _by_order(orders: np.ndarray, codes: np.ndarray, n: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Grams and their counts in the form that :func:`build` takes."""
-    place = np.lexsort((codes, orders))
-    borders = np.searchsorted(orders[place], np.arange(order + 2))
-    return [(codes[place[a:b]], n[place[a:b]]) for a, b in zip(borders, borders[1:])]
+def _by_order(table: pa.Table, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Nodes in the form that :func:`build` takes. Repeated nodes count once."""
+    orders, codes, n = table["order"].to_numpy(), _column(table, "gram", np.uint64), _column(table, "n", np.int64)
+    levels = []
+    for k in range(order + 1):
+        here = orders == k
+        different, first = np.unique(codes[here], return_index=True)
+        levels.append((different, n[here][first]))
+    return levels
 
 
 def _context(gram: str, n_bytes: int | None = None) -> Column:
@@ -194,50 +199,65 @@ def _context(gram: str, n_bytes: int | None = None) -> Column:
     return context if n_bytes is None else context.bitwiseAND(F.lit((1 << 8 * n_bytes) - 1))
 
 
-def _frequent_nodes(nodes: DataFrame, whole_orders: int, max_nodes: int) -> DataFrame:
-    """The nodes of orders below ``whole_orders``, and about ``max_nodes`` others: all those of the contexts seen most."""
-    followers = F.collect_list(F.struct("gram", F.col("n").alias("times")))
-    contexts = nodes.where(F.col("order") >= whole_orders).groupBy("order", _context("gram").alias("context")).agg(F.sum("n").alias("n"), followers.alias("followers"))
-    contexts = stored(contexts, "trie-contexts")
-    frequent = contexts.where(F.col("n") >= _least_count(contexts, max_nodes, F.size("followers")))
-    frequent = frequent.select("order", F.explode("followers").alias("f")).select("order", "f.gram", F.col("f.times").alias("n"))
-    return nodes.where(F.col("order") < whole_orders).select("order", "gram", "n").unionByName(frequent)
+def _common_costs(nodes: DataFrame, order: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending codes that each make up at least one in ``most`` of all training bytes, hence ``most`` codes or fewer, and their costs."""
+    longest = nodes.where(F.col("order") == order)
+    total = longest.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    followers = Window.partitionBy(_context("gram"))  # 256 rows at most
+    cost = F.log10("n") - F.log10(F.sum("n").over(followers) + F.count(F.lit(1)).over(followers))
+    found = longest.select("gram", "n", cost.alias("cost")).where(F.col("n") * most >= total).select("gram", "cost").toArrow()
+    codes = _column(found, "gram", np.uint64)
+    place = np.argsort(codes)
+    return codes[place], found["cost"].to_numpy()[place]
 
 
-def _looked_up(codes: DataFrame, nodes: DataFrame, shortest: list[tuple[np.ndarray, np.ndarray]], order: int) -> DataFrame:
-    """For each different ``code``, its ``cost``: the log10 probability by the whole trie. ``shortest`` has all nodes of the lowest orders."""
-    whole_orders, asked = len(shortest), order + 1
+def _looked_up(codes: DataFrame, nodes: DataFrame, order: int) -> DataFrame:
+    """For each different ``code``, its ``cost``: the log10 probability by the whole trie.
+
+    A part of the trie has all contexts that end in the same bytes, all but two of the longest context's. However large the corpus, it
+    holds what two more bytes and the predicted one can make of them.
+    """
+    ending, asked = max(order - 2, 1), order + 1
+    # Contexts of no or one byte have 65,792 nodes at most.
+    shortest = _by_order(nodes.where("order < 2").toArrow(), order)[:2]
     base = codes.sparkSession.sparkContext.broadcast(shortest)
 
     def resolved(table: pa.Table) -> pa.RecordBatch:
-        orders, grams_, n = table["order"].to_numpy(), _column(table, "gram", np.uint64), _column(table, "n", np.int64)
-        wanted = grams_[orders == asked]
-        model = build(base.value + _by_order(orders, grams_, n, order)[whole_orders:])
+        wanted = _column(table, "gram", np.uint64)[table["order"].to_numpy() == asked]
+        model = build(base.value + _by_order(table, order)[2:])
         return pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(model.log10_probability(wanted))], names=["code", "cost"])
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, size, enough = [], 0, _LOOKUP_ROWS
         for batch in batches:
             waiting.append(batch)
             size += len(batch)
-            if size >= _LOOKUP_ROWS:
+            if size >= enough:
                 table = pa.Table.from_batches(waiting)
-                # The last group may go on in the next batch.
+                # The last part may go on in the next batch.
                 whole = int(np.searchsorted(table["suffix"].to_numpy(), table["suffix"][-1].as_py()))
                 if whole:
                     yield resolved(table.slice(0, whole))
                     waiting = table.slice(whole).to_batches()
                     size -= whole
+                enough = max(_LOOKUP_ROWS, 2 * size)
         if size:
             yield resolved(pa.Table.from_batches(waiting))
 
-    questions = codes.select(F.lit(asked).alias("order"), F.col("code").alias("gram"), F.lit(0).cast("bigint").alias("n")).distinct()
-    rows = nodes.where(F.col("order") >= whole_orders).select("order", "gram", "n").unionByName(questions).withColumn("suffix", _context("gram", whole_orders))
+    suffix = _context("gram", ending).alias("suffix")
+    questions = stored(codes.select(F.lit(asked).alias("order"), F.col("code").alias("gram"), F.lit(0).cast("bigint").alias("n")).distinct(), "rare-codes")
+    parts = questions.select(suffix).distinct()
+    longer = nodes.where(F.col("order") >= max(ending, 2)).select("order", "gram", "n", suffix).join(parts, "suffix", "left_semi")
+    rows = questions.select("*", suffix).unionByName(longer)
+    for k in range(2, ending):
+        shorter = nodes.where(F.col("order") == k).withColumn("context", _context("gram"))
+        context = F.col("suffix").bitwiseAND(F.lit((1 << 8 * k) - 1))
+        rows = rows.unionByName(parts.withColumn("context", context).join(shorter, "context").drop("context"))
     return rows.repartition("suffix").sortWithinPartitions("suffix").mapInArrow(resolve, "code bigint, cost double")
 
 
 def score_texts(
-    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, max_nodes: int = MAX_NODES
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER, sent_costs: int = SENT_COSTS
 ) -> DataFrame:
     """One row per row of ``docs``: the log10 probability of the whole text by a model of the rows where ``training`` is true.
 
@@ -246,8 +266,8 @@ def score_texts(
     ``score``, that by the byte model. Words are runs without ASCII white space, A-Z read as a-z. A null text is empty; a null
     ``training`` is false. Without training texts all bytes are equally likely. Other columns are left out.
 
-    Words are told apart by 64-bit hashes. ``order``, the longest context in bytes, is at most 6. ``max_nodes`` bounds what is sent to the
-    tasks; the scores don't depend on it.
+    Words are told apart by 64-bit hashes. ``order``, the longest context in bytes, is at most 6. ``sent_costs`` bounds the costs, of 16
+    bytes each, that are sent to the tasks; the scores don't depend on it.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("trained"), F.coalesce(text_col, F.lit("")).alias("text"))
@@ -258,14 +278,7 @@ def score_texts(
     forms = F.array(*[F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")) for k in range(order + 1)])
     nodes = counts.where(F.col("kind") == _GRAM).select(F.explode(forms).alias("f"), "n").groupBy("f.order", "f.gram").agg(F.sum("n").alias("n"))
     nodes = stored(nodes, "trie-nodes")
-    sizes = dict(nodes.groupBy("order").count().collect())
-    complete = sum(sizes.values()) <= max_nodes
-    # So many of the lowest orders go to the tasks as a whole; the first has 256 nodes at most.
-    whole_orders = max([1, *(k for k in range(1, order + 1) if sum(sizes.get(i, 0) for i in range(k)) <= max_nodes // 8)])
-    trie = (nodes if complete else _frequent_nodes(nodes, whole_orders, max_nodes)).toArrow()
-    by_order = _by_order(trie["order"].to_numpy(), _column(trie, "gram", np.uint64), _column(trie, "n", np.int64), order)
-    del trie
-    model = build(by_order)
+    common, common_costs = _common_costs(nodes, order, sent_costs)
 
     words = counts.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), "n")
     n_texts, totals = rows.where("trained").count(), words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -275,21 +288,25 @@ def score_texts(
     frequent = words.where(F.col("n") >= _least_count(words, MAX_FREQUENT_WORDS)).toArrow()
     by_hash = np.argsort(_column(frequent, "word", np.uint64))
     frequent_words, frequent_n = _column(frequent, "word", np.uint64)[by_hash], _column(frequent, "n", np.int64)[by_hash]
-    sent = spark.sparkContext.broadcast((model, frequent_words, np.log10(frequent_n + 1)))
+    sent = spark.sparkContext.broadcast((common, common_costs, frequent_words, np.log10(frequent_n + 1)))
 
-    @F.arrow_udf("score double, n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>, far array<bigint>")
+    @F.arrow_udf("score double, n_tokens bigint, n_known bigint, log_counts double, rare array<bigint>, far array<struct<code: bigint, times: bigint>>")
     def score(column: pa.Array) -> pa.Array:
-        model, frequent_words, log_n = sent.value
+        common, common_costs, frequent_words, log_n = sent.value
         out = []
         for part in slices(column):
             codes, begins = grams(part, order)
             different, place = np.unique(codes, return_inverse=True)
-            near = np.full(len(different), True) if complete else _find(model.levels[order].contexts, different >> np.uint64(8))[1]
+            cost_at, near = _find(common, different)
             costs = np.zeros(len(different))
-            costs[near] = model.log10_probability(different[near])
+            costs[near] = common_costs[cost_at[near]]
             scores = np.add.reduceat(costs[place], begins)
-            away = ~near[place]
-            far_ends = np.concatenate([[0], np.cumsum(np.add.reduceat(away.astype(np.int64), begins))]).astype(np.int32)
+            away = np.flatnonzero(~near[place])
+            text_of = np.searchsorted(begins, away, side="right") - 1
+            # Once for each text and code.
+            pairs, times = np.unique(text_of * len(different) + place[away], return_counts=True)
+            far = pa.StructArray.from_arrays([pa.array(different[pairs % len(different)].view(np.int64)), pa.array(times)], ["code", "times"])
+            far_ends = np.searchsorted(pairs, np.arange(len(part) + 1) * len(different)).astype(np.int32)
             hashes, owner = run_hashes(part)
             at, known = _find(frequent_words, hashes)
             size = len(part)
@@ -303,7 +320,7 @@ def score_texts(
                         pa.array(np.bincount(owner[known], minlength=size)),
                         pa.array(np.bincount(owner[known], log_n[at[known]], size) if len(log_n) else np.zeros(size)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(rare)),
-                        pa.ListArray.from_arrays(pa.array(far_ends), pa.array(codes[away].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(far_ends), far),
                     ],
                     ["score", "n_tokens", "n_known", "log_counts", "rare", "far"],
                 )
@@ -315,11 +332,9 @@ def score_texts(
     rare = scored.select("row", F.explode("rare").alias("word")).groupBy("word", "row").agg(F.count(F.lit(1)).alias("times"))
     rare = rare.join(words, "word").groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
     both = scored.drop("rare", "far").join(rare, "row", "left")
-    if not complete:
-        far = scored.select("row", F.explode("far").alias("code")).groupBy("code", "row").agg(F.count(F.lit(1)).alias("times"))
-        far = far.join(_looked_up(far.select("code"), nodes, by_order[:whole_orders], order), "code")
-        both = both.join(far.groupBy("row").agg(F.sum(F.col("times") * F.col("cost")).alias("far_score")), "row", "left")
-        both = both.withColumn("score", F.col("score") + F.coalesce("far_score", F.lit(0.0)))
+    far = scored.select("row", F.inline("far"))
+    far = far.join(_looked_up(far.select("code"), nodes, order), "code").groupBy("row").agg(F.sum(F.col("times") * F.col("cost")).alias("far_score"))
+    both = both.join(far, "row", "left").withColumn("score", F.col("score") + F.coalesce("far_score", F.lit(0.0)))
     end_log = float(np.log10(n_texts + 1))
     return both.select(
         F.col("id").alias(id_col),

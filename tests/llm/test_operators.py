@@ -151,8 +151,8 @@ def test_byte_model_is_a_distribution_and_knows_its_texts(docs, rows):
 
 
 def test_byte_scores_do_not_depend_on_what_fits_in_a_task(docs):
-    def scores(max_nodes: int) -> list[float]:
-        return [r["score"] for r in byte_model.score_texts(docs, F.col("doc_id") % 2 == 0, max_nodes=max_nodes).orderBy("doc_id", "score").collect()]
+    def scores(sent_costs: int) -> list[float]:
+        return [r["score"] for r in byte_model.score_texts(docs, F.col("doc_id") % 2 == 0, sent_costs=sent_costs).orderBy("doc_id", "score").collect()]
 
     whole = scores(10_000_000)
     assert scores(3000) == pytest.approx(whole) and scores(10) == pytest.approx(whole)
