@@ -10,13 +10,12 @@ doesn't have is never better than without it, so only those between two shared b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.license_templates import LICENSE_TEMPLATES
-from marketmart.llm.storage import with_value
+from marketmart.llm.storage import let, with_value
 
 MIN_DICE = 0.8
 
@@ -54,11 +53,6 @@ def template_table(spark: SparkSession, templates: dict[str, tuple[str, ...]], m
     return F.array(*table), F.lit(sorted({g for r in found for g in r["grams"]}))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _stretches(grams: Column, template: Column, min_dice: float) -> Column:
     """All stretches of a text's bigrams that reach ``min_dice`` with a template, the best first in sorting order."""
     placed = F.transform(grams, lambda g, i: F.struct(i.alias("at"), g.alias("gram")))
@@ -71,7 +65,7 @@ def _stretches(grams: Column, template: Column, min_dice: float) -> Column:
             dice = 2.0 * common / (F.size(own) + F.size(template["grams"]))
             return F.struct((-common).alias("common"), (-dice).alias("dice"), template["license"].alias("license"), first.alias("first"), last.alias("last"))
 
-        return _let(F.array_distinct(F.slice(grams, first + 1, last - first + 1)), scored)
+        return let(F.array_distinct(F.slice(grams, first + 1, last - first + 1)), scored)
 
     def from_first(at: Column, i: Column) -> Column:
         ends = F.filter(F.slice(at, i + least, longest), lambda last: last - at[i] < longest)
@@ -82,7 +76,7 @@ def _stretches(grams: Column, template: Column, min_dice: float) -> Column:
         begins = F.filter(F.transform(at, lambda _, i: i), lambda i: F.get(at, i + least - 1) - at[i] < longest)
         return F.flatten(F.transform(begins, lambda i: from_first(at, i)))
 
-    return _let(shared, from_all)
+    return let(shared, from_all)
 
 
 def _apart(stretches: Column) -> Column:

@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate results: tables in the folder that all executors share, and values used more than once in an expression."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,3 +32,8 @@ def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
     where it may run once per array element. It doesn't do so across a generator.
     """
     return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
