@@ -32,7 +32,8 @@ from marketmart.llm.word_bpe import byte_letters
 
 WORDS_KEPT = 900_000
 _PACKED_TOGETHER = 200
-_PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,])?")
+_PLAIN = re.compile("(\n)?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]")
 
 
 class _Words(dict):
@@ -79,16 +80,18 @@ class ByteEncoder:
 
         None if white space stands at a border: then the text was not cut at a single blank and is left to the library as a whole.
         """
+        if word.isascii() and word.isalpha():
+            return self._bytes([t.id for t in self._tokenize("Ġ" + word)])
+        mark = self._marks.get(word[-1:])
+        if mark and _LETTER.match(word, len(word) - 2):
+            # A mark stands apart from a letter, so a word is encoded once for all of its endings.
+            ids = self._known[word[:-1]]
+            return None if ids is None else ids + mark
         plain = _PLAIN.fullmatch(word)
         if not plain:
             inner = word.removeprefix("\n")
             return None if _blank_border(inner) else self.whole(word if word[:1] == "\n" else " " + word)
-        line_end, letters, mark = plain.groups()
-        if not (line_end or mark) and letters.isascii():
-            return self._bytes([t.id for t in self._tokenize("Ġ" + letters)])
-        if mark:
-            # Marks stand apart, so a word is encoded once for all of its endings.
-            return self._known[word[:-1]] + self._marks[mark]
+        line_end, letters = plain.groups()
         parts = [line_end, letters] if line_end else [" " + letters]
         return self._bytes([t.id for part in parts for t in self._tokenize(self._write(part))])
 
