@@ -25,10 +25,10 @@ from tokenizers import Tokenizer
 
 from marketmart.llm.texts import slices
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 _END = "</w>"
 # Letters whose lower case and composed form need no library: ASCII, Latin-1 and the first Latin letters beyond.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,])?")
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
 _MARKS = (".", ",")
 _NEVER = np.iinfo(np.int64).max
 _PREFIX = 4
@@ -156,10 +156,6 @@ class WordBpe:
 
     def _split(self, chunk: str) -> list[str]:
         """The words of a piece of text in byte letters, and the special tokens it spells out as they are."""
-        plain = _PLAIN.fullmatch(chunk)
-        if plain:
-            word = plain[1].lower().encode().decode("latin-1").translate(self._letters)
-            return [word, plain[2]] if plain[2] else [word]
         out: list[str] = []
         for part in self._special_pattern.split(chunk) if self._special_pattern else [chunk]:
             if part in self.special:
@@ -168,24 +164,34 @@ class WordBpe:
                 out += [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))]
         return out
 
+    def _write(self, words: list[str]) -> list[str]:
+        """Plain words in lower case and byte letters, all written at once."""
+        text = " ".join(words).lower().encode().decode("latin-1").translate(self._letters)
+        return text.split(self._letters[ord(" ")]) if words else []
+
     def _learn(self, chunks: set[str]) -> None:
         """Remember the tokens of new pieces of text."""
         # Most pieces are plain words, alone or before a full stop or comma, and need no splitting.
-        ascii_words, marked, parts = {}, {}, {}
+        plain, accented, marked, parts = {}, [], {}, {}
         for c in chunks:
-            if c.isascii() and c.isalpha():
-                ascii_words[c] = c.lower()
-            elif c.isascii() and c[-1:] in _MARKS and c[:-1].isalpha():
-                marked[c] = c[:-1].lower()
+            word = c
+            if c[-1:] in _MARKS:
+                word = marked[c] = c[:-1]
+            if word.isascii() and word.isalpha():
+                plain[word] = word.lower()
+            elif _PLAIN.fullmatch(word):
+                accented.append(word)
             else:
+                marked.pop(c, None)
                 parts[c] = self._split(c)
-        new = list(set(chain(ascii_words.values(), marked.values(), _MARKS, chain.from_iterable(parts.values()))).difference(self._words))
+        plain.update(zip(accented, self._write(accented), strict=True))
+        new = list(set(chain(plain.values(), _MARKS, chain.from_iterable(parts.values()))).difference(self._words))
         self._words.update(zip(new, self.encode_words(new), strict=True))
         self._words.update((t, array("i", [i]).tobytes()) for t, i in self.special.items())
         tokens = self._words.__getitem__
-        self._chunks.update(zip(ascii_words, map(tokens, ascii_words.values())))
+        self._chunks.update(zip(plain, map(tokens, plain.values())))
         marks = {mark: tokens(mark) for mark in _MARKS}
-        self._chunks.update({c: tokens(word) + marks[c[-1]] for c, word in marked.items()})
+        self._chunks.update({c: self._chunks[word] + marks[c[-1]] for c, word in marked.items()})
         self._chunks.update({c: b"".join(map(tokens, words)) for c, words in parts.items()})
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -196,7 +202,7 @@ class WordBpe:
             self._words.clear()
         cut = [t.replace("\n", " ").split(" ") for t in texts]
         missing = set(chain.from_iterable(cut)).difference(self._chunks)
-        again = missing.intersection(self._older)
+        again = set(filter(self._older.__contains__, missing))
         self._chunks.update(zip(again, map(self._older.__getitem__, again)))
         self._learn(missing.difference(again))
         return [b"".join(map(self._chunks.__getitem__, chunks)) for chunks in cut]
