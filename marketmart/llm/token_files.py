@@ -158,12 +158,22 @@ def pack(ranks: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[bytes]
 
 def unpack(lengths: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` ranks of :func:`pack`'s bytes."""
-    sizes = _LENGTHS[np.frombuffer(lengths, dtype=np.uint8)].ravel()[:n]
-    starts = np.cumsum(sizes) - sizes
-    padded = np.frombuffer(data + b"\0\0\0", dtype=np.uint8)
+    return unpack_all([lengths], [data], np.array([n]))
+
+
+def unpack_all(lengths: list[bytes], data: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """The ranks of documents one after the other, given the bytes of each and its number of ranks."""
+    widths = _LENGTHS[np.frombuffer(b"".join(lengths), dtype=np.uint8)].ravel()
+    # The last control byte of a document may have up to three codes too many.
+    ends, used = np.cumsum(-(-sizes // 4) * 4), np.ones(len(widths), bool)
+    for unused in (1, 2, 3):
+        used[ends[-sizes % 4 >= unused] - unused] = False
+    widths = widths[used]
+    starts = np.cumsum(widths) - widths
+    padded = np.frombuffer(b"".join(data) + b"\0\0\0", dtype=np.uint8)
     out = padded[starts].astype(np.uint32)
     for byte in (1, 2, 3):
-        longer = np.flatnonzero(sizes > byte)
+        longer = np.flatnonzero(widths > byte)
         if not len(longer):
             break
         out[longer] |= padded[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
@@ -178,7 +188,9 @@ def _count_ids(ids: Column, vocabulary: int) -> Column:
 
     @F.arrow_udf("array<struct<id:int,n:bigint>>")
     def counts(column: pa.Array) -> pa.Array:
-        total = np.bincount(np.frombuffer(b"".join(column.to_pylist()), _id_type(vocabulary)))
+        total = np.zeros(vocabulary, np.int64)
+        for at in range(0, len(column), _PACKED_TOGETHER):
+            total += np.bincount(np.frombuffer(b"".join(column.slice(at, _PACKED_TOGETHER).to_pylist()), _id_type(vocabulary)), minlength=vocabulary)
         rows = [{"id": int(i), "n": int(total[i])} for i in np.flatnonzero(total)]
         return pa.array([rows] + [[]] * (len(column) - 1), pa.list_(pa.struct([("id", pa.int32()), ("n", pa.int64())])))
 
@@ -243,7 +255,12 @@ def ids_checksum(ids_of_rank: np.ndarray) -> Column:
 
     @F.arrow_udf("bigint")
     def checksum(lengths: pa.Array, data: pa.Array, n: pa.Array) -> pa.Array:
-        rows = zip(lengths.to_pylist(), data.to_pylist(), n.to_pylist(), strict=True)
-        return pa.array([zlib.crc32(ids_of_rank[unpack(*row)].astype("<u4").tobytes()) for row in rows], pa.int64())
+        out: list[int] = []
+        for at in range(0, len(n), _PACKED_TOGETHER):
+            sizes = n.slice(at, _PACKED_TOGETHER).to_numpy()
+            ranks = unpack_all(lengths.slice(at, _PACKED_TOGETHER).to_pylist(), data.slice(at, _PACKED_TOGETHER).to_pylist(), sizes)
+            ids, ends = memoryview(ids_of_rank[ranks].astype("<u4").tobytes()), (4 * np.cumsum(sizes)).tolist()
+            out += [zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends)]
+        return pa.array(out, pa.int64())
 
     return checksum("lengths", "data", "n_tokens")
