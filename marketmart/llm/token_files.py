@@ -188,6 +188,8 @@ def _count_ids(ids: Column, vocabulary: int) -> Column:
 
     @F.arrow_udf("array<struct<id:int,n:bigint>>")
     def counts(column: pa.Array) -> pa.Array:
+        # All texts are encoded by now: sorting and packing can use the memory that the words take.
+        _encoder.cache_clear()
         total = np.zeros(vocabulary, np.int64)
         for at in range(0, len(column), _PACKED_TOGETHER):
             total += np.bincount(np.frombuffer(b"".join(column.slice(at, _PACKED_TOGETHER).to_pylist()), _id_type(vocabulary)), minlength=vocabulary)
