@@ -233,6 +233,15 @@ def calendar_size(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
 # ---- rate, closing-price and basket dimensions ---------------------------------------------------
 
 
+def looked_up(table: DataFrame) -> DataFrame:
+    """A table with one row per key, marked to be joined in parts by key: each task holds its part, and the other side streams by.
+
+    Without the mark Spark goes by the size of the compressed files, of which a few MB can hold more rows than the driver
+    can broadcast, or it sorts the other side, in which one instrument can have a tenth of the rows.
+    """
+    return table.hint("shuffle_hash")
+
+
 def dim_rate(rates: DataFrame) -> DataFrame:
     grouped = rates.groupBy("fx_date", "from_ccy", "to_ccy").agg(
         F.max("fx_rate").alias("fx_rate"), F.count(F.lit(1)).alias("quotes")
@@ -268,9 +277,13 @@ def basket_keys(dim: DataFrame) -> DataFrame:
 
 
 def basket_bridge(dim: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per basket, instrument and member.
+
+    Instruments get their basket's key before the lists are taken apart, so a list is not carried along once per member.
+    """
     keys = keys if keys is not None else basket_keys(dim)
-    rows = current_baskets(dim).select("instrm_key", "undlyng_isins", F.explode(members("undlyng_isins")).alias("isin"))
-    return rows.join(keys, "undlyng_isins").select("basket_key", "instrm_key", "isin").distinct()
+    keyed = current_baskets(dim).select("instrm_key", "undlyng_isins").join(looked_up(keys), "undlyng_isins")
+    return keyed.select("basket_key", "instrm_key", F.explode(members("undlyng_isins")).alias("isin")).distinct()
 
 
 # ---- security fact -------------------------------------------------------------------------------

@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketmart.operators import dimensions as dim_ops
 from marketmart.operators import prices as price_ops
 from marketmart.plans import reports, staging
+from marketmart.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,12 @@ def test_instrument_record_is_parsed_once(spark, base):
     staged = staging.instruments_frame(spark, base).where(F.col("instrm_id").isNotNull())
     optimized = staged._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1
+
+
+def broadcast_joins(df, *columns) -> list[str]:
+    """The plan's broadcast joins on any of the columns."""
+    return [line for line in plan(df).splitlines() if "BroadcastHashJoin" in line and any(c in line for c in columns)]
+
+
+def test_baskets_are_keyed_without_a_broadcast(spark, base):
+    assert not broadcast_joins(dim_ops.basket_bridge(tables.instrument_dim(spark, base)), "undlyng_isins")
