@@ -313,7 +313,7 @@ def instrument_lookup(dim: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("_r.instrm_key").alias("instrm_key"),
         F.when((F.col("_r.undlyng_type") == "Bskt") & (F.col("_r.undlyng_isins") != ""), F.col("_r.undlyng_isins")).alias("_bskt"),
     )
-    with_basket = lookup.where("_bskt is not null").join(keys.withColumnRenamed("undlyng_isins", "_bskt"), "_bskt", "left")
+    with_basket = lookup.where("_bskt is not null").join(looked_up(keys.withColumnRenamed("undlyng_isins", "_bskt")), "_bskt", "left")
     return with_basket.unionByName(lookup.where("_bskt is null"), allowMissingColumns=True)
 
 
@@ -331,7 +331,7 @@ def fact_security(
     hot instrument's many price rows stream through the join, and AQE splits a skewed partition.
     """
     lookup = instrument_lookup(dim, keys)
-    joined = staged_prices.join(lookup, staged_prices["fininstrmgnlattrbts_id"] == lookup["_iid"], "left")
+    joined = staged_prices.join(looked_up(lookup), staged_prices["fininstrmgnlattrbts_id"] == lookup["_iid"], "left")
     return joined.select(
         F.col("fininstrmgnlattrbts_id").alias("instrm_id"),
         "trd_dt",

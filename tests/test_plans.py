@@ -56,3 +56,10 @@ def broadcast_joins(df, *columns) -> list[str]:
 
 def test_baskets_are_keyed_without_a_broadcast(spark, base):
     assert not broadcast_joins(dim_ops.basket_bridge(tables.instrument_dim(spark, base)), "undlyng_isins")
+
+
+def test_instruments_are_looked_up_in_parts(spark, base):
+    dim = tables.instrument_dim(spark, base)
+    fact = dim_ops.fact_security(staging.prices_frame(spark, base), dim, dim_ops.basket_keys(dim))
+    assert not broadcast_joins(fact, "_iid", "_bskt")
+    assert "SortMergeJoin" not in plan(fact)
