@@ -389,7 +389,7 @@ def underlying_yearly_closes(fact: DataFrame, bridge: DataFrame) -> DataFrame:
         .groupBy("basket_key", "instrm_key", "year")
         .agg(F.count(F.lit(1)).alias("_rows"), F.sum("eod_price_converted").alias("_sum"), F.count("eod_price_converted").alias("_n"))
     )
-    members_of = bridge.select("basket_key", "instrm_key", F.trim("isin").alias("isin")).where("isin != ''").distinct()
+    members_of = bridge.select("basket_key", "instrm_key", F.trim("isin").alias("isin")).where("isin != ''").distinct().hint("merge")
     return (
         sums.join(members_of, ["basket_key", "instrm_key"])
         .groupBy("isin", "year")

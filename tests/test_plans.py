@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmart.operators import dimensions as dim_ops
 from marketmart.operators import prices as price_ops
-from marketmart.plans import reports, staging
+from marketmart.plans import dimensions, reports, staging
 from marketmart.sources import tables
 
 
@@ -63,3 +63,7 @@ def test_instruments_are_looked_up_in_parts(spark, base):
     fact = dim_ops.fact_security(staging.prices_frame(spark, base), dim, dim_ops.basket_keys(dim))
     assert not broadcast_joins(fact, "_iid", "_bskt")
     assert "SortMergeJoin" not in plan(fact)
+
+
+def test_underlyings_are_joined_without_a_broadcast(spark, base):
+    assert not broadcast_joins(dimensions.underlying_yearly_prices(spark, base), "basket_key", "_iid", "_bskt", "undlyng_isins")
