@@ -363,7 +363,10 @@ def venue_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
     sums = fact.groupBy("year", "instrm_id", "instrm_key").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("eod_price_converted").alias("_sum"), F.count("eod_price_converted").alias("_n")
     )
-    rows = sums.join(dim.select("instrm_key", "trad_id", "instrm_type"), "instrm_key", "left")
+    # Prices of unknown instruments have no key. They match nothing, but a made-up one deals them out to all tasks.
+    dealt_by = F.coalesce(F.col("instrm_key"), F.xxhash64("instrm_id"))
+    venues = dim.select(F.col("instrm_key").alias("_key"), "trad_id", "instrm_type")
+    rows = sums.join(looked_up(venues), (dealt_by == F.col("_key")) & F.col("instrm_key").isNotNull(), "left")
     columns = ["year", "trad_id", "instrm_type"]
     levels = F.explode(F.array(*[F.lit(i) for i in range(4)])).alias("_level")
     levelled = rows.select("*", levels).select(

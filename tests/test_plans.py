@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmart.operators import dimensions as dim_ops
 from marketmart.operators import prices as price_ops
-from marketmart.plans import dimensions, reports, staging
+from marketmart.plans import dimensions, price_history, reports, staging
 from marketmart.sources import tables
 
 
@@ -67,3 +67,9 @@ def test_instruments_are_looked_up_in_parts(spark, base):
 
 def test_underlyings_are_joined_without_a_broadcast(spark, base):
     assert not broadcast_joins(dimensions.underlying_yearly_prices(spark, base), "basket_key", "_iid", "_bskt", "undlyng_isins")
+
+
+def test_prices_of_unknown_instruments_are_dealt_to_all_tasks(spark, base):
+    summary = price_history.venue_price_summary(spark, base)
+    assert not broadcast_joins(summary, "_key#")
+    assert "hashpartitioning(coalesce(instrm_key" in plan(summary)
