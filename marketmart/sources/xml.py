@@ -125,6 +125,10 @@ def read_price_xml_inferred(spark: SparkSession, path: str, row_tag: str = "pric
     )
 
 
-def write_price_xml(df: DataFrame, path: str, row_tag: str = "price", root_tag: str = "prices") -> None:
-    """Write price rows as XML files (one per partition), NULL columns omitted, text escaped."""
-    df.write.format("xml").option("rootTag", root_tag).option("rowTag", row_tag).mode("errorifexists").save(path)
+def write_price_xml(df: DataFrame, path: str, row_tag: str = "price", root_tag: str = "prices", max_rows: int = 250_000) -> None:
+    """Write price rows as XML files, NULL columns omitted, text escaped.
+
+    Each partition gives a file, or several of at most ``max_rows`` rows, because the XML data source reads a file in one task.
+    """
+    files = df.write.format("xml").option("rootTag", root_tag).option("rowTag", row_tag).option("maxRecordsPerFile", max_rows)
+    files.mode("errorifexists").save(path)

@@ -192,3 +192,10 @@ def test_a_file_that_is_no_json_array_leaves_the_table_in_place(spark, scratch,
 def test_a_repeated_key_touches_its_element_only(spark, scratch):
     path = write_text(spark, scratch + "/j", '[{"a": 1, "a": 2}, {"a": 3}]')
     assert [r.json_text for r in read_json_array_records(spark, path).orderBy("row").collect()] == ['{"a":2}', '{"a":3}']
+
+
+def test_price_xml_files_have_a_bounded_number_of_rows(spark, scratch):
+    rows = spark.createDataFrame([("A", str(i)) for i in range(10)], "fininstrmgnlattrbts_id string, eod_price string").coalesce(1)
+    xml.write_price_xml(rows, f"{scratch}/xml", max_rows=4)
+    assert len(spark.read.format("binaryFile").load(f"{scratch}/xml").select("path").collect()) == 3
+    assert xml.read_price_xml_inferred(spark, f"{scratch}/xml").count() == 10
