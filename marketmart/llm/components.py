@@ -14,6 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are pulled towards the smallest neighbour in turns: first every larger neighbour of a node is linked to
     the node's smallest neighbour, then every smaller one is. Each turn keeps the components and shortens the paths,
     so their number grows with the logarithm of the longest path. It ends when each component is a star.
+    The joins sort both sides: the links fill small files long after they have become too many to broadcast.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
@@ -21,11 +22,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        larger = both.where("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         larger = larger.where("a != b").distinct()
         # Now every link runs from a node to a smaller one.
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
+        smaller = larger.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
         links = stored(smaller.unionByName(lowest.withColumnRenamed("low", "b")).distinct(), "links")
     roots = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -14,6 +14,9 @@ Copies are folded into one fingerprint first, so thousands of equal texts cost o
 fingerprints share would still give a pair for every two of them. Those fingerprints are linked another way, with work in
 proportion to their number: each lists the 64-bit words around it, and all that list a word are linked through one of them
 that lies nearest to it.
+
+All tables here grow with the documents, but a few MB of their files hold very many rows. The joins are therefore marked to
+sort both sides, so that Spark doesn't take one for small enough to go through the driver.
 """
 
 from __future__ import annotations
@@ -119,7 +122,7 @@ def near_links(distinct: DataFrame, max_bits: int, shared_by_many: int = SHARED_
     keys = F.array(*[F.struct(F.lit(i).alias("way"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("bits")) for i, (m, _) in enumerate(ways)])
     keyed = distinct.select("fp", F.explode(keys).alias("key")).select("fp", "key.way", "key.bits")
     sizes = keyed.groupBy("way", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(keyed.join(sizes, ["way", "bits"]), "simhash-keys")
+    shared = stored(keyed.join(sizes.hint("merge"), ["way", "bits"]), "simhash-keys")
 
     few = shared.where(F.col("n") <= shared_by_many)
     within = F.lit(False)
@@ -130,7 +133,7 @@ def near_links(distinct: DataFrame, max_bits: int, shared_by_many: int = SHARED_
         within = within | chain
     left, right = few.select("way", "bits", F.col("fp").alias("a")), few.select("way", "bits", F.col("fp").alias("b"))
     pairs = (
-        left.join(right, ["way", "bits"])
+        left.join(right.hint("merge"), ["way", "bits"])
         .where((F.col("a") < F.col("b")) & within & (_differences() <= max_bits))
         .select("a", "b")
         .distinct()
@@ -154,7 +157,7 @@ def crowd_links(crowd: DataFrame, max_bits: int) -> DataFrame:
     )
     words = words.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("word"), "close")
     hubs = words.groupBy("word").agg(F.min(F.when(F.col("close"), F.col("fp"))).alias("hub"), F.count(F.lit(1)).alias("n"))
-    linked = words.join(hubs.where("n > 1 and hub is not null"), "word").where("fp != hub")
+    linked = words.join(hubs.where("n > 1 and hub is not null").hint("merge"), "word").where("fp != hub")
     return linked.select(F.least("fp", "hub").alias("a"), F.greatest("fp", "hub").alias("b")).distinct()
 
 
@@ -171,7 +174,7 @@ def near_duplicate_groups(
     marked = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("fp")), "fingerprints")
     distinct = stored(marked.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(near_links(distinct.select("fp"), max_bits))
-    rooted = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = distinct.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.select("fp", "root").join(smallest, "root").select("fp", "component_id")
-    return marked.join(named, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+    named = rooted.select("fp", "root").join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return marked.join(named.hint("merge"), "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")

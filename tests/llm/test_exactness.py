@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.llm import decontamination, url_rules
+from marketmart.llm import decontamination, simhash, url_rules
 
 
 @pytest.mark.parametrize("block", [1, 2, 100])
@@ -62,3 +62,8 @@ def test_stages_keep_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "a", "b", "c")], "doc_id int, value string, doc string, _items string")
     kept = corpus_pipeline._where(docs, F.lit(1), lambda v: v == 1)
     assert kept.columns == docs.columns and kept.collect() == docs.collect()
+
+
+def test_near_copies_are_linked_without_a_broadcast(spark):
+    links = simhash.near_links(spark.range(50).select(F.col("id").alias("fp")), 3)
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
