@@ -34,7 +34,8 @@ def parse_loose_date(c: Column | str) -> Column:
 def parse_strict_date(c: Column | str) -> Column:
     """Exact `yyyy-MM-dd` text to a date; NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(STRICT_YMD_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The cast is much faster than a parse by pattern, but would trim a line feed at the end.
+    return F.when(c.rlike(STRICT_YMD_PATTERN) & (F.length(c) == 10), c.try_cast("date"))
 
 
 def parse_decimal(c: Column | str, dtype=PRICE_DECIMAL) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +57,17 @@ def validate_instrument_records(records: DataFrame, text_col: str = "json_line")
         field_reasons.append(
             F.when(value.isNotNull() & parse_iso_instant(value).isNull(), F.lit(f"bad_timestamp:{src}"))
         )
+    # Most records have nothing wrong, which is seen without looking up every key.
+    complete = reduce(
+        and_,
+        [F.col("_rec")[src].isNotNull() for src, _ in INSTRUMENT_KEY_MAP]
+        + [parse_iso_instant(F.col("_rec")[src]).isNotNull() for src in INSTRUMENT_TIMESTAMP_KEYS],
+    )
+    no_reasons = F.array().cast("array<string>")
     reasons = (
-        F.when(F.col("is_blank"), F.array().cast("array<string>"))
+        F.when(F.col("is_blank"), no_reasons)
         .when(~is_object | F.col("_keys").isNull() | F.col("_rec").isNull(), F.array(F.lit("not_json")))
+        .when(complete, no_reasons)
         .otherwise(F.array_sort(F.array_distinct(F.array_compact(F.array(*field_reasons)))))
     )
 

@@ -326,7 +326,7 @@ def merge_fact_security(spark: SparkSession, base_dir: str, cutoff: str = FACT_C
 def versioned_price_rows(latest: DataFrame, dim: DataFrame) -> DataFrame:
     """Latest prices as fact rows, each tied to the instrument version that ``dim`` holds as current."""
     keys = dim_ops.current_keys(dim).withColumnRenamed("instrm_id", PRICE_KEY[0])
-    return latest.join(keys, PRICE_KEY[0], "left").select(
+    return latest.join(dim_ops.looked_up(keys), PRICE_KEY[0], "left").select(
         *PRICE_DIM_COLUMNS, dim_ops.date_key("trd_dt").alias("trd_date_key"), "instrm_key", F.year("trd_dt").alias("year")
     )
 

@@ -65,6 +65,12 @@ def test_instruments_are_looked_up_in_parts(spark, base):
     assert "SortMergeJoin" not in plan(fact)
 
 
+def test_price_batches_find_their_instrument_versions_unsorted(spark, base):
+    latest = price_ops.latest_per_key(staging.clean_price_feed(spark, base))
+    text = plan(dimensions.versioned_price_rows(latest, tables.instrument_dim(spark, base)))
+    assert "ShuffledHashJoin" in text and "BroadcastHashJoin" not in text and "SortMergeJoin" not in text
+
+
 def test_underlyings_are_joined_without_a_broadcast(spark, base):
     assert not broadcast_joins(dimensions.underlying_yearly_prices(spark, base), "basket_key", "_iid", "_bskt", "undlyng_isins")
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from marketmart.functions.parsing import parse_strict_date
 from marketmart.operators import fx as fx_ops
 from marketmart.operators import prices as price_ops
 from marketmart.schemas import FX_FEED_SCHEMA, PRICE_FEED_SCHEMA
@@ -135,3 +136,9 @@ def test_mean_ties_round_half_up(spark):
     values = [Decimal("34.7221")] * 319 + [Decimal("11111.0742") - Decimal("34.7221") * 319]
     df = spark.createDataFrame([(v,) for v in values], "eod_price decimal(10,4)")
     assert df.agg(price_ops.exact_mean("eod_price")).first()[0] == Decimal("34.72210688")
+
+
+def test_strict_dates_are_real_days_without_anything_around(spark):
+    texts = ["2021-02-28", "2021-02-30", "2021-2-28", " 2021-02-28", "2021-02-28\n", "2021-02-28T00", "0000-01-01", "", None]
+    days = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_strict_date("t").cast("string").alias("d"))
+    assert [r.d for r in days.collect()] == ["2021-02-28", *[None] * 5, "0000-01-01", None, None]
